@@ -25,6 +25,7 @@ class Catalog:
     rejects: DataFrame
     stats: space.FeatureStats
     space: DataFrame
+    points: DataFrame
 
 
 def _session_key(spark: SparkSession, root: str) -> tuple[int, str]:
@@ -44,7 +45,8 @@ def load_catalog(spark: SparkSession, root: str) -> Catalog:
     catalog.require_rows(master)
     stats = space.collect_stats(master)
     searchable = space.search_space(master, stats).persist(StorageLevel.MEMORY_AND_DISK)
-    built = Catalog(master, rejects, stats, searchable)
+    points = space.fused_vector(searchable).select("id", "fused").persist(StorageLevel.MEMORY_AND_DISK)
+    built = Catalog(master, rejects, stats, searchable, points)
     _CACHE[key] = built
     return built
 
@@ -57,6 +59,11 @@ def search_space(spark: SparkSession, root: str) -> DataFrame:
     return load_catalog(spark, root).space
 
 
+def fused_points(spark: SparkSession, root: str) -> DataFrame:
+    """(id, fused) of every master row: 8 metadata values then the unit audio vector."""
+    return load_catalog(spark, root).points
+
+
 def smallest_master_id(spark: SparkSession, root: str) -> int:
     from pyspark.sql import functions as F
 
@@ -70,3 +77,4 @@ def forget(spark: SparkSession | None = None) -> None:
             built = _CACHE.pop(key)
             built.master.unpersist()
             built.space.unpersist()
+            built.points.unpersist()
