@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sonara.functions import vectors
+from sonara.session import ship_code
 
 MAX_ITER = 300
 TOL = 1e-4
@@ -102,6 +103,7 @@ def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> d
         yield pd.DataFrame(rows, columns=["run", "cluster", "n", "s"])
 
     schema = "run int, cluster int, n long, s array<double>"
+    ship_code(points.sparkSession)
     partial = points.select("fused").mapInPandas(step, schema)
     totals = partial.groupBy("run", "cluster").agg(
         F.sum("n").alias("n"), *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(width)])
@@ -157,6 +159,7 @@ def inertias(points: DataFrame, results: dict[int, LloydResult]) -> dict[int, fl
                 acc[r] += float(d2.sum())
         yield pd.DataFrame({"run": list(acc), "inertia": list(acc.values())})
 
+    ship_code(points.sparkSession)
     sums = points.select("fused").mapInPandas(step, "run int, inertia double").groupBy("run").agg(
         F.sum("inertia").alias("inertia"))
     return {row["run"]: float(row["inertia"]) for row in sums.collect()}
@@ -175,6 +178,7 @@ def labels_of(points: DataFrame, result: LloydResult) -> DataFrame:
             d2 = _sq_dists(x, fin_c)[np.arange(len(x)), labels]
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "cluster": labels.astype(np.int32), "d2": d2})
 
+    ship_code(points.sparkSession)
     return points.select("id", "fused").mapInPandas(step, "id long, cluster int, d2 double")
 
 
@@ -221,6 +225,7 @@ def kmeans_pp(points: DataFrame, n_clusters: int, seeds: Sequence[int],
             rows = [(s, kind, k, i, v) for (s, kind), (k, i, v) in best.items()]
             yield pd.DataFrame(rows, columns=["run", "kind", "key", "id", "v"])
 
+        ship_code(points.sparkSession)
         cands = points.select("id", "fused").mapInPandas(
             step, "run long, kind string, key double, id long, v array<double>")
         picked = cands.groupBy("run", "kind").agg(
@@ -376,6 +381,7 @@ def silhouette_scores(sample: DataFrame, label_centres: dict[int, np.ndarray]) -
                     out_s.append(s)
             yield pd.DataFrame({"run": out_run, "s": out_s})
 
+    ship_code(sample.sparkSession)
     scores = sample.select("id").mapInPandas(step, "run int, s double")
     return scores.groupBy("run").agg(F.avg("s").alias("silhouette"))
 

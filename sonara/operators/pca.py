@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sonara.functions import vectors
 from sonara.functions.names import FUSED_FEATURE_NAMES
+from sonara.session import ship_code
 
 
 @dataclass
@@ -53,6 +54,7 @@ def covariance(points: DataFrame, column: str = "fused", width: int = 64) -> Dat
             yield pd.DataFrame({"i": ii.ravel().astype(np.int32), "j": jj.ravel().astype(np.int32),
                                 "g": gram.ravel(), "n": np.full(width * width, n, dtype=np.int64)})
 
+    ship_code(points.sparkSession)
     partial = points.select(column).mapInPandas(step, "i int, j int, g double, n long")
     n_rows = points.count()
     if n_rows < 2:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from sonara.functions import vectors
 from sonara.functions.names import AUDIO_WIDTH, META_WIDTH, MODES
+from sonara.session import ship_code
 
 HIT_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -259,6 +260,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SE
     def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         return _score_cell(qdf, cdf, rank_here)
 
+    ship_code(q.sparkSession)
     hits = q.groupBy("sb", "cb").cogroup(c.groupBy("sb", "cb")).applyInPandas(cell, HIT_SCHEMA)
     if rank_here:
         return hits
