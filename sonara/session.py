@@ -35,25 +35,48 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sonar
     return spark
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+_LOCAL_BASE: dict[int, str] = {}
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Base of the shared folder for checkpoints, job outputs and job state.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must be
-    visible to every executor). Only when nothing is configured, as in local
-    development and tests, a fresh folder is created and registered.
+    On a cluster this is ``spark.checkpoint.dir`` (visible to every executor).
+    Only when nothing is configured, as in local development and tests, a
+    fresh folder is created once per context.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    key = id(sc._jsc)
+    if key not in _LOCAL_BASE:
+        _LOCAL_BASE[key] = tempfile.mkdtemp(prefix="sonara-work-")
+    return _LOCAL_BASE[key]
+
+
+def work_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of this context (set under the shared folder when unset)."""
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sonara-work-"))
+    sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
     return sc.getCheckpointDir()
 
 
+def state_path(spark: SparkSession, name: str, *scope: str) -> str:
+    """A stable location for state a job keeps between runs (a manifest, a log, a stream).
+
+    The same name and scope (such as the input folder) give the same path on
+    every run that shares the configured folder.
+    """
+    import hashlib
+
+    tag = hashlib.md5("\x00".join(scope).encode("utf-8")).hexdigest()[:12] if scope else "default"
+    return os.path.join(shared_dir(spark), "state", f"{name}-{tag}")
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared work folder.
 
@@ -66,7 +89,7 @@ def materialize(df):
 
 def output_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one job output under the shared work folder."""
-    return os.path.join(work_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[int] = set()

@@ -66,8 +66,8 @@ def parse_failure_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     with ``track_name`` and ``artist_name`` present and non-null. Cut-off, empty
     and otherwise invalid lines are skipped; extra fields are ignored.
     """
-    schema = FAILURE_ENTRY_SCHEMA.add("_corrupt", T.StringType())
-    text = F.trim(F.col(line_col), " \t\r\n")
+    schema = T.StructType(FAILURE_ENTRY_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
+    text = F.trim(F.col(line_col), F.lit(" \t\r\n"))
     parsed = F.from_json(
         text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
