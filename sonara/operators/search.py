@@ -181,7 +181,8 @@ def _score_cell(queries: pd.DataFrame, cands: pd.DataFrame, rank_here: bool) ->
         approx[excluded] = np.inf
         # Shortlist: everything within a small margin of the (k + 4)-th best, ties included.
         kk = np.minimum(ks + 4, n)
-        part = np.partition(approx, kk.max() - 1, axis=1)
+        # Partition at every requested position, so each row's own threshold is exact.
+        part = np.partition(approx, np.unique(kk - 1), axis=1)
         thr = part[np.arange(len(q)), kk - 1]
         tol = 1e-9 * (1.0 + np.abs(np.where(np.isfinite(thr), thr, 0.0)))
         rows, cols = np.nonzero((approx <= (thr + tol)[:, None]) & ~excluded)

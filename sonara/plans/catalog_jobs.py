@@ -113,3 +113,91 @@ def dataset_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog.distinct_categories(common.master_table(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SAFE_KEY_SQL = f"SELECT line_no, {common.SAFE_KEY_SQL_EXPR.format(t='track_name', a='track_artist')} AS safe_name FROM tracks"
+
+_NAME = "regexp_extract(path, '[^/]*$')"
+FILE_STEM_SQL = f"""
+SELECT path,
+       CASE WHEN contains({_NAME}, '.') THEN regexp_replace({_NAME}, '\\.[^.]*$', '') ELSE {_NAME} END AS stem,
+       CASE WHEN contains({_NAME}, '.') THEN regexp_extract({_NAME}, '\\.([^.]*)$', 1) ELSE '' END AS ext
+FROM media_files
+"""
+
+REQUEST_KEY_SQL = """
+SELECT request_id,
+       'analysis_' || substr(rtrim(regexp_replace(source, '[^\\p{L}\\p{N} ]', '', 'g'), ' '), 1, 50) AS request_key
+FROM outside_requests
+"""
+
+SOURCE_QUERIES_SQL = """
+SELECT 'catalog' AS kind, line_no AS id,
+       'ytsearch1:' || track_name || ' ' || track_artist || ' audio' AS query,
+       ['scsearch1:' || track_name || ' ' || track_artist,
+        'ytsearch1:' || track_name || ' ' || track_artist || ' lyrics'] AS fallbacks
+FROM tracks WHERE track_name IS NOT NULL AND track_artist IS NOT NULL
+UNION ALL
+SELECT 'outside', request_id,
+       CASE WHEN starts_with(source, 'http://') OR starts_with(source, 'https://') THEN source
+            ELSE 'ytsearch1:' || source || ' official audio' END,
+       []::VARCHAR[]
+FROM outside_requests
+"""
+
+PROCESSED_KEYS_SQL = f"""
+SELECT DISTINCT {common.SAFE_KEY_SQL_EXPR.format(t='track_name', a='track_artist')} AS safe_name
+FROM tracks t
+WHERE EXISTS (SELECT 1 FROM processed_tracks p WHERE p.track_id = t.track_id)
+  AND {common.SAFE_KEY_SQL_EXPR.format(t='track_name', a='track_artist')} IS NOT NULL
+"""
+
+UNPROCESSED_ITEMS_SQL = """
+SELECT line_no, track_id, track_name, track_artist FROM tracks t
+WHERE NOT EXISTS (SELECT 1 FROM processed_tracks p WHERE p.track_id = t.track_id)
+"""
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT row_no, track_id, embedding FROM audio_features
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY row_no) = 1
+"""
+
+APPEND_IF_ABSENT_SQL = """
+SELECT track_id, line_no, true AS from_existing FROM processed_tracks
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_no) = 1
+UNION ALL
+SELECT track_id, line_no, false FROM tracks t
+WHERE NOT EXISTS (SELECT 1 FROM processed_tracks p WHERE p.track_id = t.track_id)
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_no) = 1
+"""
+
+REGISTER_EXTRACTED_SQL = f"""
+WITH manifest AS (
+  SELECT track_id, {common.SAFE_KEY_SQL_EXPR.format(t='track_name', a='track_artist')} AS safe_name FROM tracks t
+  WHERE NOT EXISTS (SELECT 1 FROM processed_tracks p WHERE p.track_id = t.track_id)
+),
+registered AS (
+  SELECT DISTINCT track_id FROM manifest m
+  WHERE EXISTS (SELECT 1 FROM audio_features f WHERE f.track_id = m.safe_name)
+)
+SELECT track_id, line_no, false AS new FROM processed_tracks
+UNION ALL
+SELECT track_id, line_no, true FROM tracks
+WHERE track_id IN (SELECT track_id FROM registered)
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_no) = 1
+"""
+
+BUILD_MASTER_SQL = common.catalog_sql("SELECT * FROM master")
+
+DATASET_SUMMARY_SQL = common.catalog_sql("""
+SELECT count(*)::BIGINT AS n_rows, 15 AS n_columns, min(len(embedding))::INTEGER AS min_width,
+       max(len(embedding))::INTEGER AS max_width
+FROM master
+""")
+
+DISTINCT_CATEGORIES_SQL = common.catalog_sql("""
+SELECT (row_number() OVER (ORDER BY playlist_genre))::INTEGER AS position, playlist_genre
+FROM (SELECT DISTINCT playlist_genre FROM master WHERE playlist_genre IS NOT NULL)
+""")

@@ -90,3 +90,15 @@ def evaluation_summary_job(spark: SparkSession, root: str, out_dir: str | None =
     sinks.replace_parquet(abl, os.path.join(target, "ablation"))
     sinks.replace_parquet(summary, os.path.join(target, "summary"))
     return spark.read.parquet(os.path.join(target, "summary"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MULTI_ITEM_GROUPS_SQL = common.catalog_sql("""
+SELECT track_artist, count(*)::BIGINT AS size FROM master WHERE track_artist IS NOT NULL
+GROUP BY track_artist HAVING count(*) >= 2
+""")
+ELIGIBLE_SEEDS_SQL = common.catalog_sql("""
+SELECT id FROM master WHERE track_artist IN (
+  SELECT track_artist FROM master WHERE track_artist IS NOT NULL GROUP BY track_artist HAVING count(*) >= 2)
+""")

@@ -125,3 +125,41 @@ def scan_media_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unextracted_files_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.unextracted_files(_read(spark, root, tables.CLIPS), _read(spark, root, tables.AUDIO_FEATURES))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CLASSIFY_FAILURE_SQL = """
+SELECT DISTINCT attempt_id, safe_name, error,
+  (contains(e, 'bot') OR contains(e, '429') OR contains(e, 'too many requests') OR contains(e, 'rate-limit')
+   OR contains(e, 'ssl') OR contains(e, 'timed out') OR contains(e, 'connection reset')
+   OR contains(e, 'unavailable') OR (contains(e, 'sign in to confirm') AND NOT contains(e, 'age'))) AS transient
+FROM (SELECT *, lower(coalesce(error, '')) AS e FROM fetch_attempts WHERE outcome = 'failed')
+"""
+
+_NAME = "regexp_extract(path, '[^/]*$')"
+_STEM = f"CASE WHEN contains({_NAME}, '.') THEN regexp_replace({_NAME}, '\\.[^.]*$', '') ELSE {_NAME} END"
+_EXT = f"CASE WHEN contains({_NAME}, '.') THEN regexp_extract({_NAME}, '\\.([^.]*)$', 1) ELSE '' END"
+
+SCAN_MEDIA_FILES_SQL = f"""
+SELECT path, {_STEM} AS stem, {_EXT} AS ext, length FROM media_files
+WHERE (ends_with(path, '.m4a') OR ends_with(path, '.mp3')) AND length > 0
+"""
+
+PREFERRED_MEDIA_FILE_SQL = f"""
+SELECT stem, path FROM (
+  SELECT path, {_STEM} AS stem,
+         CASE {_EXT} WHEN 'm4a' THEN 0 WHEN 'mp3' THEN 1 WHEN 'webm' THEN 2 WHEN 'opus' THEN 3 ELSE 4 END AS p
+  FROM media_files)
+QUALIFY row_number() OVER (PARTITION BY stem ORDER BY p, path) = 1
+"""
+
+_CLIP_NAME = "regexp_extract(clip_path, '[^/]*$')"
+UNEXTRACTED_FILES_SQL = f"""
+SELECT clip_path, stem FROM (
+  SELECT clip_path,
+         CASE WHEN contains({_CLIP_NAME}, '.') THEN regexp_replace({_CLIP_NAME}, '\\.[^.]*$', '')
+              ELSE {_CLIP_NAME} END AS stem
+  FROM clips) c
+WHERE NOT EXISTS (SELECT 1 FROM audio_features f WHERE f.track_id = c.stem)
+"""

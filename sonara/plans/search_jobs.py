@@ -179,3 +179,168 @@ def search_log_recommendations_job(spark: SparkSession, root: str, out_dir: str
     target = out_dir or output_path(spark, "search_log_answers")
     sinks.replace_parquet(unresolved, os.path.join(target, "unresolved"))
     return answers
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAIRS = """
+pairs AS (
+  SELECT l.id AS left_id, r.id AS right_id, l.meta AS lm, r.meta AS rm, l.audio AS la, r.audio AS ra
+  FROM (SELECT * FROM space ORDER BY id LIMIT 20) l CROSS JOIN space r
+)"""
+_META_DIST = common.mse_sql("lm", "rm")
+_EMB_DIST = common.cos_dist_sql("la", "ra")
+
+METADATA_VECTOR_SQL = common.catalog_sql("SELECT id, meta FROM space")
+FEATURE_STATS_SQL = common.catalog_sql("SELECT pos, mean, std FROM stats")
+STANDARDIZE_SQL = common.catalog_sql("SELECT id, z FROM standardized")
+L2_NORMALIZE_SQL = common.catalog_sql("SELECT id, audio FROM space")
+SEARCH_SPACE_SQL = common.catalog_sql("SELECT id, track_name, track_artist, playlist_genre, meta, audio FROM space")
+FUSED_VECTOR_SQL = common.catalog_sql("SELECT id, list_concat(meta, audio) AS fused FROM space")
+FEATURE_PROFILE_SQL = common.catalog_sql("""
+SELECT id, feature, value FROM (
+  UNPIVOT (SELECT id, danceability, energy, speechiness, acousticness, instrumentalness, liveness, valence FROM master)
+  ON danceability, energy, speechiness, acousticness, instrumentalness, liveness, valence
+  INTO NAME feature VALUE value)
+""")
+
+HYBRID_SCORE_SQL = common.catalog_sql(f"""
+SELECT left_id, right_id, {_META_DIST} AS meta_dist, {_EMB_DIST} AS emb_dist,
+       {_META_DIST} + 0.5 * {_EMB_DIST} AS score
+FROM pairs
+""", _PAIRS)
+MSE_DISTANCE_SQL = common.catalog_sql(f"SELECT left_id, right_id, {_META_DIST} AS mse FROM pairs", _PAIRS)
+EUCLIDEAN_DISTANCE_SQL = common.catalog_sql(f"""
+SELECT left_id, right_id, {common.sq_dist_sql('list_concat(lm, la)', 'list_concat(rm, ra)')} AS d2,
+       sqrt({common.sq_dist_sql('list_concat(lm, la)', 'list_concat(rm, ra)')}) AS d
+FROM pairs
+""", _PAIRS)
+
+_SEED = "seed AS (SELECT * FROM space ORDER BY id LIMIT 1)"
+COSINE_SIMILARITY_SQL = common.catalog_sql(f"""
+SELECT c.id, 1.0 - {common.cos_dist_sql('c.audio', 's.audio')} AS similarity FROM space c CROSS JOIN seed s
+""", _SEED)
+CANDIDATE_FILTER_SQL = common.catalog_sql("SELECT id FROM master WHERE id <> (SELECT min(id) FROM master)")
+
+_CANDIDATES = f"""
+scored AS (
+  SELECT s.id AS query_id, c.id,
+         {common.mse_sql('s.meta', 'c.meta')} AS meta_dist, {common.cos_dist_sql('s.audio', 'c.audio')} AS emb_dist
+  FROM {{seeds}} s JOIN space c ON c.id <> s.id
+)"""
+SCORE_CANDIDATES_SQL = common.catalog_sql(
+    "SELECT id, meta_dist, emb_dist, meta_dist + 0.1 * emb_dist AS score FROM scored",
+    _SEED + "," + _CANDIDATES.format(seeds="seed"))
+RECOMMEND_SQL = common.catalog_sql("""
+SELECT query_id, rank::INTEGER AS rank, id, score, meta_dist, emb_dist FROM (
+  SELECT *, meta_dist + 0.5 * emb_dist AS score,
+         row_number() OVER (PARTITION BY query_id ORDER BY meta_dist + 0.5 * emb_dist, id) AS rank
+  FROM scored) WHERE rank <= 5
+""", _SEED + "," + _CANDIDATES.format(seeds="seed"))
+
+
+def _batch_sql(lam: float, k: int, select: str) -> str:
+    return common.catalog_sql(select, _CANDIDATES.format(seeds="space") + f""",
+ranked AS (
+  SELECT query_id, id, meta_dist + {lam} * emb_dist AS score,
+         (row_number() OVER (PARTITION BY query_id ORDER BY meta_dist + {lam} * emb_dist, id))::INTEGER AS rank
+  FROM scored
+  QUALIFY rank <= {k}
+)""")
+
+
+RECOMMEND_BATCH_SQL = _batch_sql(0.5, 5, "SELECT query_id, rank, id, score FROM ranked")
+ENRICH_RESULTS_SQL = _batch_sql(0.1, 10, """
+SELECT r.query_id, r.rank, r.id, r.score, m.track_name, m.track_artist, m.playlist_genre
+FROM ranked r JOIN master m ON m.id = r.id
+""")
+RADIO_QUEUE_SQL = _batch_sql(0.1, 10, """
+SELECT query_id, position, id,
+       lag(id) OVER (PARTITION BY query_id ORDER BY position) AS prev_id,
+       lead(id) OVER (PARTITION BY query_id ORDER BY position) AS next_id
+FROM (SELECT query_id, rank AS position, id FROM ranked
+      UNION ALL SELECT id, 0, id FROM space)
+""")
+
+LOOKUP_BY_TITLE_SQL = common.catalog_sql("""
+SELECT t.title, (SELECT min(m.id) FROM master m WHERE lower(m.track_name) = lower(t.title)) AS id
+FROM (SELECT DISTINCT title FROM (
+        SELECT song_a AS title FROM triplet_checks UNION ALL SELECT song_b FROM triplet_checks
+        UNION ALL SELECT song_c FROM triplet_checks) WHERE title IS NOT NULL) t
+""")
+LOOKUP_BY_LABEL_SQL = common.catalog_sql("""
+SELECT l.seed_label,
+       (SELECT min(m.id) FROM master m WHERE m.track_name || ' — ' || m.track_artist = l.seed_label) AS id
+FROM (SELECT DISTINCT seed_label FROM search_log WHERE seed_label IS NOT NULL) l
+""")
+
+_EXTERNAL = """
+req_values AS (
+  SELECT request_id, unnest(embedding)::DOUBLE AS v, generate_subscripts(embedding, 1) - 1 AS pos
+  FROM outside_requests
+  WHERE embedding IS NOT NULL AND len(embedding) = 56
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+req_z AS (
+  SELECT r.request_id, list((r.v - s.mean) / s.std ORDER BY r.pos) AS z
+  FROM req_values r JOIN stats s USING (pos) GROUP BY r.request_id
+),
+external AS (
+  SELECT request_id,
+         CASE WHEN sqrt(list_sum(list_transform(z, lambda x: x * x))) = 0 THEN z
+              ELSE list_transform(z, lambda x: x / sqrt(list_sum(list_transform(z, lambda y: y * y)))) END AS audio
+  FROM req_z
+)"""
+NORMALIZE_EXTERNAL_SQL = common.catalog_sql("SELECT request_id, audio FROM external", _EXTERNAL)
+MATCH_EXTERNAL_SQL = common.catalog_sql(f"""
+SELECT request_id, rank::INTEGER AS rank, id, distance FROM (
+  SELECT e.request_id, c.id, {common.cos_dist_sql('e.audio', 'c.audio')} AS distance,
+         row_number() OVER (PARTITION BY e.request_id ORDER BY {common.cos_dist_sql('e.audio', 'c.audio')}, c.id) AS rank
+  FROM external e CROSS JOIN space c) WHERE rank <= 10
+""", _EXTERNAL)
+
+TRIPLET_CHECK_SQL = common.catalog_sql(f"""
+SELECT check_id,
+       CASE WHEN error IS NULL THEN mab + lambda_weight * eab END AS score_ab,
+       CASE WHEN error IS NULL THEN mac + lambda_weight * eac END AS score_ac,
+       CASE WHEN error IS NULL THEN mab END AS meta_ab, CASE WHEN error IS NULL THEN eab END AS emb_ab,
+       CASE WHEN error IS NULL THEN mac END AS meta_ac, CASE WHEN error IS NULL THEN eac END AS emb_ac,
+       CASE WHEN error IS NULL THEN mab + lambda_weight * eab < mac + lambda_weight * eac END AS a_closer_to_b,
+       error
+FROM (
+  SELECT t.check_id, t.lambda_weight,
+         CASE WHEN a.id IS NULL THEN 'song_a' WHEN b.id IS NULL THEN 'song_b' WHEN c.id IS NULL THEN 'song_c' END AS error,
+         {common.mse_sql('a.meta', 'b.meta')} AS mab, {common.cos_dist_sql('a.audio', 'b.audio')} AS eab,
+         {common.mse_sql('a.meta', 'c.meta')} AS mac, {common.cos_dist_sql('a.audio', 'c.audio')} AS eac
+  FROM triplet_checks t
+  LEFT JOIN titles ta ON ta.title = t.song_a LEFT JOIN space a ON a.id = ta.id
+  LEFT JOIN titles tb ON tb.title = t.song_b LEFT JOIN space b ON b.id = tb.id
+  LEFT JOIN titles tc ON tc.title = t.song_c LEFT JOIN space c ON c.id = tc.id)
+""", """
+titles AS (
+  SELECT t.title, (SELECT min(m.id) FROM master m WHERE lower(m.track_name) = lower(t.title)) AS id
+  FROM (SELECT DISTINCT song_a AS title FROM triplet_checks UNION SELECT song_b FROM triplet_checks
+        UNION SELECT song_c FROM triplet_checks) t WHERE t.title IS NOT NULL
+)""")
+
+SEARCH_LOG_RECOMMENDATIONS_SQL = common.catalog_sql(f"""
+SELECT request_id, rank::INTEGER AS rank, id, score FROM (
+SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score, id) AS rank FROM (
+  SELECT r.request_id, c.id,
+         CASE r.mode WHEN 'mse_only' THEN {common.mse_sql('s.meta', 'c.meta')}
+                     WHEN 'cos_only' THEN {common.cos_dist_sql('s.audio', 'c.audio')}
+                     ELSE {common.mse_sql('s.meta', 'c.meta')} + r.lambda_weight * {common.cos_dist_sql('s.audio', 'c.audio')}
+         END AS score,
+         r.top_k
+  FROM requests r JOIN space s ON s.id = r.seed_id
+  JOIN space c ON c.id <> s.id AND (r.genre IS NULL OR c.playlist_genre = r.genre)
+  WHERE r.mode IN ('hybrid', 'mse_only', 'cos_only'))) WHERE rank <= top_k
+""", """
+requests AS (
+  SELECT d.request_id, d.mode, d.lambda_weight, d.top_k,
+         CASE WHEN d.genre_filter IS NULL OR d.genre_filter = '' OR d.genre_filter = 'All' THEN NULL
+              ELSE d.genre_filter END AS genre,
+         coalesce((SELECT min(m.id) FROM master m WHERE m.track_name || ' — ' || m.track_artist = d.seed_label),
+                  (SELECT min(m.id) FROM master m WHERE lower(m.track_name) = lower(d.seed_label))) AS seed_id
+  FROM (SELECT DISTINCT * FROM search_log) d
+)""")

@@ -166,3 +166,31 @@ def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | Non
     sinks.replace_parquet(described, os.path.join(target, "descriptions"))
     sinks.replace_parquet(centres, os.path.join(target, "centre_coords"))
     return spark.read.parquet(os.path.join(target, "rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ASSIGNED = f"""
+points AS (SELECT id, list_concat(meta, audio) AS x FROM space),
+centres AS (SELECT (row_number() OVER (ORDER BY id) - 1)::INTEGER AS cluster, x AS c FROM points ORDER BY id LIMIT 8),
+assigned AS (
+  SELECT p.id, p.x, c.cluster, {common.sq_dist_sql('p.x', 'c.c')} AS d2
+  FROM points p CROSS JOIN centres c
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY {common.sq_dist_sql('p.x', 'c.c')}, c.cluster) = 1
+)"""
+KMEANS_PREDICT_SQL = common.catalog_sql("SELECT id, cluster, d2 FROM assigned", _ASSIGNED)
+KMEANS_INERTIA_SQL = common.catalog_sql("SELECT sum(d2) AS inertia FROM assigned", _ASSIGNED)
+KMEANS_UPDATE_SQL = common.catalog_sql("""
+SELECT c.cluster, coalesce(n.centre, c.c) AS centre, coalesce(n.size, 0)::BIGINT AS size
+FROM centres c LEFT JOIN (
+  SELECT cluster, list(m ORDER BY pos) AS centre, max(n) AS size FROM (
+    SELECT a.cluster, v.pos, avg(v.val) AS m, count(*) AS n
+    FROM assigned a, LATERAL (SELECT unnest(a.x) AS val, generate_subscripts(a.x, 1) AS pos) v
+    GROUP BY a.cluster, v.pos) GROUP BY cluster) n ON n.cluster = c.cluster
+""", _ASSIGNED)
+COVARIANCE_SQL = common.catalog_sql("""
+SELECT (a.pos - 1)::INTEGER AS i, (b.pos - 1)::INTEGER AS j, covar_samp(a.v, b.v) AS cov
+FROM vals a JOIN vals b ON a.id = b.id
+GROUP BY a.pos, b.pos
+""", """
+vals AS (SELECT id, unnest(list_concat(meta, audio)) AS v, generate_subscripts(list_concat(meta, audio), 1) AS pos FROM space)""")
