@@ -249,12 +249,12 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SE
         F.col("q_audio").cast("array<double>").alias("q_audio"),
         F.col("w_meta").cast("double"), F.col("w_emb").cast("double"),
         F.col("genre").cast("string"), F.col("k").cast("int"),
-    ).withColumn("sb", F.pmod(F.xxhash64("query_id"), F.lit(s_blocks))).withColumn(
+    ).withColumn("sb", F.pmod(F.xxhash64("query_id"), F.lit(s_blocks)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
     c = candidates.select(
         F.col("id").cast("long"), F.col("meta").cast("array<double>"), F.col("audio").cast("array<double>"),
         F.col("playlist_genre").cast("string"),
-    ).withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks))).withColumn(
+    ).withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks)).cast("int")).withColumn(
         "sb", F.explode(F.sequence(F.lit(0), F.lit(s_blocks - 1))))
     rank_here = c_blocks == 1
 
@@ -262,6 +262,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SE
         return _score_cell(qdf, cdf, rank_here)
 
     ship_code(q.sparkSession)
+    # Both sides must carry the cell keys with the same types, or equal keys hash apart.
     hits = q.groupBy("sb", "cb").cogroup(c.groupBy("sb", "cb")).applyInPandas(cell, HIT_SCHEMA)
     if rank_here:
         return hits
