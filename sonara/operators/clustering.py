@@ -32,6 +32,9 @@ TOL = 1e-4
 N_INIT = 10
 RANDOM_STATE = 42
 SILHOUETTE_SAMPLE = 500
+# Most per-partition partial-sum rows one pass may bring to the driver (each holds
+# one cluster's coordinate sums); beyond it the partials are summed by Spark.
+MAX_COLLECTED_PARTIALS = 20_000
 _MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -105,17 +108,32 @@ def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> d
     schema = "run int, cluster int, n long, s array<double>"
     ship_code(points.sparkSession)
     partial = points.select("fused").mapInPandas(step, schema)
-    totals = partial.groupBy("run", "cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(width)])
     out: dict[int, tuple[np.ndarray, np.ndarray]] = {
         r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
+    bound = partial_rows_bound(points, sum(len(c) for c in payload.values()))
+    if bound <= MAX_COLLECTED_PARTIALS:
+        # Per-partition sums (one row per partition, run and cluster; the bound is
+        # checked above) are added up on the driver, as a tree aggregate would.
+        for row in partial.collect():
+            counts, sums = out[row["run"]]
+            counts[row["cluster"]] += row["n"]
+            sums[row["cluster"]] += np.asarray(row["s"], dtype=np.float64)
+        return out
+    long = partial.select("run", "cluster", "n", F.posexplode("s").alias("pos", "v"))
+    totals = long.groupBy("run", "cluster", "pos").agg(F.sum("v").alias("v"), F.first("n").alias("_n"))
+    counts_df = partial.groupBy("run", "cluster").agg(F.sum("n").alias("n"))
+    for row in counts_df.collect():
+        out[row["run"]][0][row["cluster"]] = row["n"]
     for row in totals.collect():
-        counts, sums = out[row["run"]]
-        counts[row["cluster"]] = row["n"]
-        sums[row["cluster"]] = [row[f"s{i}"] for i in range(width)]
+        out[row["run"]][1][row["cluster"], row["pos"]] = row["v"]
     return out
 
 
+def partial_rows_bound(points: DataFrame, clusters_total: int) -> int:
+    """Upper bound on the partial-sum rows of one pass: partitions x (runs x clusters)."""
+    return points.rdd.getNumPartitions() * max(1, clusters_total)
+
+
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int = MAX_ITER, tol: float = TOL,
           width: int = 64) -> dict[int, LloydResult]:
     """Lloyd iterations for several runs at once; converged runs drop out of later passes."""
@@ -228,9 +246,22 @@ def kmeans_pp(points: DataFrame, n_clusters: int, seeds: Sequence[int],
         ship_code(points.sparkSession)
         cands = points.select("id", "fused").mapInPandas(
             step, "run long, kind string, key double, id long, v array<double>")
-        picked = cands.groupBy("run", "kind").agg(
-            F.min_by(F.struct("id", "v"), F.struct("key", "id")).alias("p"), F.sum("key").alias("total"))
-        got = {(r["run"], r["kind"]): r for r in picked.collect()}
+        got: dict[tuple[int, str], dict] = {}
+        if partial_rows_bound(points, 3 * len(seeds)) <= MAX_COLLECTED_PARTIALS:
+            # One candidate per partition, run and kind (bounded above): reduce on the driver.
+            for r in cands.collect():
+                k = (r["run"], r["kind"])
+                prev = got.get(k)
+                if prev is None:
+                    got[k] = {"p": {"id": r["id"], "v": r["v"]}, "order": (r["key"], r["id"]), "total": r["key"]}
+                else:
+                    prev["total"] += r["key"]
+                    if (r["key"], r["id"]) < prev["order"]:
+                        prev["p"], prev["order"] = {"id": r["id"], "v": r["v"]}, (r["key"], r["id"])
+        else:
+            picked = cands.groupBy("run", "kind").agg(
+                F.min_by(F.struct("id", "v"), F.struct("key", "id")).alias("p"), F.sum("key").alias("total"))
+            got = {(r["run"], r["kind"]): {"p": r["p"], "total": r["total"]} for r in picked.collect()}
         for s in seeds:
             total = got[(s, "t")]["total"] if (s, "t") in got else 0.0
             kind = "w" if draw > 0 and total > 0 else "u"
