@@ -279,30 +279,37 @@ class FitResult:
     inertias: dict[int, float]
 
 
+def vector_width(points: DataFrame, column: str = "fused") -> int:
+    row = points.select(F.max(F.size(column)).alias("w")).first()
+    return int(row["w"]) if row and row["w"] is not None else 0
+
+
 def fit(points: DataFrame, n_clusters: int = 8, n_init: int = N_INIT, max_iter: int = MAX_ITER,
-        tol: float = TOL, random_state: int = RANDOM_STATE) -> FitResult:
+        tol: float = TOL, random_state: int = RANDOM_STATE, width: int | None = None) -> FitResult:
     """Restarts with seeds random_state + i; the lowest inertia wins (the first on ties)."""
+    width = width or vector_width(points)
     seeds = [random_state + i for i in range(n_init)]
-    starts, _ids = kmeans_pp(points, n_clusters, seeds)
-    results = lloyd(points, starts, max_iter, tol)
+    starts, _ids = kmeans_pp(points, n_clusters, seeds, width)
+    results = lloyd(points, starts, max_iter, tol, width)
     ins = inertias(points, results)
     best = min(seeds, key=lambda s: (ins[s], seeds.index(s)))
     return FitResult(best, results[best], ins[best], ins)
 
 
 def sweep(points: DataFrame, ks: Sequence[int], n_init: int = 3, max_iter: int = 150, tol: float = TOL,
-          random_state: int = RANDOM_STATE) -> dict[int, FitResult]:
+          random_state: int = RANDOM_STATE, width: int | None = None) -> dict[int, FitResult]:
     """Fit every K of a sweep together: seeding once for the largest K and taking prefixes
     (draws do not depend on K), then advancing all (K, restart) runs in shared passes."""
+    width = width or vector_width(points)
     seeds = [random_state + i for i in range(n_init)]
-    starts_max, _ids = kmeans_pp(points, max(ks), seeds)
+    starts_max, _ids = kmeans_pp(points, max(ks), seeds, width)
     starts, keyed = {}, {}
     for k in ks:
         for i, s in enumerate(seeds):
             run = k * 1000 + i
             starts[run] = starts_max[s][:k]
             keyed[run] = (k, i)
-    results = lloyd(points, starts, max_iter, tol)
+    results = lloyd(points, starts, max_iter, tol, width)
     ins = inertias(points, results)
     out = {}
     for k in ks:
