@@ -10,11 +10,11 @@ Two physical shapes:
 * One seed: the seed's two vectors (72 numbers) are inlined as literals, the
   candidates are scored by flat arithmetic inside whole-stage codegen, and
   ``orderBy(score, id).limit(k)`` becomes a per-partition top-k plus a merge.
-* Many seeds: seeds and candidates are cut into blocks; each (seed block,
-  candidate block) cell is scored as a matrix product in NumPy inside a
-  cogrouped ``applyInPandas`` and only each seed's best k leave the cell. No
-  seed-candidate pair is ever materialized as a row, and cell sizes are bounded
-  by the block sizes, not by the data.
+* Many seeds: the candidate table stays where it is. Seeds are broadcast in
+  size-checked blocks; every candidate partition scores a block as matrix
+  products in NumPy (Arrow batches via ``mapInPandas``) and keeps only each
+  seed's best k. No seed-candidate pair is ever materialized as a row, and the
+  only shuffle carries at most partitions x seeds x k partial hits.
 """
 
 from __future__ import annotations
@@ -40,9 +40,8 @@ HIT_SCHEMA = T.StructType([
     T.StructField("emb_dist", T.DoubleType()),
 ])
 
-# Upper bounds on the rows of one scoring cell (seeds x candidates).
+# Seeds broadcast together to every candidate partition (bounded, see top_k_search).
 SEED_BLOCK = 4096
-CANDIDATE_BLOCK = 20000
 # Seeds scored together inside a cell (bounds the score matrix held in memory).
 SEED_CHUNK = 256
 
@@ -219,57 +218,96 @@ def _score_cell(queries: pd.DataFrame, cands: pd.DataFrame, rank_here: bool) ->
         {"rank": "int32", "query_id": "int64", "id": "int64"})
 
 
-def _blocks(n: int, block: int, parallelism: int, min_rows: int) -> int:
-    by_size = max(1, math.ceil(n / block))
-    by_cores = max(1, min(math.ceil(n / min_rows), parallelism))
-    return max(by_size, by_cores)
+QUERY_COLUMNS = ["query_id", "exclude_id", "q_meta", "q_audio", "w_meta", "w_emb", "genre", "k"]
+# Largest k a search may ask for; it bounds the rows each partition keeps per seed.
+MAX_K = 1000
+# Most bytes of one broadcast seed block (seed vectors and parameters).
+MAX_BLOCK_BYTES = 64 * 1024 * 1024
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SEED_BLOCK,
-                 candidate_block: int = CANDIDATE_BLOCK) -> DataFrame:
+def _normalized_queries(queries: DataFrame) -> DataFrame:
+    zero_meta = F.array_repeat(F.lit(0.0), META_WIDTH)
+    return queries.select(
+        F.col("query_id").cast("long"), F.col("exclude_id").cast("long"),
+        F.coalesce(F.col("q_meta").cast("array<double>"), zero_meta).alias("q_meta"),
+        F.col("q_audio").cast("array<double>").alias("q_audio"),
+        F.col("w_meta").cast("double"), F.col("w_emb").cast("double"),
+        F.col("genre").cast("string"), F.col("k").cast("int"),
+    )
+
+
+def _partition_top_k(block):
+    """Per candidate partition: each seed's best k candidates of that partition."""
+
+    def run(batches):
+        seeds = block.value
+        kept = []
+        for cands in batches:
+            if cands.empty:
+                continue
+            cell = _score_cell(seeds, cands, True)
+            if not cell.empty:
+                kept.append(cell)
+        if not kept:
+            return
+        merged = pd.concat(kept, ignore_index=True).sort_values(["query_id", "score", "id"], kind="stable")
+        merged["rank"] = (merged.groupby("query_id").cumcount() + 1).astype("int32")
+        limits = seeds.set_index("query_id")["k"]
+        merged = merged[merged["rank"].to_numpy() <= limits.reindex(merged["query_id"]).to_numpy()]
+        yield merged[list(HIT_SCHEMA.fieldNames())]
+
+    return run
+
+
+def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SEED_BLOCK) -> DataFrame:
     """Best k candidates for many seeds at once.
 
     ``queries``: query_id, exclude_id (nullable), q_meta (nullable), q_audio,
     w_meta, w_emb, genre (nullable: no filter), k.
     ``candidates``: id, meta, audio, playlist_genre.
     Returns query_id, rank, id, score, meta_dist, emb_dist.
+
+    The candidate table is never shuffled. Seeds are cut into hash blocks of
+    about ``seed_block`` rows; each block (its size checked) is broadcast and
+    every candidate partition scores it in Arrow batches, keeping only each
+    seed's best k. The partial lists (partitions x seeds x k rows at most) are
+    merged by a ranking window whose literal limit lets Spark cut them before
+    the shuffle. Exact scores decide; ties go to the lower id.
     """
     spark = queries.sparkSession
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    n_q = queries.count()
-    n_c = candidates.count()
-    if n_q == 0 or n_c == 0:
+    q = _normalized_queries(queries)
+    n_q = q.count()
+    if n_q == 0:
         return spark.createDataFrame([], HIT_SCHEMA)
-    s_blocks = _blocks(n_q, seed_block, 2 * parallelism, 64)
-    c_blocks = max(1, math.ceil(n_c / candidate_block))
-    zero_meta = F.array_repeat(F.lit(0.0), META_WIDTH)
-    q = queries.select(
-        F.col("query_id").cast("long"), F.col("exclude_id").cast("long"),
-        F.coalesce(F.col("q_meta").cast("array<double>"), zero_meta).alias("q_meta"),
-        F.col("q_audio").cast("array<double>").alias("q_audio"),
-        F.col("w_meta").cast("double"), F.col("w_emb").cast("double"),
-        F.col("genre").cast("string"), F.col("k").cast("int"),
-    ).withColumn("sb", F.pmod(F.xxhash64("query_id"), F.lit(s_blocks)).cast("int")).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
-    c = candidates.select(
+    max_k = q.agg(F.max("k")).first()[0] or 0
+    if max_k > MAX_K:
+        raise ValueError(f"k = {max_k} is above the supported {MAX_K}")
+    n_blocks = max(1, math.ceil(n_q / seed_block))
+    cands = candidates.select(
         F.col("id").cast("long"), F.col("meta").cast("array<double>"), F.col("audio").cast("array<double>"),
         F.col("playlist_genre").cast("string"),
-    ).withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks)).cast("int")).withColumn(
-        "sb", F.explode(F.sequence(F.lit(0), F.lit(s_blocks - 1))))
-    rank_here = c_blocks == 1
-
-    def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_cell(qdf, cdf, rank_here)
-
-    ship_code(q.sparkSession)
-    # Both sides must carry the cell keys with the same types, or equal keys hash apart.
-    hits = q.groupBy("sb", "cb").cogroup(c.groupBy("sb", "cb")).applyInPandas(cell, HIT_SCHEMA)
-    if rank_here:
-        return hits
+    )
+    ship_code(spark)
+    parts = []
+    for b in range(n_blocks):
+        rows = q if n_blocks == 1 else q.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == F.lit(b))
+        block = rows.toPandas()
+        if block.empty:
+            continue
+        size = int(block.memory_usage(deep=True).sum())
+        if size > MAX_BLOCK_BYTES:
+            raise ValueError(f"seed block of {size} bytes is above the broadcast bound; lower seed_block")
+        shared = spark.sparkContext.broadcast(block)
+        parts.append(cands.mapInPandas(_partition_top_k(shared), HIT_SCHEMA))
+    if not parts:
+        return spark.createDataFrame([], HIT_SCHEMA)
+    hits = parts[0]
+    for more in parts[1:]:
+        hits = hits.unionByName(more)
     w = Window.partitionBy("query_id").orderBy("score", "id")
-    merged = hits.withColumn("rank", F.row_number().over(w).cast("int"))
-    limits = queries.select(F.col("query_id").cast("long"), F.col("k").cast("int").alias("_k"))
-    return merged.join(limits, "query_id").where(F.col("rank") <= F.col("_k")).select(*HIT_SCHEMA.fieldNames())
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(max_k)))
+    limits = q.select("query_id", F.col("k").alias("_k"))
+    return ranked.join(limits, "query_id").where(F.col("rank") <= F.col("_k")).select(*HIT_SCHEMA.fieldNames())
 
 
 def catalog_queries(space: DataFrame, mode: str, lam: float, k: int, seeds: DataFrame | None = None,
