@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from sonara.functions import vectors
 from sonara.functions.names import AUDIO_WIDTH, META_WIDTH, MODES
-from sonara.session import ship_code
+from sonara.session import materialize, ship_code
 
 HIT_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -40,6 +40,9 @@ HIT_SCHEMA = T.StructType([
     T.StructField("emb_dist", T.DoubleType()),
 ])
 
+# Partial hits of one candidate partition carry their query's k.
+PARTIAL_SCHEMA = T.StructType(HIT_SCHEMA.fields + [T.StructField("k", T.IntegerType())])
+
 # Seeds broadcast together to every candidate partition (bounded, see top_k_search).
 SEED_BLOCK = 4096
 # Seeds scored together inside a cell (bounds the score matrix held in memory).
@@ -253,8 +256,9 @@ def _partition_top_k(block):
         merged = pd.concat(kept, ignore_index=True).sort_values(["query_id", "score", "id"], kind="stable")
         merged["rank"] = (merged.groupby("query_id").cumcount() + 1).astype("int32")
         limits = seeds.set_index("query_id")["k"]
-        merged = merged[merged["rank"].to_numpy() <= limits.reindex(merged["query_id"]).to_numpy()]
-        yield merged[list(HIT_SCHEMA.fieldNames())]
+        merged["k"] = limits.reindex(merged["query_id"]).to_numpy().astype("int32")
+        merged = merged[merged["rank"] <= merged["k"]]
+        yield merged[list(PARTIAL_SCHEMA.fieldNames())]
 
     return run
 
@@ -276,13 +280,15 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SE
     """
     spark = queries.sparkSession
     q = _normalized_queries(queries)
-    n_q = q.count()
+    sizes = q.agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("k")).first()
+    n_q, max_k = int(sizes["n"]), int(sizes["k"] or 0)
     if n_q == 0:
         return spark.createDataFrame([], HIT_SCHEMA)
-    max_k = q.agg(F.max("k")).first()[0] or 0
     if max_k > MAX_K:
         raise ValueError(f"k = {max_k} is above the supported {MAX_K}")
     n_blocks = max(1, math.ceil(n_q / seed_block))
+    if n_blocks > 1:
+        q = materialize(q)  # read once per block, so compute it once
     cands = candidates.select(
         F.col("id").cast("long"), F.col("meta").cast("array<double>"), F.col("audio").cast("array<double>"),
         F.col("playlist_genre").cast("string"),
@@ -298,16 +304,15 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SE
         if size > MAX_BLOCK_BYTES:
             raise ValueError(f"seed block of {size} bytes is above the broadcast bound; lower seed_block")
         shared = spark.sparkContext.broadcast(block)
-        parts.append(cands.mapInPandas(_partition_top_k(shared), HIT_SCHEMA))
+        parts.append(cands.mapInPandas(_partition_top_k(shared), PARTIAL_SCHEMA))
     if not parts:
         return spark.createDataFrame([], HIT_SCHEMA)
     hits = parts[0]
     for more in parts[1:]:
         hits = hits.unionByName(more)
     w = Window.partitionBy("query_id").orderBy("score", "id")
-    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(max_k)))
-    limits = q.select("query_id", F.col("k").alias("_k"))
-    return ranked.join(limits, "query_id").where(F.col("rank") <= F.col("_k")).select(*HIT_SCHEMA.fieldNames())
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(max_k))
+    return ranked.where(F.col("rank") <= F.col("k")).select(*HIT_SCHEMA.fieldNames())
 
 
 def catalog_queries(space: DataFrame, mode: str, lam: float, k: int, seeds: DataFrame | None = None,

@@ -115,6 +115,19 @@ def distinct_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog.distinct_categories(common.master_table(spark, root))
 
 
+def catalog_csv_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export the full catalog as headered CSV and read it back with its declared schema.
+
+    Catalog exports travel as CSV: values are quoted when needed, quotes are
+    doubled, spaces at the ends are kept and nulls are written as empty fields.
+    Reading back with the schema gives the same rows.
+    """
+    t = _read(spark, root, tables.TRACKS)
+    target = out_dir or output_path(spark, "catalog_csv")
+    sinks.write_csv(t, target)
+    return sinks.read_csv(spark, target, t.schema)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SAFE_KEY_SQL = f"SELECT line_no, {common.SAFE_KEY_SQL_EXPR.format(t='track_name', a='track_artist')} AS safe_name FROM tracks"

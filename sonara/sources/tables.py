@@ -54,7 +54,7 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or "") or "Path does not exist" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
