@@ -68,3 +68,33 @@ def test_hits_never_include_the_seed_and_ranks_are_dense(spark):
         assert r["id"] != r["query_id"]
         per_seed.setdefault(r["query_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_seed.values())
+
+
+def test_salted_attach_equals_broadcast_attach(spark, monkeypatch):
+    from sonara.operators import requests
+
+    # Made-up requests: one hot question holds most rows.
+    left = spark.createDataFrame([(i, 7 if i % 4 else i % 5) for i in range(400)], "request_id long, question_id long")
+    right = spark.createDataFrame([(q, r) for q in range(8) for r in range(3)], "question_id long, rank int")
+    small = sorted(tuple(r) for r in requests.attach(left, right, "question_id").collect())
+    monkeypatch.setattr(requests, "BROADCAST_ROWS", 0)
+    salted = sorted(tuple(r) for r in requests.attach(left, right, "question_id").collect())
+    assert salted == small and len(small) == 400 * 3
+
+
+def test_every_request_is_answered_or_listed_unresolved(spark):
+    from sonara.operators import requests
+    from sonara.sources import tables
+
+    root = data_folder("odd")
+    built = common.load_catalog(spark, root)
+    log = tables.read_table(spark, root, "search_log")
+    answers, unresolved = requests.answer_requests(log, built.master, built.space)
+    ids = {r["request_id"] for r in log.select("request_id").distinct().collect()}
+    answered = {r["request_id"] for r in answers.select("request_id").distinct().collect()}
+    missing = {r["request_id"]: r["reason"] for r in unresolved.collect()}
+    assert not answered & set(missing)
+    assert answered | set(missing) <= ids
+    assert set(missing.values()) <= {"unknown seed", "unknown mode"}
+    no_label = {r["request_id"] for r in log.where("seed_label IS NULL").collect()}
+    assert no_label <= set(missing)
