@@ -343,15 +343,18 @@ def predict(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def update(points: DataFrame, labels: DataFrame, centres: np.ndarray, width: int = 64) -> DataFrame:
     """New centres: mean of each cluster's points; an empty cluster keeps its old centre."""
     spark = points.sparkSession
-    sums = points.join(labels.select("id", "cluster"), "id").groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(F.col("fused")[i]).alias(f"m{i}") for i in range(width)])
+    labelled = points.join(labels.select("id", "cluster"), "id")
+    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    values = labelled.select("cluster", F.posexplode("fused").alias("pos", "v"))
+    # One mean per (cluster, position), then each cluster's width values in position order.
+    sums = values.groupBy("cluster", "pos").agg(F.avg("v").alias("m")).groupBy("cluster").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "m"))), lambda e: e["m"]).alias("mean"))
     old = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(centres)], "cluster int, old array<double>")
-    joined = old.join(sums, "cluster", "left")
-    mean = F.array(*[F.col(f"m{i}") for i in range(width)])
+    joined = old.join(sums, "cluster", "left").join(sizes, "cluster", "left")
     return joined.select(
         "cluster",
-        F.when(F.col("size").isNull(), F.col("old")).otherwise(mean).alias("centre"),
+        F.when(F.col("size").isNull(), F.col("old")).otherwise(F.col("mean")).alias("centre"),
         F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
     )
 

@@ -109,9 +109,14 @@ def evaluation_pairs(master: DataFrame, n: int = N_PAIRS, seed: int = RANDOM_SEE
 
 
 def score_pairs(pairs: DataFrame, space: DataFrame, lam: float = 0.5,
-                modes: Sequence[str] = ("mse_only", "cos_only", "hybrid")) -> DataFrame:
-    """Scores of each pair in each mode: kind, pair_id, mode, meta_dist, emb_dist, score."""
-    comps = search.pair_components(pairs, space)
+                modes: Sequence[str] = ("mse_only", "cos_only", "hybrid"),
+                components: DataFrame | None = None) -> DataFrame:
+    """Scores of each pair in each mode: kind, pair_id, mode, meta_dist, emb_dist, score.
+
+    ``components`` (the pairs' meta_dist and emb_dist) may be passed when
+    already computed, so several reports share one pass over the pairs.
+    """
+    comps = components if components is not None else search.pair_components(pairs, space)
     scored = None
     for m in modes:
         part = comps.withColumn("mode", F.lit(m)).withColumn(
@@ -135,13 +140,14 @@ def pass_rates(scored: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return agg.select(*g, rate.alias("pass_rate"))
 
 
-def lambda_sweep(pairs: DataFrame, space: DataFrame, grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
+def lambda_sweep(pairs: DataFrame, space: DataFrame, grid: Sequence[float] = LAMBDA_GRID,
+                 components: DataFrame | None = None) -> DataFrame:
     """Per lambda: mean hybrid score of same and random pairs, and the pass rate.
 
     The two distance components are computed once per pair; the grid (a short
     parameter list) expands each pair by a literal array, with no join.
     """
-    comps = search.pair_components(pairs, space)
+    comps = components if components is not None else search.pair_components(pairs, space)
     lam_col = F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("lambda")
     expanded = comps.select("kind", "pair_id", "meta_dist", "emb_dist", lam_col)
     scored = expanded.withColumn("score", F.col("meta_dist") + F.col("lambda") * F.col("emb_dist"))
@@ -162,9 +168,10 @@ def best_parameter(sweep: DataFrame, param: str, metric: str) -> DataFrame:
     )
 
 
-def ablation(pairs: DataFrame, space: DataFrame, best_lambda: float) -> DataFrame:
+def ablation(pairs: DataFrame, space: DataFrame, best_lambda: float,
+             components: DataFrame | None = None) -> DataFrame:
     """Pass rate of metadata only, audio only and hybrid at the best lambda."""
-    scored = score_pairs(pairs, space, best_lambda)
+    scored = score_pairs(pairs, space, best_lambda, components=components)
     rates = pass_rates(scored, ["mode"])
     lam = F.when(F.col("mode") == "hybrid", F.lit(float(best_lambda))).otherwise(F.lit(0.0))
     return rates.select("mode", lam.alias("lambda"), "pass_rate")

@@ -32,8 +32,12 @@ class PcaModel:
 
 
 def column_means(points: DataFrame, column: str = "fused", width: int = 64) -> np.ndarray:
-    row = points.agg(*[F.avg(F.col(column)[i]).alias(f"m{i}") for i in range(width)]).first()
-    return np.array([row[f"m{i}"] for i in range(width)], dtype=np.float64)
+    """Per-position means: a long (pos, value) aggregate combined map-side, width numbers out."""
+    values = points.select(F.posexplode(F.col(column)).alias("pos", "v"))
+    means = np.zeros(width)
+    for row in values.groupBy("pos").agg(F.avg("v").alias("m")).collect():
+        means[row["pos"]] = row["m"]
+    return means
 
 
 def covariance(points: DataFrame, column: str = "fused", width: int = 64) -> DataFrame:

@@ -42,34 +42,28 @@ def metadata_vector(df: DataFrame, name: str = "meta") -> DataFrame:
     return df.withColumn(name, F.array(*parts))
 
 
-def stats_frame(master: DataFrame, column: str = "embedding", width: int = AUDIO_WIDTH) -> DataFrame:
-    """One pass over the catalog: a single row of mean and std arrays, std 0 replaced by 1."""
-    e = F.col(column)
-    aggs = []
-    for i in range(width):
-        x = e[i].cast("double")
-        aggs.append(F.avg(x).alias(f"m{i}"))
-        aggs.append(F.stddev_pop(x).alias(f"s{i}"))
-    wide = master.agg(*aggs)
-    std = [F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")) for i in range(width)]
-    return wide.select(
-        F.array(*[F.col(f"m{i}") for i in range(width)]).alias("mean"),
-        F.array(*std).alias("std"),
-    )
-
+def stats_rows(master: DataFrame, column: str = "embedding") -> DataFrame:
+    """Per-position mean and population std (std 0 reported as 1): one row per position.
 
-def feature_stats_rows(stats: DataFrame) -> DataFrame:
-    """Long form of the statistics: one row per position (pos, mean, std)."""
-    return stats.select(F.inline(F.arrays_zip(
-        F.sequence(F.lit(0), F.size("mean") - 1).alias("pos"), F.col("mean").alias("mean"), F.col("std").alias("std")
-    ))).select(F.col("pos").cast("int").alias("pos"), "mean", "std")
+    The vectors are exploded to (pos, value) inside the scan stage and the
+    aggregate is combined map-side, so each partition sends one small row per
+    position whatever the catalog size.
+    """
+    values = master.select(F.posexplode(F.col(column)).alias("pos", "v"))
+    agg = values.groupBy("pos").agg(
+        F.avg(F.col("v").cast("double")).alias("mean"), F.stddev_pop(F.col("v").cast("double")).alias("std"))
+    return agg.select(
+        F.col("pos").cast("int").alias("pos"), "mean",
+        F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("std"),
+    )
 
 
 def collect_stats(master: DataFrame, column: str = "embedding", width: int = AUDIO_WIDTH) -> FeatureStats:
-    row = stats_frame(master, column, width).first()
-    if row is None or row["mean"] is None or any(v is None for v in row["mean"]):
-        raise ValueError("feature statistics need at least one catalog row")
-    return FeatureStats(tuple(float(v) for v in row["mean"]), tuple(float(v) for v in row["std"]))
+    """The statistics as literals for later projections (2 x width numbers)."""
+    rows = sorted(stats_rows(master, column).collect(), key=lambda r: r["pos"])
+    if len(rows) != width or any(r["mean"] is None for r in rows):
+        raise ValueError(f"feature statistics need catalog rows with {width} values")
+    return FeatureStats(tuple(float(r["mean"]) for r in rows), tuple(float(r["std"]) for r in rows))
 
 
 def standardize(df: DataFrame, stats: FeatureStats, column: str = "embedding", name: str = "z") -> DataFrame:

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonara.operators import evaluation, ordering
+from sonara.operators import evaluation, ordering, search
 from sonara.plans import common
-from sonara.session import output_path
+from sonara.session import materialize, output_path
 from sonara.sources import sinks
 
 
@@ -77,10 +77,11 @@ def precision_at_k_job(spark: SparkSession, root: str) -> DataFrame:
 def evaluation_summary_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The tuning report; the sweep, ablation and summary tables are written."""
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master).persist()
-    sweep = evaluation.lambda_sweep(pairs, built.space).persist()
+    pairs = materialize(evaluation.evaluation_pairs(built.master))
+    components = materialize(search.pair_components(pairs, built.space))
+    sweep = materialize(evaluation.lambda_sweep(pairs, built.space, components=components))
     best = _best_lambda(sweep)
-    abl = evaluation.ablation(pairs, built.space, best).persist()
+    abl = materialize(evaluation.ablation(pairs, built.space, best, components=components))
     rates = {r["mode"]: r["pass_rate"] for r in abl.collect()}
     prec = evaluation.precision_at_k(built.master, built.space, best)
     p_hybrid = prec.where(F.col("mode") == "hybrid").first()

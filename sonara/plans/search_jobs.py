@@ -21,7 +21,7 @@ def metadata_vector_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return space.feature_stats_rows(space.stats_frame(common.master_table(spark, root)))
+    return space.stats_rows(common.master_table(spark, root))
 
 
 def standardize_job(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def search_space_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """The searchable table; its per-position statistics are saved for reuse."""
     built = common.load_catalog(spark, root)
     target = out_dir or output_path(spark, "search_space")
-    sinks.replace_parquet(space.feature_stats_rows(space.stats_frame(built.master)), os.path.join(target, "stats"))
+    sinks.replace_parquet(spark.createDataFrame(built.stats.to_rows(), space.STATS_SCHEMA), os.path.join(target, "stats"))
     return built.space
 
 
