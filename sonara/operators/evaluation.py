@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonara.operators import ordering, search
+from sonara.session import materialize
 
 LAMBDA_GRID = (0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 1.0, 1.5, 2.0, 3.0, 5.0, 10.0)
 N_PAIRS = 100
@@ -55,7 +56,7 @@ def same_group_pairs(master: DataFrame, n: int = N_PAIRS, seed: int = RANDOM_SEE
     """
     spark = master.sparkSession
     groups = multi_item_groups(master, group)
-    ranked_groups = ordering.random_positions(groups, group, seed, "groups", name="g")
+    ranked_groups = materialize(ordering.random_positions(groups, group, seed, "groups", name="g"))
     n_groups = ranked_groups.count()
     if n_groups == 0:
         raise SamplingError("no group has two or more rows; same-group pairs cannot be drawn")
@@ -81,7 +82,7 @@ def cross_group_pairs(master: DataFrame, n: int = N_PAIRS, seed: int = RANDOM_SE
     valid attempt (for example when all rows share one group).
     """
     spark = master.sparkSession
-    rows = ordering.random_positions(master.select("id", group), "id", seed, "rows")
+    rows = materialize(ordering.random_positions(master.select("id", group), "id", seed, "rows"))
     n_rows = rows.count()
     if n_rows < 2:
         raise SamplingError("cross-group pairs need at least two rows")
@@ -187,7 +188,7 @@ def precision_at_k(master: DataFrame, space: DataFrame, best_lambda: float, k: i
                    n_seeds: int = N_SEEDS, seed: int = RANDOM_SEED,
                    modes: Sequence[str] = ("mse_only", "cos_only", "hybrid")) -> DataFrame:
     """Share of top-k hits sharing the seed's artist, with the divisor seeds x k, per mode."""
-    seeds = precision_seeds(master, n_seeds, seed)
+    seeds = materialize(precision_seeds(master, n_seeds, seed))
     n = seeds.count()
     queries = None
     for idx, m in enumerate(modes):

@@ -106,7 +106,7 @@ def ship_code(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or sc.getConf().get("spark.sonara.shipCode", "true").lower() == "false":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="sonara-code-"), "sonara.zip")
