@@ -409,33 +409,50 @@ def match_external(external_audio: DataFrame, space: DataFrame, k: int = 10, key
 
 
 def triplet_check(checks: DataFrame, master: DataFrame, space: DataFrame) -> DataFrame:
-    """Whether song A is strictly closer to B than to C, with both scores and their parts."""
-    titles = (
-        checks.select(F.explode(F.array("song_a", "song_b", "song_c")).alias("title"))
-        .where(F.col("title").isNotNull()).distinct()
-    )
+    """Whether song A is strictly closer to B than to C, with both scores and their parts.
+
+    Checks are turned into one row per (check, role), resolved by title and
+    given their vectors with one join each, then regrouped per check; the
+    scores are one projection. An unresolved or null title names the first such
+    field in ``error`` and leaves the scores null.
+    """
+    roles = ("song_a", "song_b", "song_c")
+    long = checks.select(
+        "check_id", "lambda_weight",
+        F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("title")) for r in roles])).alias("_e"),
+    ).select("check_id", "lambda_weight", "_e.role", "_e.title")
+    titles = long.select("title").where(F.col("title").isNotNull()).distinct()
     resolved = lookup_by_title(titles, master)
-    t = checks
-    for c in ("song_a", "song_b", "song_c"):
-        t = t.join(resolved.select(F.col("title").alias(c), F.col("id").alias(f"{c}_id")), c, "left")
+    vectors_by_id = space.select("id", "meta", "audio")
+    named = long.join(resolved, "title", "left").join(vectors_by_id, "id", "left")
+
+    def pick(role: str, col: str):
+        return F.first(F.when(F.col("role") == role, F.col(col)), ignorenulls=True)
+
+    wide = named.groupBy("check_id", "lambda_weight").agg(
+        *[pick(r, "id").alias(f"{r}_id") for r in roles],
+        *[pick(r, "meta").alias(f"{r}_meta") for r in roles],
+        *[pick(r, "audio").alias(f"{r}_audio") for r in roles],
+    )
     error = (
         F.when(F.col("song_a_id").isNull(), F.lit("song_a"))
         .when(F.col("song_b_id").isNull(), F.lit("song_b"))
         .when(F.col("song_c_id").isNull(), F.lit("song_c"))
     )
-    t = t.withColumn("error", error)
-    ab = pair_components(t.where(F.col("error").isNull()).select("check_id", "song_a_id", "song_b_id"),
-                         space, "song_a_id", "song_b_id").select(
-        "check_id", F.col("meta_dist").alias("meta_ab"), F.col("emb_dist").alias("emb_ab"))
-    ac = pair_components(t.where(F.col("error").isNull()).select("check_id", "song_a_id", "song_c_id"),
-                         space, "song_a_id", "song_c_id").select(
-        "check_id", F.col("meta_dist").alias("meta_ac"), F.col("emb_dist").alias("emb_ac"))
+    ok = error.isNull()
     lam = F.col("lambda_weight").cast("double")
-    out = t.select("check_id", "lambda_weight", "error").join(ab, "check_id", "left").join(ac, "check_id", "left")
-    out = out.withColumn("score_ab", F.col("meta_ab") + lam * F.col("emb_ab")).withColumn(
-        "score_ac", F.col("meta_ac") + lam * F.col("emb_ac"))
-    return out.select(
-        "check_id", "score_ab", "score_ac", "meta_ab", "emb_ab", "meta_ac", "emb_ac",
-        F.when(F.col("error").isNull(), F.col("score_ab") < F.col("score_ac")).alias("a_closer_to_b"),
-        "error",
+    meta_ab = vectors.mean_squared_difference("song_a_meta", "song_b_meta")
+    emb_ab = vectors.cosine_distance("song_a_audio", "song_b_audio")
+    meta_ac = vectors.mean_squared_difference("song_a_meta", "song_c_meta")
+    emb_ac = vectors.cosine_distance("song_a_audio", "song_c_audio")
+    parts = wide.select(
+        "check_id", "lambda_weight", error.alias("error"),
+        F.when(ok, meta_ab).alias("meta_ab"), F.when(ok, emb_ab).alias("emb_ab"),
+        F.when(ok, meta_ac).alias("meta_ac"), F.when(ok, emb_ac).alias("emb_ac"),
+    )
+    score_ab = F.col("meta_ab") + lam * F.col("emb_ab")
+    score_ac = F.col("meta_ac") + lam * F.col("emb_ac")
+    return parts.select(
+        "check_id", score_ab.alias("score_ab"), score_ac.alias("score_ac"), "meta_ab", "emb_ab", "meta_ac", "emb_ac",
+        F.when(F.col("error").isNull(), score_ab < score_ac).alias("a_closer_to_b"), "error",
     )
