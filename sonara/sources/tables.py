@@ -128,3 +128,67 @@ def list_media_folder(spark: SparkSession, folder: str, glob: str = "*") -> Data
         "length",
         F.col("modificationTime").alias("modification_time"),
     )
+
+
+CLIP_SCHEMA = T.StructType([
+    T.StructField("clip_path", T.StringType()),
+    T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("samples", T.ArrayType(T.FloatType())),
+])
+
+
+def _decode_wav_batches(batches):
+    import io
+    import wave
+
+    import numpy as np
+    import pandas as pd
+
+    scale = {1: 128.0, 2: 32768.0, 4: 2147483648.0}
+    for pdf in batches:
+        paths, rates, channels, signals = [], [], [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                with wave.open(io.BytesIO(content), "rb") as w:
+                    width, rate, ch = w.getsampwidth(), w.getframerate(), w.getnchannels()
+                    raw = w.readframes(w.getnframes())
+                if width == 1:
+                    x = (np.frombuffer(raw, dtype=np.uint8).astype(np.float32) - 128.0) / scale[1]
+                elif width in (2, 4):
+                    x = np.frombuffer(raw, dtype=f"<i{width}").astype(np.float32) / scale[width]
+                else:
+                    raise ValueError(f"unsupported sample width {width}")
+                paths.append(path)
+                rates.append(rate)
+                channels.append(ch)
+                signals.append(x)
+            except Exception:
+                # An undecodable file keeps its row with null samples, so extraction sets it aside.
+                paths.append(path)
+                rates.append(0)
+                channels.append(1)
+                signals.append(None)
+        yield pd.DataFrame({"clip_path": paths, "sample_rate": np.asarray(rates, dtype=np.int32),
+                            "channels": np.asarray(channels, dtype=np.int32), "samples": signals})
+
+
+def read_wav_clips(spark: SparkSession, folder: str, glob: str = "*.wav") -> DataFrame:
+    """Decoded PCM clips of the WAV files under a folder, in the clips table layout.
+
+    Files are read by Spark's binary-file source (recursively, non-empty files
+    only) and decoded in Arrow batches with the standard ``wave`` module;
+    samples are scaled to [-1, 1] and stay interleaved by channel. Paths are
+    URL-decoded so stems keep their spaces and Unicode letters.
+    """
+    from sonara.session import ship_code
+
+    ship_code(spark)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"), "content")
+    )
+    return files.mapInPandas(_decode_wav_batches, CLIP_SCHEMA)

@@ -47,3 +47,30 @@ def test_missing_state_table_reads_as_empty(spark):
     schema = T.StructType([T.StructField("k", T.StringType())])
     path = os.path.join(tempfile.mkdtemp(prefix="sonara-state-"), "absent")
     assert tables.read_optional(spark, path, schema).count() == 0
+
+
+def test_wav_clips_round_trip(spark):
+    import wave
+
+    import numpy as np
+
+    folder = tempfile.mkdtemp(prefix="sonara-wav-")
+    # Made-up tones written as 16-bit WAV files, one mono and one stereo.
+    t = np.arange(2205) / 22050
+    mono = (0.5 * np.sin(2 * np.pi * 440 * t) * 32767).astype("<i2")
+    stereo = np.empty(2 * len(mono), dtype="<i2")
+    stereo[0::2], stereo[1::2] = mono, mono // 2
+    for name, data, ch in (("Tone  Mono.wav", mono, 1), ("Tone  Stéréo.wav", stereo, 2)):
+        with wave.open(os.path.join(folder, name), "wb") as w:
+            w.setnchannels(ch)
+            w.setsampwidth(2)
+            w.setframerate(22050)
+            w.writeframes(data.tobytes())
+    with open(os.path.join(folder, "broken.wav"), "wb") as fh:
+        fh.write(b"not a wave file")  # made up: an undecodable download
+    rows = {os.path.basename(r["clip_path"]): r for r in tables.read_wav_clips(spark, folder).collect()}
+    assert set(rows) == {"Tone  Mono.wav", "Tone  Stéréo.wav", "broken.wav"}
+    assert np.allclose(rows["Tone  Mono.wav"]["samples"], mono / 32768.0)
+    assert rows["Tone  Stéréo.wav"]["channels"] == 2
+    assert np.allclose(rows["Tone  Stéréo.wav"]["samples"], stereo / 32768.0)
+    assert rows["broken.wav"]["samples"] is None
