@@ -44,7 +44,7 @@ HIT_SCHEMA = T.StructType([
 PARTIAL_SCHEMA = T.StructType(HIT_SCHEMA.fields + [T.StructField("k", T.IntegerType())])
 
 # Seeds broadcast together to every candidate partition (bounded, see top_k_search).
-SEED_BLOCK = 4096
+SEED_BLOCK = 32768
 # Seeds scored together inside a cell (bounds the score matrix held in memory).
 SEED_CHUNK = 256
 

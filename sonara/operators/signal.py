@@ -50,6 +50,8 @@ CONTRAST_QUANTILE = 0.02
 TUNING_A4 = 440.0
 TEMPO_PRIOR_BPM = 120.0
 TEMPO_RANGE = (30.0, 320.0)
+# Most clip paths selected by a broadcast join in extraction (a few tens of megabytes).
+MAX_BROADCAST_PATHS = 200_000
 # Zero padding around a clip before FFT resampling, in input samples (trimmed afterwards).
 RESAMPLE_PAD = 4096
 
@@ -457,10 +459,15 @@ def extract_features(clips: DataFrame, features: DataFrame) -> tuple[DataFrame,
     """
     from sonara.operators import ingest
 
-    todo = ingest.unextracted_files(clips, features)
-    first = todo.groupBy("stem").agg(F.min("clip_path").alias("clip_path"))
-    chosen = clips.join(first, "clip_path", "inner")
-    prepared, bad = prepare_clips(chosen.drop("stem"))
+    todo = ingest.unextracted_files(clips.select("clip_path"), features)
+    first = todo.groupBy("stem").agg(F.min("clip_path").alias("clip_path")).select("clip_path")
+    # Only paths move in the steps above. The chosen paths then select their clips: broadcast
+    # when their number is small enough (counted first), so sample arrays stay in place.
+    if first.count() <= MAX_BROADCAST_PATHS:
+        chosen = clips.join(F.broadcast(first), "clip_path", "left_semi")
+    else:
+        chosen = clips.join(first, "clip_path", "left_semi")
+    prepared, bad = prepare_clips(chosen)
     frames = frame_table(prepared)
     failed = frames.where(F.col("error").isNotNull()).select("clip_path", F.col("error").alias("reason"))
     described = clip_descriptors(frames)
