@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +81,62 @@ def _uniform(seed: int, draw: int, ids: np.ndarray) -> np.ndarray:
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
 
 
+# ------------------------------------------------------------------ packed points
+
+BLOCK_ROWS = 4096
+
+
+def pack_points(points: DataFrame, column: str = "fused", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Points packed into blocks of up to ``block_rows`` per row, inside each partition (no shuffle).
+
+    Iterative passes then hand NumPy a few large row-major arrays instead of
+    one small array per point, which removes per-point conversion cost.
+    """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, rows, held = [], [], 0
+
+        def flush():
+            x = np.vstack(rows)
+            return pd.DataFrame({"ids": [np.concatenate(ids)], "x": [x.ravel()], "n": [len(x)],
+                                 "width": [x.shape[1]]})
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids.append(pdf["id"].to_numpy(dtype=np.int64))
+            rows.append(_matrix(pdf[column]))
+            held += len(pdf)
+            if held >= block_rows:
+                yield flush()
+                ids, rows, held = [], [], 0
+        if held:
+            yield flush()
+
+    ship_code(points.sparkSession)
+    return points.select("id", column).mapInPandas(pack, "ids array<long>, x array<double>, n int, width int")
+
+
+def _is_packed(points: DataFrame) -> bool:
+    return "x" in points.columns and "ids" in points.columns
+
+
+def _point_columns(points: DataFrame) -> DataFrame:
+    return points.select("ids", "x", "n", "width") if _is_packed(points) else points.select("id", "fused")
+
+
+def _iter_points(batches: Iterator[pd.DataFrame]):
+    """(ids, x) arrays from either packed blocks or one point per row."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if "x" in pdf.columns:
+            for ids, flat, n, width in zip(pdf["ids"], pdf["x"], pdf["n"], pdf["width"]):
+                yield (np.asarray(ids, dtype=np.int64),
+                       np.asarray(flat, dtype=np.float64).reshape(int(n), int(width)))
+        else:
+            yield pdf["id"].to_numpy(dtype=np.int64), _matrix(pdf["fused"])
+
+
 # ------------------------------------------------------------------ passes
 
 def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -88,10 +145,7 @@ def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> d
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = {r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _matrix(pdf["fused"])
+        for _ids, x in _iter_points(batches):
             for r, centres in payload.items():
                 labels = np.argmin(_sq_dists(x, centres), axis=1)
                 counts, sums = acc[r]
@@ -107,7 +161,7 @@ def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> d
 
     schema = "run int, cluster int, n long, s array<double>"
     ship_code(points.sparkSession)
-    partial = points.select("fused").mapInPandas(step, schema)
+    partial = _point_columns(points).mapInPandas(step, schema)
     out: dict[int, tuple[np.ndarray, np.ndarray]] = {
         r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
     bound = partial_rows_bound(points, sum(len(c) for c in payload.values()))
@@ -137,6 +191,18 @@ def partial_rows_bound(points: DataFrame, clusters_total: int) -> int:
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int = MAX_ITER, tol: float = TOL,
           width: int = 64) -> dict[int, LloydResult]:
     """Lloyd iterations for several runs at once; converged runs drop out of later passes."""
+    owned = not _is_packed(points)
+    if owned:
+        points = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _lloyd_runs(points, starts, max_iter, tol, width)
+    finally:
+        if owned:
+            points.unpersist()
+
+
+def _lloyd_runs(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int, tol: float,
+                width: int) -> dict[int, LloydResult]:
     current = {r: np.asarray(c, dtype=np.float64) for r, c in starts.items()}
     results: dict[int, LloydResult] = {}
     active = set(current)
@@ -167,10 +233,7 @@ def inertias(points: DataFrame, results: dict[int, LloydResult]) -> dict[int, fl
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = dict.fromkeys(payload, 0.0)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _matrix(pdf["fused"])
+        for _ids, x in _iter_points(batches):
             for r, (lab_c, fin_c) in payload.items():
                 labels = np.argmin(_sq_dists(x, lab_c), axis=1)
                 d2 = _sq_dists(x, fin_c)[np.arange(len(x)), labels]
@@ -178,7 +241,7 @@ def inertias(points: DataFrame, results: dict[int, LloydResult]) -> dict[int, fl
         yield pd.DataFrame({"run": list(acc), "inertia": list(acc.values())})
 
     ship_code(points.sparkSession)
-    sums = points.select("fused").mapInPandas(step, "run int, inertia double").groupBy("run").agg(
+    sums = _point_columns(points).mapInPandas(step, "run int, inertia double").groupBy("run").agg(
         F.sum("inertia").alias("inertia"))
     return {row["run"]: float(row["inertia"]) for row in sums.collect()}
 
@@ -217,11 +280,7 @@ def kmeans_pp(points: DataFrame, n_clusters: int, seeds: Sequence[int],
 
         def step(batches: Iterator[pd.DataFrame], draw=draw, state=state) -> Iterator[pd.DataFrame]:
             best = {}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                ids = pdf["id"].to_numpy(dtype=np.int64)
-                x = _matrix(pdf["fused"])
+            for ids, x in _iter_points(batches):
                 for s, cents in state.items():
                     u = _uniform(s, draw, ids)
                     ukey = -np.log(u)
@@ -244,7 +303,7 @@ def kmeans_pp(points: DataFrame, n_clusters: int, seeds: Sequence[int],
             yield pd.DataFrame(rows, columns=["run", "kind", "key", "id", "v"])
 
         ship_code(points.sparkSession)
-        cands = points.select("id", "fused").mapInPandas(
+        cands = _point_columns(points).mapInPandas(
             step, "run long, kind string, key double, id long, v array<double>")
         got: dict[tuple[int, str], dict] = {}
         if partial_rows_bound(points, 3 * len(seeds)) <= MAX_COLLECTED_PARTIALS:
@@ -289,9 +348,13 @@ def fit(points: DataFrame, n_clusters: int = 8, n_init: int = N_INIT, max_iter:
     """Restarts with seeds random_state + i; the lowest inertia wins (the first on ties)."""
     width = width or vector_width(points)
     seeds = [random_state + i for i in range(n_init)]
-    starts, _ids = kmeans_pp(points, n_clusters, seeds, width)
-    results = lloyd(points, starts, max_iter, tol, width)
-    ins = inertias(points, results)
+    packed = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        starts, _ids = kmeans_pp(packed, n_clusters, seeds, width)
+        results = lloyd(packed, starts, max_iter, tol, width)
+        ins = inertias(packed, results)
+    finally:
+        packed.unpersist()
     best = min(seeds, key=lambda s: (ins[s], seeds.index(s)))
     return FitResult(best, results[best], ins[best], ins)
 
@@ -302,6 +365,15 @@ def sweep(points: DataFrame, ks: Sequence[int], n_init: int = 3, max_iter: int =
     (draws do not depend on K), then advancing all (K, restart) runs in shared passes."""
     width = width or vector_width(points)
     seeds = [random_state + i for i in range(n_init)]
+    packed = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _sweep_runs(packed, ks, seeds, n_init, max_iter, tol, width)
+    finally:
+        packed.unpersist()
+
+
+def _sweep_runs(points: DataFrame, ks: Sequence[int], seeds: list[int], n_init: int, max_iter: int, tol: float,
+                width: int) -> dict[int, FitResult]:
     starts_max, _ids = kmeans_pp(points, max(ks), seeds, width)
     starts, keyed = {}, {}
     for k in ks:

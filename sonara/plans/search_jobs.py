@@ -49,10 +49,13 @@ def feature_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return space.feature_profile(common.master_table(spark, root))
 
 
-def normalize_external_job(spark: SparkSession, root: str) -> DataFrame:
+def normalize_external_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Outside vectors in the catalog's audio space; requests without a valid vector are written aside."""
     built = common.load_catalog(spark, root)
     req = tables.read_table(spark, root, tables.OUTSIDE_REQUESTS)
-    audio, _rejects = space.normalize_external(req, built.stats)
+    audio, rejects = space.normalize_external(req, built.stats)
+    target = out_dir or output_path(spark, "outside_vectors")
+    sinks.replace_parquet(rejects, os.path.join(target, "rejects"))
     return audio
 
 
