@@ -129,7 +129,9 @@ def score_pairs(pairs: DataFrame, space: DataFrame, lam: float = 0.5,
 def pass_rates(scored: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Share of (same, random) score combinations of each group where same < random (ties fail)."""
     g = list(group_cols)
-    counted = ordering.count_at_most(scored.select(*g, "kind", "score"), g, "score", F.col("kind") == "random")
+    # The counting reads its input in several branches: compute the scores once.
+    scores = materialize(scored.select(*g, "kind", "score"))
+    counted = ordering.count_at_most(scores, g, "score", F.col("kind") == "random")
     is_same = (F.col("kind") == "same").cast("long")
     agg = counted.groupBy(*g).agg(
         F.sum(is_same).alias("_s"),
@@ -151,7 +153,7 @@ def lambda_sweep(pairs: DataFrame, space: DataFrame, grid: Sequence[float] = LAM
     comps = components if components is not None else search.pair_components(pairs, space)
     lam_col = F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("lambda")
     expanded = comps.select("kind", "pair_id", "meta_dist", "emb_dist", lam_col)
-    scored = expanded.withColumn("score", F.col("meta_dist") + F.col("lambda") * F.col("emb_dist"))
+    scored = materialize(expanded.withColumn("score", F.col("meta_dist") + F.col("lambda") * F.col("emb_dist")))
     means = scored.groupBy("lambda").agg(
         F.avg(F.when(F.col("kind") == "same", F.col("score"))).alias("same_avg"),
         F.avg(F.when(F.col("kind") == "random", F.col("score"))).alias("rand_avg"),

@@ -71,7 +71,12 @@ def smallest_master_id(spark: SparkSession, root: str) -> int:
 
 
 def forget(spark: SparkSession | None = None) -> None:
-    """Drop cached catalogs (all, or those of one session)."""
+    """Drop cached catalogs and evaluation draws (all, or those of one session)."""
+    from sonara.plans import evaluation_jobs
+
+    for key in list(evaluation_jobs._PAIRS):
+        if spark is None or key[0] == id(spark._jsparkSession):
+            evaluation_jobs._PAIRS.pop(key)
     for key in list(_CACHE):
         if spark is None or key[0] == id(spark._jsparkSession):
             built = _CACHE.pop(key)

@@ -13,6 +13,24 @@ from sonara.session import materialize, output_path
 from sonara.sources import sinks
 
 
+_PAIRS: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+
+
+def evaluation_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(pairs, their distance components) of a table folder: drawn once per session and checkpointed.
+
+    Every evaluation job of a session then scores the same draws, as one
+    tuning report must.
+    """
+    key = (id(spark._jsparkSession), root)
+    if key not in _PAIRS:
+        built = common.load_catalog(spark, root)
+        pairs = materialize(evaluation.evaluation_pairs(built.master))
+        components = materialize(search.pair_components(pairs, built.space))
+        _PAIRS[key] = (pairs, components)
+    return _PAIRS[key]
+
+
 def stable_shuffle_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return ordering.stable_shuffle(common.master_table(spark, root).select("id"), "id", seed)
 
@@ -35,20 +53,21 @@ def cross_group_pairs_job(spark: SparkSession, root: str, n: int = 100, seed: in
 
 def score_pairs_job(spark: SparkSession, root: str, lam: float = 0.5) -> DataFrame:
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master)
-    return evaluation.score_pairs(pairs, built.space, lam).select("kind", "pair_id", "mode", "score")
+    pairs, components = evaluation_inputs(spark, root)
+    return evaluation.score_pairs(pairs, built.space, lam, components=components).select(
+        "kind", "pair_id", "mode", "score")
 
 
 def pass_rate_job(spark: SparkSession, root: str, mode: str = "hybrid", lam: float = 0.5) -> DataFrame:
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master)
-    return evaluation.pass_rates(evaluation.score_pairs(pairs, built.space, lam, [mode]), ["mode"])
+    pairs, components = evaluation_inputs(spark, root)
+    return evaluation.pass_rates(evaluation.score_pairs(pairs, built.space, lam, [mode], components), ["mode"])
 
 
 def lambda_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master)
-    return evaluation.lambda_sweep(pairs, built.space)
+    pairs, components = evaluation_inputs(spark, root)
+    return evaluation.lambda_sweep(pairs, built.space, components=components)
 
 
 def best_parameter_job(spark: SparkSession, root: str) -> DataFrame:
@@ -62,23 +81,22 @@ def _best_lambda(sweep: DataFrame) -> float:
 
 def ablation_job(spark: SparkSession, root: str) -> DataFrame:
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master)
-    best = _best_lambda(evaluation.lambda_sweep(pairs, built.space))
-    return evaluation.ablation(pairs, built.space, best)
+    pairs, components = evaluation_inputs(spark, root)
+    best = _best_lambda(evaluation.lambda_sweep(pairs, built.space, components=components))
+    return evaluation.ablation(pairs, built.space, best, components=components)
 
 
 def precision_at_k_job(spark: SparkSession, root: str) -> DataFrame:
     built = common.load_catalog(spark, root)
-    pairs = evaluation.evaluation_pairs(built.master)
-    best = _best_lambda(evaluation.lambda_sweep(pairs, built.space))
+    pairs, components = evaluation_inputs(spark, root)
+    best = _best_lambda(evaluation.lambda_sweep(pairs, built.space, components=components))
     return evaluation.precision_at_k(built.master, built.space, best)
 
 
 def evaluation_summary_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The tuning report; the sweep, ablation and summary tables are written."""
     built = common.load_catalog(spark, root)
-    pairs = materialize(evaluation.evaluation_pairs(built.master))
-    components = materialize(search.pair_components(pairs, built.space))
+    pairs, components = evaluation_inputs(spark, root)
     sweep = materialize(evaluation.lambda_sweep(pairs, built.space, components=components))
     best = _best_lambda(sweep)
     abl = materialize(evaluation.ablation(pairs, built.space, best, components=components))
