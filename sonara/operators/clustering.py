@@ -393,23 +393,13 @@ def _sweep_runs(points: DataFrame, ks: Sequence[int], seeds: list[int], n_init:
 
 # ------------------------------------------------------------------ expressions
 
-def nearest_centre(column: str, centres: np.ndarray):
-    """struct(d2, cluster) of the nearest centre as flat codegen-friendly arithmetic.
+def predict(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(id, cluster, d2): each point's nearest centre; the lower index wins ties.
 
-    ``array_min`` over (d2, index) structs picks the lowest index on a tie.
+    Vectorised per Arrow batch: K x width distances summed in position order.
     """
-    options = [
-        F.struct(vectors.squared_distance_to(column, c).alias("d2"), F.lit(i).alias("cluster"))
-        for i, c in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
-
-
-def predict(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """(id, cluster, d2): each point's nearest centre; the lower index wins ties."""
-    best = nearest_centre("fused", centres)
-    return points.select("id", best.alias("_b")).select("id", F.col("_b.cluster").cast("int").alias("cluster"),
-                                                      F.col("_b.d2").alias("d2"))
+    fixed = np.asarray(centres, dtype=np.float64)
+    return labels_of(points, LloydResult(fixed, fixed, 0))
 
 
 def update(points: DataFrame, labels: DataFrame, centres: np.ndarray, width: int = 64) -> DataFrame:
