@@ -140,7 +140,11 @@ def _iter_points(batches: Iterator[pd.DataFrame]):
 # ------------------------------------------------------------------ passes
 
 def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """One assignment pass for many runs: per run, per-cluster counts and coordinate sums."""
+    """One assignment pass for many runs: per run, per-cluster counts and coordinate sums.
+
+    Each partition returns one row per run holding its K counts and K x width
+    sums (row-major), so the rows a pass produces are partitions x runs.
+    """
     payload = {r: np.asarray(c, dtype=np.float64) for r, c in runs.items()}
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,36 +154,38 @@ def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> d
                 labels = np.argmin(_sq_dists(x, centres), axis=1)
                 counts, sums = acc[r]
                 counts += np.bincount(labels, minlength=len(centres))
-                for c in np.unique(labels):
-                    sums[c] += x[labels == c].sum(axis=0)
-        rows = []
-        for r, (counts, sums) in acc.items():
-            for c in range(len(counts)):
-                if counts[c]:
-                    rows.append((r, c, int(counts[c]), sums[c].tolist()))
-        yield pd.DataFrame(rows, columns=["run", "cluster", "n", "s"])
-
-    schema = "run int, cluster int, n long, s array<double>"
+                np.add.at(sums, labels, x)
+        yield pd.DataFrame({
+            "run": np.asarray(list(acc), dtype=np.int32),
+            "n": [a[0] for a in acc.values()],
+            "s": [a[1].ravel() for a in acc.values()],
+        })
+
+    schema = "run int, n array<long>, s array<double>"
     ship_code(points.sparkSession)
     partial = _point_columns(points).mapInPandas(step, schema)
     out: dict[int, tuple[np.ndarray, np.ndarray]] = {
         r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
     bound = partial_rows_bound(points, sum(len(c) for c in payload.values()))
     if bound <= MAX_COLLECTED_PARTIALS:
-        # Per-partition sums (one row per partition, run and cluster; the bound is
+        # Per-partition sums (partitions x runs rows of K x width numbers; the bound is
         # checked above) are added up on the driver, as a tree aggregate would.
-        for row in partial.collect():
-            counts, sums = out[row["run"]]
-            counts[row["cluster"]] += row["n"]
-            sums[row["cluster"]] += np.asarray(row["s"], dtype=np.float64)
+        table = partial.toArrow()
+        for run, n, flat in zip(table.column("run").to_pylist(), table.column("n").to_numpy(zero_copy_only=False),
+                                table.column("s").to_numpy(zero_copy_only=False)):
+            counts, sums = out[run]
+            counts += np.asarray(n, dtype=np.int64)
+            sums += np.asarray(flat, dtype=np.float64).reshape(sums.shape)
         return out
-    long = partial.select("run", "cluster", "n", F.posexplode("s").alias("pos", "v"))
-    totals = long.groupBy("run", "cluster", "pos").agg(F.sum("v").alias("v"), F.first("n").alias("_n"))
-    counts_df = partial.groupBy("run", "cluster").agg(F.sum("n").alias("n"))
-    for row in counts_df.collect():
-        out[row["run"]][0][row["cluster"]] = row["n"]
+    long = partial.select("run", F.posexplode("s").alias("i", "v"))
+    totals = long.groupBy("run", "i").agg(F.sum("v").alias("v"))
+    counted = partial.select("run", F.posexplode("n").alias("cluster", "c")).groupBy("run", "cluster").agg(
+        F.sum("c").alias("c"))
+    for row in counted.collect():
+        out[row["run"]][0][row["cluster"]] = row["c"]
     for row in totals.collect():
-        out[row["run"]][1][row["cluster"], row["pos"]] = row["v"]
+        sums = out[row["run"]][1]
+        sums[row["i"] // width, row["i"] % width] = row["v"]
     return out
 
 

@@ -144,3 +144,17 @@ def test_cluster_description_format(spark):
         for part in r["summary"].split(" · "):
             genre, pct = part.rsplit(" ", 1)
             assert genre == genre.upper() and pct.endswith("%") and pct[:-1].isdigit()
+
+
+def test_large_partial_path_gives_the_same_fit(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    pts = points_frame(spark, rng.standard_normal((150, 3))).repartition(4)
+    starts = {0: rng.standard_normal((5, 3)), 1: rng.standard_normal((4, 3))}
+    small = clustering.lloyd(pts, starts, 50, 1e-6, width=3)
+    seeded_small = clustering.kmeans_pp(pts, 4, [3], width=3)[1]
+    monkeypatch.setattr(clustering, "MAX_COLLECTED_PARTIALS", 0)
+    large = clustering.lloyd(pts, starts, 50, 1e-6, width=3)
+    for r in starts:
+        assert large[r].iterations == small[r].iterations
+        assert np.allclose(large[r].centres, small[r].centres)
+    assert clustering.kmeans_pp(pts, 4, [3], width=3)[1] == seeded_small
