@@ -122,11 +122,21 @@ def build_master(processed: DataFrame, features: DataFrame) -> tuple[DataFrame,
     with missing or non-finite metadata, go to the rejects with a reason.
     """
     checked = master_candidates(processed, features).withColumn("reason", rejection_reason())
+    return split_checked(checked)
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(master, rejects) of joined rows that carry a rejection ``reason`` (null when valid)."""
     master = checked.where(F.col("reason").isNull()).select(*MASTER_COLUMNS)
     rejects = checked.where(F.col("reason").isNotNull()).select("id", "safe_name", "reason")
     return master, rejects
 
 
+def checked_candidates(processed: DataFrame, features: DataFrame) -> DataFrame:
+    """Joined rows with their rejection reason (null when the row is valid)."""
+    return master_candidates(processed, features).withColumn("reason", rejection_reason())
+
+
 def require_rows(master: DataFrame) -> None:
     if master.isEmpty():
         raise EmptyMasterError("the master join produced no valid rows; check the safe-name keys")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sonara.functions import keys
 from sonara.operators import catalog
 from sonara.plans import common
-from sonara.session import output_path
+from sonara.session import materialize, output_path
 from sonara.sources import sinks, tables
 
 
@@ -99,7 +99,9 @@ def build_master_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     processed = _read(spark, root, tables.PROCESSED_TRACKS)
     features = _read(spark, root, tables.AUDIO_FEATURES)
-    master, rejects = catalog.build_master(processed, features)
+    # The join is computed once: the emptiness check and both writes read the checkpoint.
+    checked = materialize(catalog.checked_candidates(processed, features))
+    master, rejects = catalog.split_checked(checked)
     catalog.require_rows(master)
     target = out_dir or output_path(spark, "master")
     sinks.replace_parquet(master, os.path.join(target, "master"))
