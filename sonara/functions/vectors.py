@@ -63,20 +63,12 @@ def cosine_distance(a, b) -> Column:
     return F.lit(1.0) - cosine_similarity(a, b)
 
 
-def scale(arr, factor: Column) -> Column:
-    return F.transform(_col(arr), lambda x: x * factor)
-
-
 def unit_length(arr) -> Column:
     """Scale a vector to length one; a zero vector stays zero."""
     n = norm(arr)
     return F.when(n == 0, _col(arr)).otherwise(F.transform(_col(arr), lambda x: x / n))
 
 
-def as_double_array(arr) -> Column:
-    return _col(arr).cast("array<double>")
-
-
 def literal_array(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 

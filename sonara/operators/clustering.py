@@ -23,9 +23,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sonara.functions import vectors
 from sonara.session import ship_code
 
 MAX_ITER = 300
@@ -536,8 +534,3 @@ def cluster_preview(labels: DataFrame, master: DataFrame, n: int = 10) -> DataFr
         F.col("position") <= n)
     return ranked.join(master.select("id", "track_name", "track_artist", "playlist_genre"), "id").select(
         "cluster", "position", "id", "track_name", "track_artist", "playlist_genre")
-
-
-CENTRE_SCHEMA = T.StructType([
-    T.StructField("cluster", T.IntegerType()), T.StructField("centre", T.ArrayType(T.DoubleType())),
-])
