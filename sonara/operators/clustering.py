@@ -44,6 +44,7 @@ class LloydResult:
     label_centres: np.ndarray
     centres: np.ndarray
     iterations: int
+    converged: bool = False
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -222,7 +223,7 @@ def _lloyd_runs(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int,
             new[filled] = sums[filled] / counts[filled][:, None]
             shift = float(np.linalg.norm(new - old))
             current[r] = new
-            results[r] = LloydResult(old, new, it)
+            results[r] = LloydResult(old, new, it, shift < tol)
             if shift < tol:
                 active.discard(r)
     for r in starts:
@@ -340,6 +341,7 @@ class FitResult:
     result: LloydResult
     inertia: float
     inertias: dict[int, float]
+    runs: dict[int, LloydResult] | None = None  # every restart's run, keyed by its seed
 
 
 def vector_width(points: DataFrame, column: str = "fused") -> int:
@@ -348,19 +350,36 @@ def vector_width(points: DataFrame, column: str = "fused") -> int:
 
 
 def fit(points: DataFrame, n_clusters: int = 8, n_init: int = N_INIT, max_iter: int = MAX_ITER,
-        tol: float = TOL, random_state: int = RANDOM_STATE, width: int | None = None) -> FitResult:
-    """Restarts with seeds random_state + i; the lowest inertia wins (the first on ties)."""
+        tol: float = TOL, random_state: int = RANDOM_STATE, width: int | None = None,
+        warm: dict[int, LloydResult] | None = None) -> FitResult:
+    """Restarts with seeds random_state + i; the lowest inertia wins (the first on ties).
+
+    ``warm`` may hold runs of some of these seeds with the same K and tolerance
+    (from a sweep with a lower iteration cap). Seeding does not depend on the
+    cap, so a converged run is reused as it is and a capped one continues from
+    its centres: the result equals fitting from scratch.
+    """
     width = width or vector_width(points)
     seeds = [random_state + i for i in range(n_init)]
+    warm = {s: r for s, r in (warm or {}).items() if s in seeds and len(r.centres) == n_clusters}
     packed = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts, _ids = kmeans_pp(packed, n_clusters, seeds, width)
-        results = lloyd(packed, starts, max_iter, tol, width)
+        fresh = [s for s in seeds if s not in warm]
+        results = {s: r for s, r in warm.items() if r.converged or r.iterations >= max_iter}
+        if fresh:
+            starts, _ids = kmeans_pp(packed, n_clusters, fresh, width)
+            results.update(lloyd(packed, starts, max_iter, tol, width))
+        resume = {s: r for s, r in warm.items() if s not in results}
+        for done in sorted({r.iterations for r in resume.values()}):
+            group = {s: r.centres for s, r in resume.items() if r.iterations == done}
+            # Continuing from the centres follows the same path a fresh run would take.
+            for s, r in lloyd(packed, group, max_iter - done, tol, width).items():
+                results[s] = LloydResult(r.label_centres, r.centres, done + r.iterations, r.converged)
         ins = inertias(packed, results)
     finally:
         packed.unpersist()
     best = min(seeds, key=lambda s: (ins[s], seeds.index(s)))
-    return FitResult(best, results[best], ins[best], ins)
+    return FitResult(best, results[best], ins[best], ins, results)
 
 
 def sweep(points: DataFrame, ks: Sequence[int], n_init: int = 3, max_iter: int = 150, tol: float = TOL,
@@ -391,7 +410,8 @@ def _sweep_runs(points: DataFrame, ks: Sequence[int], seeds: list[int], n_init:
     for k in ks:
         runs = [k * 1000 + i for i in range(n_init)]
         best = min(runs, key=lambda r: (ins[r], r))
-        out[k] = FitResult(best, results[best], ins[best], {r: ins[r] for r in runs})
+        by_seed = {seeds[r % 1000]: results[r] for r in runs}
+        out[k] = FitResult(best, results[best], ins[best], {r: ins[r] for r in runs}, by_seed)
     return out
 
 

@@ -147,10 +147,11 @@ def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | Non
     """Choose K by silhouette, cluster, describe playlists and project rows and centres to 3-D."""
     master = common.master_table(spark, root)
     points = common.fused_points(spark, root)
-    sweep, _fits = sweep_table(spark, root)
+    sweep, fits = sweep_table(spark, root)
     best = evaluation.best_parameter(sweep, "k", "silhouette").first()
     best_k = int(best["param"]) if best else SWEEP_KS[0]
-    fitted = clustering.fit(points, best_k, n_init=5)
+    # The sweep already ran the first restarts of this K from the same seeds; reuse them exactly.
+    fitted = clustering.fit(points, best_k, n_init=5, warm=fits[best_k].runs if best_k in fits else None)
     labels = clustering.labels_of(points, fitted.result).select("id", "cluster").persist()
     model = pca.fit(points, 3)
     coords = pca.project(points, model)

@@ -158,3 +158,16 @@ def test_large_partial_path_gives_the_same_fit(spark, monkeypatch):
         assert large[r].iterations == small[r].iterations
         assert np.allclose(large[r].centres, small[r].centres)
     assert clustering.kmeans_pp(pts, 4, [3], width=3)[1] == seeded_small
+
+
+def test_fit_reusing_sweep_runs_equals_a_fresh_fit(spark):
+    rng = np.random.default_rng(7)
+    pts = points_frame(spark, blobs(rng, [np.zeros(3), np.full(3, 4.0), np.array([4.0, -4.0, 0.0])], 30, 1.5))
+    swept = clustering.sweep(pts, [3, 4], n_init=2, max_iter=2)  # a low cap, so some runs must resume
+    fresh = clustering.fit(pts, 3, n_init=4, max_iter=40)
+    warm = clustering.fit(pts, 3, n_init=4, max_iter=40, warm=swept[3].runs)
+    assert warm.run == fresh.run
+    assert warm.inertia == pytest.approx(fresh.inertia, rel=1e-12)
+    for s in fresh.runs:
+        assert warm.runs[s].iterations == fresh.runs[s].iterations
+        assert np.allclose(warm.runs[s].centres, fresh.runs[s].centres)
