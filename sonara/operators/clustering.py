@@ -383,11 +383,15 @@ def fit(points: DataFrame, n_clusters: int = 8, n_init: int = N_INIT, max_iter:
 
 
 def sweep(points: DataFrame, ks: Sequence[int], n_init: int = 3, max_iter: int = 150, tol: float = TOL,
-          random_state: int = RANDOM_STATE, width: int | None = None) -> dict[int, FitResult]:
+          random_state: int = RANDOM_STATE, width: int | None = None, spare: int = 0) -> dict[int, FitResult]:
     """Fit every K of a sweep together: seeding once for the largest K and taking prefixes
-    (draws do not depend on K), then advancing all (K, restart) runs in shared passes."""
+    (draws do not depend on K), then advancing all (K, restart) runs in shared passes.
+
+    ``spare`` extra restarts per K are run in the same passes for a later
+    ``fit`` with more restarts; the sweep's results use the first ``n_init`` only.
+    """
     width = width or vector_width(points)
-    seeds = [random_state + i for i in range(n_init)]
+    seeds = [random_state + i for i in range(n_init + spare)]
     packed = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _sweep_runs(packed, ks, seeds, n_init, max_iter, tol, width)
@@ -410,7 +414,9 @@ def _sweep_runs(points: DataFrame, ks: Sequence[int], seeds: list[int], n_init:
     for k in ks:
         runs = [k * 1000 + i for i in range(n_init)]
         best = min(runs, key=lambda r: (ins[r], r))
-        by_seed = {seeds[r % 1000]: results[r] for r in runs}
+        # Spare restarts (beyond n_init) ride along in the same passes for a later fit of
+        # this K; they never take part in the sweep's own choice.
+        by_seed = {s: results[k * 1000 + i] for i, s in enumerate(seeds)}
         out[k] = FitResult(best, results[best], ins[best], {r: ins[r] for r in runs}, by_seed)
     return out
 

@@ -15,6 +15,8 @@ from sonara.session import output_path
 from sonara.sources import sinks
 
 DEFAULT_K = 8
+# Restarts of the final playlist fit (the sweep itself uses 3).
+FINAL_RESTARTS = 5
 SWEEP_KS = tuple(range(5, 13))
 _LLOYD: dict[tuple[int, str, int], tuple[clustering.LloydResult, DataFrame, float]] = {}
 
@@ -85,9 +87,9 @@ def silhouette_job(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFr
     return clustering.silhouette_scores(sample, {0: result.label_centres}).select("silhouette")
 
 
-def sweep_table(spark: SparkSession, root: str, ks=SWEEP_KS, n_init: int = 3, max_iter: int = 150):
+def sweep_table(spark: SparkSession, root: str, ks=SWEEP_KS, n_init: int = 3, max_iter: int = 150, spare: int = 0):
     points = common.fused_points(spark, root)
-    fits = clustering.sweep(points, ks, n_init, max_iter)
+    fits = clustering.sweep(points, ks, n_init, max_iter, spare=spare)
     sample = clustering.silhouette_sample(points)
     sil = {r["run"]: r["silhouette"] for r in clustering.silhouette_scores(
         sample, {k: f.result.label_centres for k, f in fits.items()}).collect()}
@@ -147,11 +149,11 @@ def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | Non
     """Choose K by silhouette, cluster, describe playlists and project rows and centres to 3-D."""
     master = common.master_table(spark, root)
     points = common.fused_points(spark, root)
-    sweep, fits = sweep_table(spark, root)
+    sweep, fits = sweep_table(spark, root, spare=FINAL_RESTARTS - 3)
     best = evaluation.best_parameter(sweep, "k", "silhouette").first()
     best_k = int(best["param"]) if best else SWEEP_KS[0]
     # The sweep already ran the first restarts of this K from the same seeds; reuse them exactly.
-    fitted = clustering.fit(points, best_k, n_init=5, warm=fits[best_k].runs if best_k in fits else None)
+    fitted = clustering.fit(points, best_k, n_init=FINAL_RESTARTS, warm=fits[best_k].runs if best_k in fits else None)
     labels = clustering.labels_of(points, fitted.result).select("id", "cluster").persist()
     model = pca.fit(points, 3)
     coords = pca.project(points, model)

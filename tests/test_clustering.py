@@ -171,3 +171,16 @@ def test_fit_reusing_sweep_runs_equals_a_fresh_fit(spark):
     for s in fresh.runs:
         assert warm.runs[s].iterations == fresh.runs[s].iterations
         assert np.allclose(warm.runs[s].centres, fresh.runs[s].centres)
+
+
+def test_spare_restarts_do_not_change_the_sweep(spark):
+    rng = np.random.default_rng(8)
+    pts = points_frame(spark, rng.standard_normal((90, 3)))
+    plain = clustering.sweep(pts, [2, 3], n_init=2, max_iter=30)
+    spared = clustering.sweep(pts, [2, 3], n_init=2, max_iter=30, spare=2)
+    for k in (2, 3):
+        assert spared[k].run == plain[k].run and spared[k].inertia == pytest.approx(plain[k].inertia)
+        assert len(spared[k].runs) == 4
+    fresh = clustering.fit(pts, 3, n_init=4, max_iter=30)
+    warm = clustering.fit(pts, 3, n_init=4, max_iter=30, warm=spared[3].runs)
+    assert warm.run == fresh.run and warm.inertia == pytest.approx(fresh.inertia, rel=1e-12)
