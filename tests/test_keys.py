@@ -84,3 +84,36 @@ def test_request_key_cuts_after_trimming(spark):
 def test_classify_failure_by_substrings(spark, error, transient):
     got = spark.createDataFrame([(error,)], "error string").select(ingest.is_transient("error").alias("t")).first()["t"]
     assert got is transient
+
+
+ALPHABET = "aZé Ñü東京ß٣3²½!?&-_.,'\"()🔥🎵 \t"
+
+
+def python_safe_key(title, artist):
+    if title is None or artist is None:
+        return None
+    import unicodedata
+
+    joined = f"{title} - {artist}"
+    kept = "".join(ch for ch in joined if ch == " " or unicodedata.category(ch).startswith("L")
+                   or unicodedata.category(ch) == "Nd")
+    return kept.rstrip(" ")
+
+
+def test_safe_key_matches_a_plain_rule_on_mixed_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    names = st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12))
+    collected = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(names, names)
+    def collect(title, artist):
+        collected.append((title, artist))
+
+    collect()
+    df = spark.createDataFrame(collected, "t string, a string").select(
+        "t", "a", keys.safe_key("t", "a").alias("k"))
+    for row in df.collect():
+        assert row["k"] == python_safe_key(row["t"], row["a"]), (row["t"], row["a"])
