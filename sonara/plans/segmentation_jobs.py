@@ -145,8 +145,14 @@ def cluster_preview_job(spark: SparkSession, root: str) -> DataFrame:
     return clustering.cluster_preview(labels, common.master_table(spark, root))
 
 
-def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Choose K by silhouette, cluster, describe playlists and project rows and centres to 3-D."""
+def segment_playlists(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
+    """Choose K by silhouette, cluster, describe playlists and project rows and centres to 3-D.
+
+    Writes three tables under the returned folder: ``rows`` (id, cluster,
+    playlist, coords), ``descriptions`` (cluster, playlist, summary) and
+    ``centres`` (cluster, playlist, size, coords of the centroid in the same
+    3-D space as the rows).
+    """
     master = common.master_table(spark, root)
     points = common.fused_points(spark, root)
     sweep, fits = sweep_table(spark, root, spare=FINAL_RESTARTS - 3)
@@ -164,11 +170,26 @@ def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | Non
     centre_coords = pca.project_array(fitted.result.centres, model)
     centres = spark.createDataFrame(
         [(i, [float(v) for v in centre_coords[i]]) for i in range(best_k)], "cluster int, coords array<double>")
+    sizes = clustering.cluster_sizes(labels)
+    centres = centres.join(sizes, "cluster", "left").select(
+        "cluster", (F.col("cluster") + 1).cast("int").alias("playlist"),
+        F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"), "coords")
     target = out_dir or output_path(spark, "playlists")
     sinks.replace_parquet(rows, os.path.join(target, "rows"))
     sinks.replace_parquet(described, os.path.join(target, "descriptions"))
-    sinks.replace_parquet(centres, os.path.join(target, "centre_coords"))
-    return spark.read.parquet(os.path.join(target, "rows"))
+    sinks.replace_parquet(centres, os.path.join(target, "centres"))
+    labels.unpersist()
+    return target
+
+
+def playlist_segmentation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per master row: its playlist and 3-D coordinates (descriptions and centres are written beside)."""
+    return spark.read.parquet(os.path.join(segment_playlists(spark, root, out_dir), "rows"))
+
+
+def playlist_centres_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per playlist: its size and its centroid's coordinates in the rows' 3-D projection."""
+    return spark.read.parquet(os.path.join(segment_playlists(spark, root, out_dir), "centres"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -184,3 +184,25 @@ def test_spare_restarts_do_not_change_the_sweep(spark):
     fresh = clustering.fit(pts, 3, n_init=4, max_iter=30)
     warm = clustering.fit(pts, 3, n_init=4, max_iter=30, warm=spared[3].runs)
     assert warm.run == fresh.run and warm.inertia == pytest.approx(fresh.inertia, rel=1e-12)
+
+
+def test_playlist_tables_agree(spark):
+    import os
+
+    root = data_folder("sf0.01")
+    target = segmentation_jobs.segment_playlists(spark, root)
+    rows = spark.read.parquet(os.path.join(target, "rows")).collect()
+    centres = spark.read.parquet(os.path.join(target, "centres")).collect()
+    described = spark.read.parquet(os.path.join(target, "descriptions")).collect()
+    k = len(centres)
+    assert 5 <= k <= 12
+    assert all(0 <= r["cluster"] < k and r["playlist"] == r["cluster"] + 1 and len(r["coords"]) == 3 for r in rows)
+    sizes = {c["cluster"]: c["size"] for c in centres}
+    for c in range(k):
+        assert sizes[c] == sum(1 for r in rows if r["cluster"] == c)
+    assert {d["cluster"] for d in described} == {r["cluster"] for r in rows}
+    # Each centre's coordinates are the mean of its members' coordinates (the projection is affine).
+    for c in centres:
+        members = np.array([r["coords"] for r in rows if r["cluster"] == c["cluster"]])
+        if len(members):
+            assert np.allclose(members.mean(axis=0), c["coords"], atol=1e-6)
