@@ -142,12 +142,46 @@ def _ordered_row_sums(m: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _score_cell(queries: pd.DataFrame, cands: pd.DataFrame, rank_here: bool) -> pd.DataFrame:
-    """Best k candidates of every seed in one (seed block, candidate block) cell."""
+def prepare_seeds(queries: pd.DataFrame) -> dict:
+    """Seed arrays of a block, built once per task: vectors, weights, k, exclusions, genre filters."""
+    excl = pd.to_numeric(queries["exclude_id"], errors="coerce")
+    genres = queries["genre"].astype(object)
+    has_genre = genres.notna().to_numpy()
+    categories = pd.unique(genres[has_genre]) if has_genre.any() else np.array([], dtype=object)
+    codes = pd.Categorical(genres.where(has_genre, None), categories=categories).codes.astype(np.int64)
+    qa = _stack(queries["q_audio"], AUDIO_WIDTH)
+    return {
+        "query_id": queries["query_id"].to_numpy(dtype=np.int64),
+        "qm": _stack(queries["q_meta"], META_WIDTH),
+        "qa": qa,
+        "q_norm": np.sqrt(_ordered_row_sums(qa * qa)),
+        "wm": queries["w_meta"].to_numpy(dtype=np.float64),
+        "we": queries["w_emb"].to_numpy(dtype=np.float64),
+        "k": queries["k"].to_numpy(dtype=np.int64),
+        "has_excl": excl.notna().to_numpy(),
+        "excl": excl.fillna(-1).to_numpy(dtype=np.int64),
+        "has_genre": has_genre,
+        "genre_code": codes,
+        "categories": categories,
+    }
+
+
+def _score_cell(seeds, cands: pd.DataFrame, rank_here: bool) -> pd.DataFrame:
+    """Best k candidates of every seed among the given candidates.
+
+    ``seeds`` is a prepared seed block (or a query frame, prepared here).
+    Approximate scores from matrix products pick a shortlist per seed; the
+    shortlist is rescored exactly, summing in position order.
+    """
+    if isinstance(seeds, pd.DataFrame):
+        if seeds.empty:
+            seeds = None
+        else:
+            seeds = prepare_seeds(seeds)
     empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in [
         ("query_id", "int64"), ("rank", "int32"), ("id", "int64"),
         ("score", "float64"), ("meta_dist", "float64"), ("emb_dist", "float64")]})
-    if queries.empty or cands.empty:
+    if seeds is None or cands.empty:
         return empty
     cands = cands.sort_values("id", kind="stable").reset_index(drop=True)
     ids = cands["id"].to_numpy(dtype=np.int64)
@@ -155,37 +189,27 @@ def _score_cell(queries: pd.DataFrame, cands: pd.DataFrame, rank_here: bool) ->
     ca = _stack(cands["audio"], AUDIO_WIDTH)
     c_meta_sq = _ordered_row_sums(cm * cm)
     c_norm = np.sqrt(_ordered_row_sums(ca * ca))
-    genres = cands["playlist_genre"].astype(object).to_numpy()
+    cand_genre = pd.Categorical(cands["playlist_genre"].astype(object), categories=seeds["categories"]).codes
     n = len(cands)
     out = []
-    for start in range(0, len(queries), SEED_CHUNK):
-        q = queries.iloc[start:start + SEED_CHUNK]
-        qm = _stack(q["q_meta"], META_WIDTH)
-        qa = _stack(q["q_audio"], AUDIO_WIDTH)
-        wm = q["w_meta"].to_numpy(dtype=np.float64)
-        we = q["w_emb"].to_numpy(dtype=np.float64)
-        ks = q["k"].to_numpy(dtype=np.int64)
-        q_norm = np.sqrt(_ordered_row_sums(qa * qa))
+    for start in range(0, len(seeds["query_id"]), SEED_CHUNK):
+        sl = slice(start, start + SEED_CHUNK)
+        qm, qa, q_norm = seeds["qm"][sl], seeds["qa"][sl], seeds["q_norm"][sl]
+        wm, we, ks = seeds["wm"][sl], seeds["we"][sl], seeds["k"][sl]
+        m = len(ks)
         # Fast approximate scores by matrix products, used only to shortlist.
         meta_approx = (_ordered_row_sums(qm * qm)[:, None] + c_meta_sq[None, :] - 2.0 * (qm @ cm.T)) / META_WIDTH
         denom = q_norm[:, None] * c_norm[None, :]
-        cos = np.divide(qa @ ca.T, denom, out=np.zeros((len(q), n)), where=denom > 0)
+        cos = np.divide(qa @ ca.T, denom, out=np.zeros((m, n)), where=denom > 0)
         approx = wm[:, None] * meta_approx + we[:, None] * (1.0 - cos)
-        excluded = np.zeros_like(approx, dtype=bool)
-        excl = q["exclude_id"].to_numpy(dtype=object)
-        for r, e in enumerate(excl):
-            if e is not None and not (isinstance(e, float) and math.isnan(e)):
-                excluded[r] = ids == int(e)
-        qg = q["genre"].astype(object).to_numpy()
-        for r, g in enumerate(qg):
-            if g is not None and not (isinstance(g, float) and math.isnan(g)):
-                excluded[r] |= genres != g
+        excluded = seeds["has_excl"][sl][:, None] & (ids[None, :] == seeds["excl"][sl][:, None])
+        excluded |= seeds["has_genre"][sl][:, None] & (cand_genre[None, :] != seeds["genre_code"][sl][:, None])
         approx[excluded] = np.inf
         # Shortlist: everything within a small margin of the (k + 4)-th best, ties included.
         kk = np.minimum(ks + 4, n)
         # Partition at every requested position, so each row's own threshold is exact.
         part = np.partition(approx, np.unique(kk - 1), axis=1)
-        thr = part[np.arange(len(q)), kk - 1]
+        thr = part[np.arange(m), kk - 1]
         tol = 1e-9 * (1.0 + np.abs(np.where(np.isfinite(thr), thr, 0.0)))
         rows, cols = np.nonzero((approx <= (thr + tol)[:, None]) & ~excluded)
         if rows.size == 0:
@@ -205,7 +229,7 @@ def _score_cell(queries: pd.DataFrame, cands: pd.DataFrame, rank_here: bool) ->
         w_m, w_e = wm[rows], we[rows]
         score = np.where(w_e == 0, meta_d, np.where(w_m == 0, emb_d, meta_d + w_e * emb_d))
         frame = pd.DataFrame({
-            "row": rows, "query_id": q["query_id"].to_numpy(dtype=np.int64)[rows], "id": ids[cols],
+            "row": rows, "query_id": seeds["query_id"][sl][rows], "id": ids[cols],
             "score": score, "meta_dist": meta_d, "emb_dist": emb_d, "k": ks[rows],
         })
         frame = frame.sort_values(["row", "score", "id"], kind="stable")
@@ -244,11 +268,12 @@ def _partition_top_k(block):
 
     def run(batches):
         seeds = block.value
+        prepared = prepare_seeds(seeds)
         kept = []
         for cands in batches:
             if cands.empty:
                 continue
-            cell = _score_cell(seeds, cands, True)
+            cell = _score_cell(prepared, cands, True)
             if not cell.empty:
                 kept.append(cell)
         if not kept:
