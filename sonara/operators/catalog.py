@@ -162,10 +162,12 @@ def checked_summary(master: DataFrame) -> DataFrame:
 
 
 def distinct_categories(master: DataFrame, column: str = "playlist_genre") -> DataFrame:
-    """Sorted distinct non-null values with 1-based positions (binary string order)."""
-    values = master.select(column).where(F.col(column).isNotNull()).distinct()
-    # The distinct value set is small (one row per genre), so one ordered window is fine.
-    from pyspark.sql import Window
+    """Sorted distinct non-null values with 1-based positions (binary string order).
 
-    w = Window.orderBy(F.col(column).cast("binary"))
-    return values.select(F.row_number().over(w).cast("int").alias("position"), column)
+    The distinct values are reduced map-side; their sorted list (one entry per
+    category, a short list) is numbered by ``posexplode``.
+    """
+    values = master.select(column).where(F.col(column).isNotNull()).distinct()
+    listed = values.agg(F.array_sort(F.collect_list(F.col(column))).alias("_values"))
+    return listed.select(F.posexplode("_values").alias("_pos", column)).select(
+        (F.col("_pos") + 1).cast("int").alias("position"), column)

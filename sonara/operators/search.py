@@ -121,9 +121,12 @@ def recommend(space: DataFrame, seed_id: int, lam: float = 0.5, k: int = 5, genr
     """The k best candidates for one seed (fewer if fewer exist; never the seed)."""
     scored = score_candidates(space, seed_id, lam, mode, genre)
     top = scored.orderBy("score", "id").limit(int(k))
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("score", "id")).cast("int"))
+    # The at most k kept rows are numbered in (score, id) order as one sorted list.
+    listed = top.agg(F.array_sort(F.collect_list(F.struct("score", "id", "meta_dist", "emb_dist"))).alias("_hits"))
+    ranked = listed.select(F.posexplode("_hits").alias("_pos", "_h"))
     return ranked.select(
-        F.lit(seed_id).cast("long").alias("query_id"), "rank", "id", "score", "meta_dist", "emb_dist"
+        F.lit(seed_id).cast("long").alias("query_id"), (F.col("_pos") + 1).cast("int").alias("rank"),
+        "_h.id", "_h.score", "_h.meta_dist", "_h.emb_dist",
     )
 
 
