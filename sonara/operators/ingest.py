@@ -113,7 +113,7 @@ def log_lines(entries: DataFrame) -> DataFrame:
 
 def logged_attempt_ids(log_text: DataFrame) -> DataFrame:
     """Attempt ids already recorded in a failure log read as text (lines without one are skipped)."""
-    parsed = F.from_json(F.trim(F.col("value"), F.lit(" \t\r\n")), "attempt_id long")
+    parsed = F.from_json(F.regexp_replace(F.col("value"), r"^[ \t\r\n]+|[ \t\r\n]+$", ""), "attempt_id long")
     return log_text.select(parsed["attempt_id"].alias("attempt_id")).where(F.col("attempt_id").isNotNull()).distinct()
 
 

@@ -67,7 +67,7 @@ def parse_failure_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     and otherwise invalid lines are skipped; extra fields are ignored.
     """
     schema = T.StructType(FAILURE_ENTRY_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
-    text = F.trim(F.col(line_col), F.lit(" \t\r\n"))
+    text = F.regexp_replace(F.col(line_col), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     parsed = F.from_json(
         text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
