@@ -11,6 +11,7 @@ import pytest
 from sonara.operators import catalog
 from sonara.plans import catalog_jobs
 
+# The catalog lines and feature rows below are made up for these tests.
 META = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo"]
 
 

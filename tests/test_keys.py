@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sonara.functions import keys
 from sonara.operators import ingest
 
+# Titles, artists, paths and error texts below are made up for these tests.
+
 
 def one(spark, expr, **cols):
     row = spark.createDataFrame([tuple(cols.values())], ", ".join(f"{k} string" for k in cols)).select(expr.alias("v"))
