@@ -31,6 +31,7 @@ def test_catalog_csv_round_trip(spark):
 
 def test_media_folder_listing_keeps_names(spark):
     folder = tempfile.mkdtemp(prefix="sonara-media-")
+    # Made-up downloads with spaces, accents and another script in their names.
     names = ["Song  Band.m4a", "Ünïcode 東京  Artist.mp3", "x.y.webm", "a.info.json"]
     os.makedirs(os.path.join(folder, "shard_000", "batch_01"))
     for i, name in enumerate(names):
