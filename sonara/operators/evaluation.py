@@ -40,9 +40,21 @@ def multi_item_groups(master: DataFrame, group: str = "track_artist", min_size:
     )
 
 
+BROADCAST_GROUPS = 1_000_000
+
+
 def eligible_seeds(master: DataFrame, group: str = "track_artist") -> DataFrame:
-    """Rows whose group has at least two rows."""
-    return master.join(multi_item_groups(master, group).select(group), group, "left_semi")
+    """Rows whose group has at least two rows.
+
+    The eligible groups (one row each, counted first) are broadcast when there
+    are at most BROADCAST_GROUPS of them, so a group holding a large share of
+    the rows never meets one task; beyond that the semi-join relies on adaptive
+    skew handling.
+    """
+    groups = multi_item_groups(master, group).select(group)
+    if groups.count() <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+    return master.join(groups, group, "left_semi")
 
 
 def same_group_pairs(master: DataFrame, n: int = N_PAIRS, seed: int = RANDOM_SEED,
@@ -60,8 +72,12 @@ def same_group_pairs(master: DataFrame, n: int = N_PAIRS, seed: int = RANDOM_SEE
     n_groups = ranked_groups.count()
     if n_groups == 0:
         raise SamplingError("no group has two or more rows; same-group pairs cannot be drawn")
+    # Ordinals are numbered over hash slices of each group, which also yields the group size, so
+    # eligible groups are kept by that size: no join on the group key, whose biggest value may
+    # hold a large share of the rows.
     members = ordering.ordinals_within_groups(
-        master.join(groups.select(group), group, "left_semi").select("id", group), [group], "id", seed, "members")
+        master.where(F.col(group).isNotNull()).select("id", group), [group], "id", seed, "members"
+    ).where(F.col("group_size") >= 2)
     draws = spark.range(int(n)).withColumnRenamed("id", "pair_id").withColumn(
         "g", ordering.seeded_index(F.lit(n_groups), seed, "pick-group", "pair_id"))
     draws = draws.join(ranked_groups.select("g", group, "size"), "g")
