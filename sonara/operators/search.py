@@ -294,8 +294,8 @@ def _partition_top_k(block):
 def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SEED_BLOCK) -> DataFrame:
     """Best k candidates for many seeds at once.
 
-    ``queries``: query_id, exclude_id (nullable), q_meta (nullable), q_audio,
-    w_meta, w_emb, genre (nullable: no filter), k.
+    ``queries``: query_id (unique), exclude_id (nullable), q_meta (nullable),
+    q_audio, w_meta, w_emb, genre (nullable: no filter), k.
     ``candidates``: id, meta, audio, playlist_genre.
     Returns query_id, rank, id, score, meta_dist, emb_dist.
 
