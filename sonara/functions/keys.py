@@ -71,16 +71,21 @@ def _fill(template: str, **cols: Column) -> Column:
     return F.concat(*parts)
 
 
-def bulk_query(title, artist) -> Column:
-    return _fill(BULK_QUERY, title=_col(title), artist=_col(artist))
+def bulk_query(title, artist, template: str = BULK_QUERY) -> Column:
+    """The downloader's first search string for a catalog line ({title} and {artist} are filled)."""
+    return _fill(template, title=_col(title), artist=_col(artist))
 
 
-def fallback_queries(title, artist) -> Column:
-    return F.array(*[_fill(t, title=_col(title), artist=_col(artist)) for t in FALLBACK_QUERIES])
+def fallback_queries(title, artist, templates=FALLBACK_QUERIES) -> Column:
+    """The search strings tried in turn when the first one finds nothing."""
+    return F.array(*[_fill(t, title=_col(title), artist=_col(artist)) for t in templates])
 
 
-def outside_query(text) -> Column:
-    """A link passes through unchanged; free text becomes a search string."""
+def outside_query(text, template: str = OUTSIDE_QUERY, link_prefixes=LINK_PREFIXES) -> Column:
+    """A link passes through unchanged (case-sensitive prefixes); free text becomes a search string."""
     t = _col(text)
-    is_link = t.startswith(LINK_PREFIXES[0]) | t.startswith(LINK_PREFIXES[1])
-    return F.when(is_link, t).otherwise(_fill(OUTSIDE_QUERY, text=t))
+    is_link = None
+    for prefix in link_prefixes:
+        cond = t.startswith(prefix)
+        is_link = cond if is_link is None else is_link | cond
+    return F.when(is_link, t).otherwise(_fill(template, text=t))
