@@ -205,21 +205,29 @@ def precision_seeds(master: DataFrame, n_seeds: int = N_SEEDS, seed: int = RANDO
 def precision_at_k(master: DataFrame, space: DataFrame, best_lambda: float, k: int = PRECISION_K,
                    n_seeds: int = N_SEEDS, seed: int = RANDOM_SEED,
                    modes: Sequence[str] = ("mse_only", "cos_only", "hybrid")) -> DataFrame:
-    """Share of top-k hits sharing the seed's artist, with the divisor seeds x k, per mode."""
+    """Share of top-k hits sharing the seed's artist, with the divisor seeds x k, per mode.
+
+    The seeds (a bounded seeded sample) are joined to the search space once and
+    expanded to one query per mode from a literal list; the seed's artist rides
+    along, so counting hits needs one join to the hits' artists.
+    """
     seeds = materialize(precision_seeds(master, n_seeds, seed))
     n = seeds.count()
-    queries = None
-    for idx, m in enumerate(modes):
-        q = search.catalog_queries(space, m, best_lambda if m == "hybrid" else 0.0, k, seeds)
-        q = q.withColumn("mode", F.lit(m)).withColumn("query_id", F.col("query_id") * len(modes) + idx)
-        queries = q if queries is None else queries.unionByName(q)
-    hits = search.top_k_search(queries.drop("mode"), space)
-    labelled = hits.withColumn("seed_id", (F.col("query_id") / len(modes)).cast("long")).withColumn(
-        "mode_idx", (F.col("query_id") % len(modes)).cast("int"))
-    artists = master.select("id", "track_artist")
-    joined = labelled.join(artists, "id").join(
-        artists.select(F.col("id").alias("seed_id"), F.col("track_artist").alias("seed_artist")), "seed_id")
-    per_mode = joined.groupBy("mode_idx").agg(
+    weights = [(idx, *search.mode_weights(m, best_lambda if m == "hybrid" else 0.0)) for idx, m in enumerate(modes)]
+    mode_list = F.array(*[F.struct(F.lit(i).alias("mode_idx"), F.lit(wm).alias("w_meta"), F.lit(we).alias("w_emb"))
+                          for i, wm, we in weights])
+    seeded = space.join(seeds.select("id", F.col("track_artist").alias("seed_artist")), "id")
+    queries = seeded.select("id", "meta", "audio", "seed_artist", F.explode(mode_list).alias("_m")).select(
+        (F.col("id") * len(modes) + F.col("_m.mode_idx")).alias("query_id"), F.col("id").alias("exclude_id"),
+        F.col("meta").alias("q_meta"), F.col("audio").alias("q_audio"), F.col("_m.w_meta").alias("w_meta"),
+        F.col("_m.w_emb").alias("w_emb"), F.lit(None).cast("string").alias("genre"), F.lit(int(k)).alias("k"),
+        F.col("_m.mode_idx").alias("mode_idx"), "seed_artist",
+    )
+    queries = materialize(queries)
+    hits = search.top_k_search(queries.drop("mode_idx", "seed_artist"), space)
+    labelled = hits.join(queries.select("query_id", "mode_idx", "seed_artist"), "query_id").join(
+        master.select("id", "track_artist"), "id")
+    per_mode = labelled.groupBy("mode_idx").agg(
         F.sum((F.col("track_artist") == F.col("seed_artist")).cast("long")).alias("hits"))
     spark = master.sparkSession
     mode_rows = spark.createDataFrame([(i, m) for i, m in enumerate(modes)], "mode_idx int, mode string")
