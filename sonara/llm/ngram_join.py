@@ -65,17 +65,12 @@ def routes(grams: np.ndarray, similarity: float) -> np.ndarray:
 def _sketches(words: int, similarity: float):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row, text in zip(batch["row"], batch["text"]):
-                grams = shingle_set(text, words)
-                if len(grams):
-                    own = int(np.bitwise_xor.reduce(mix(grams)) ^ np.uint64(len(grams)))
-                    rows.append((row, len(grams), own, routes(grams, similarity)))
-                else:
-                    rows.append((row, 0, None, None))
-            out = pd.DataFrame(rows, columns=["row", "n_shingles", "own", "routes"])
-            out["own"] = pd.array([None if v is None else v - (1 << 64) * (v >> 63) for v in out["own"].astype(object).where(out["own"].notna(), None).map(lambda v: v if v is None else int(v))], dtype="Int64")
-            yield out
+            sets = [shingle_set(t, words) for t in batch["text"]]
+            own = np.array([np.bitwise_xor.reduce(mix(grams)) ^ np.uint64(len(grams)) for grams in sets], np.uint64)
+            yield pd.DataFrame({
+                "row": batch["row"], "n_shingles": [len(grams) for grams in sets], "own": own.view(np.int64),
+                "routes": [routes(grams, similarity) if len(grams) else [] for grams in sets],
+            })
 
     return sketch
 
@@ -159,7 +154,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     similarity = percent / 100
     keyed = docs.select(F.col(key).alias("id"), "text").withColumn("row", F.xxhash64("id", "text"))
     sketched = saved(
-        keyed.select("row", "text").mapInPandas(_sketches(words, similarity), "row long, n_shingles int, own long, routes array<long>"), "sketches")
+        keyed.select("row", "text").mapInPandas(_sketches(words, similarity), "row long, n_shingles int, own long, routes array<long>")
+        .withColumn("own", F.when(F.col("n_shingles") > 0, F.col("own"))), "sketches")
     nodes = sketched.where("own is not null").groupBy("own").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("routes").alias("routes"))
     routed = nodes.select("own", F.explode("routes").alias("route"))

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from sonara.llm.labelled import held_out, labelled_sample
 from sonara.session import ship_code
@@ -23,7 +24,7 @@ SEEN = 500_000
 BLOCK = 1 << 19
 REJECT = 0.3
 SURE = 0.05
-SPAN_SCHEMA = "array<struct<start:int,end:int,probability:double>>"
+SPAN_SCHEMA = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()).add("probability", DoubleType()))
 
 
 def stem(word: str) -> str:
@@ -168,7 +169,7 @@ def _blocks(lengths: np.ndarray) -> Iterator[np.ndarray]:
         start += size
 
 
-def _tag(tagger: SpanTagger):
+def _tag(tagger: SpanTagger, keep_text: bool):
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
@@ -186,22 +187,24 @@ def _tag(tagger: SpanTagger):
                     places = [m.span() for m in TOKEN.finditer(texts[block[k]])]
                     for t in np.flatnonzero(toxic[: len(places), k] >= 0.5):
                         spans[block[k]].append((*places[t], float(toxic[t, k])))
-            yield batch.drop(columns="text").assign(toxicity=np.clip(scores, 0, 1), toxic_spans=spans)
+            kept = batch if keep_text else batch.drop(columns="text")
+            yield kept.assign(toxicity=np.clip(scores, 0, 1), toxic_spans=spans)
 
     return tag
 
 
-def score_toxicity(docs: DataFrame, tagger: SpanTagger, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score_toxicity(docs: DataFrame, tagger: SpanTagger, keep: tuple[str, ...] = ("doc_id",), keep_text: bool = False) -> DataFrame:
     """Columns ``keep``, ``toxicity`` (0 to 1) and ``toxic_spans`` (character offsets) of every whole text.
 
     The score is the chance that at least one token is toxic; tokens below ``SURE`` add
     only a trace, so that length alone never makes a text toxic. Null, empty and
-    wordless texts score 0.
+    wordless texts score 0. Columns that clash with the added ones are replaced.
     """
     ship_code(docs.sparkSession)
-    rows = docs.select(*keep, "text")
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(_tag(tagger), f"{kept}, toxicity double, toxic_spans {SPAN_SCHEMA}")
+    added = ("text", "toxicity", "toxic_spans")
+    rows = docs.select(*[c for c in keep if c not in added], "text")
+    schema = StructType([f for f in rows.schema if keep_text or f.name != "text"])
+    return rows.mapInPandas(_tag(tagger, keep_text), schema.add("toxicity", "double").add("toxic_spans", SPAN_SCHEMA))
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, per_grade: int = 5000, longest: int = 10_000) -> SpanTagger:
