@@ -19,6 +19,7 @@ from sonara.sources.tables import read_table
 SIZE_STEP = 1.5
 GROUP_CONTENT = 8
 MISS = 1e-4
+FEW_GROUPS, REGROUPED = 16, 4
 COORDINATES = 64
 LEAF = 64
 
@@ -28,37 +29,37 @@ def size_classes(n: int, similarity: float) -> set[int]:
     return {int(math.log(size) / math.log(SIZE_STEP) + 1e-9) for size in (n, n / similarity)}
 
 
-def class_groups(size_class: int, similarity: float) -> tuple[int, int]:
-    """Number of shingle groups of a class, and how many of them serve as routes.
+def class_groups(size_class: int, similarity: float) -> tuple[int, int, int]:
+    """Number of shingle groups of a class, how many of them serve as routes, and how many groupings to use.
 
     Two sets of a class that pass the threshold differ in at most ``apart``
     shingles. With one group more than that, one group must agree. Where this
     makes many groups, fewer routes are enough: hashing spreads the differences,
     so the share of agreeing groups is known and all routes of a pair at the very
-    threshold disagree with probability ``MISS`` at most.
+    threshold disagree with probability ``MISS`` at most. An empty group is no
+    route, as it says nothing about a text; with few groups the only one that
+    agrees may be empty, so small sets are grouped several times.
     """
     largest = SIZE_STEP ** (size_class + 1)
     apart = int((1 - similarity) / similarity * largest + 1e-9)
     groups = max(1, min(apart + 1, math.ceil(largest / GROUP_CONTENT)))
     routes = math.ceil(math.log(MISS) / math.log(1 - math.exp(-apart / groups) + 1e-12)) if apart else 1
-    return (apart + 1, apart + 1) if apart + 1 <= routes else (groups, min(groups, routes))
+    if apart + 1 <= routes:
+        return apart + 1, apart + 1, REGROUPED if 0 < apart < FEW_GROUPS else 1
+    return groups, min(groups, routes), 1
 
 
 def routes(grams: np.ndarray, similarity: float) -> np.ndarray:
     """Where a set is looked up: a hash of the whole content of each routing group, per size class."""
     found = []
-    scrambled = mix(grams + np.uint64(7))
     for size_class in size_classes(len(grams), similarity):
-        groups, used = class_groups(size_class, similarity)
-        group = scrambled % np.uint64(groups)
-        chosen = group < used
-        content = np.zeros(used, np.uint64)
-        np.add.at(content, group[chosen].astype(np.int64), grams[chosen])
-        filled = np.bincount(group[chosen].astype(np.int64), minlength=used) > 0
-        if used == groups and filled.sum() < groups:
-            filled[:] = True  # only all groups together are sure to hold one that agrees
-        names = np.arange(used, dtype=np.uint64) + np.uint64(size_class << 20)
-        found.append(mix(content + mix(names))[filled])
+        groups, used, groupings = class_groups(size_class, similarity)
+        for grouping in range(groupings):
+            group = (mix(grams + np.uint64(7 + grouping)) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            names, starts = np.unique(group[order], return_index=True)
+            content = np.add.reduceat(grams[order], starts) + mix(names.astype(np.uint64) + np.uint64((size_class << 24) + (grouping << 20)))
+            found.append(mix(content[names < used]))
     return np.unique(np.concatenate(found)).astype(np.int64)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -87,6 +88,10 @@ def probability(odds: np.ndarray) -> np.ndarray:
     return odds / (1 + odds)
 
 
+def features(words: list[str]) -> set[str]:
+    return {f for w in set(words) for f in (w, stem(w))}
+
+
 def token_labels(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     """Words and stems that label a token of a toxic text.
 
@@ -94,15 +99,14 @@ def token_labels(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     explains some that no more frequent one explains. So the other words of a
     toxic text that was copied often do not count.
     """
-    found = [{f for w in set(words) for f in (w, stem(w))} for words in texts]
     seen = [Counter(), Counter()]
-    for features, label in zip(found, toxic):
-        seen[label].update(features)
+    for words, label in zip(texts, toxic):
+        seen[label].update(features(words))
     bad, good = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
     likely = {f for f, n in seen[1].items() if n >= 5 and n / bad > 20 * (seen[0][f] + 0.5) / good}
     where = defaultdict(set)
     for k in np.flatnonzero(toxic):
-        for f in found[k] & likely:
+        for f in features(texts[k]) & likely:
             where[f].add(k)
     labels, explained = set(), set()
     for f in sorted(likely, key=lambda f: (-len(where[f]), f)):
@@ -114,7 +118,7 @@ def token_labels(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
 
 def fit_tagger(sample: pd.DataFrame, rounds: int = 50, pieces: int = 3000) -> SpanTagger:
     """Maximise the tag likelihood of labelled pieces of text; ``sample`` has text and grade (1: toxic)."""
-    texts = [[t.lower() for t in TOKEN.findall(text)] for text in sample["text"]]
+    texts = [[sys.intern(t) for t in TOKEN.findall(text.lower())] for text in sample["text"]]
     toxic = sample["grade"].to_numpy(np.int64) if len(sample) else np.zeros(0, np.int64)
     marked = token_labels(texts, toxic)
     clean, tagged = [], []
@@ -127,7 +131,7 @@ def fit_tagger(sample: pd.DataFrame, rounds: int = 50, pieces: int = 3000) -> Sp
     chosen = [group[i] for group in (clean, tagged) for i in draw.permutation(len(group))[:pieces]]
     if not tagged:
         return SpanTagger({}, -20.0, np.zeros((2, 2)))
-    counts = Counter(f for piece, _ in chosen for w in set(piece) for f in (w, stem(w)))
+    counts = Counter(f for piece, _ in chosen for f in features(piece))
     index = {f: k + 1 for k, f in enumerate(sorted(f for f, n in counts.items() if n >= 3))}
     words, stems = np.zeros((2, PIECE, len(chosen)), np.int64)
     tags, real = np.zeros(words.shape), np.zeros(words.shape)
