@@ -415,8 +415,6 @@ def radio_queue(hits: DataFrame, include_seed: bool = True) -> DataFrame:
     if include_seed:
         seeds = hits.select("query_id").distinct().select("query_id", F.lit(0).alias("position"), F.col("query_id").alias("id"))
         queue = seeds.unionByName(queue)
-    else:
-        queue = queue.withColumn("position", F.col("position") - 1)
     w = Window.partitionBy("query_id").orderBy("position")
     return queue.select(
         "query_id", F.col("position").cast("int"), "id",

@@ -113,8 +113,8 @@ def scan_media_files(files: DataFrame) -> DataFrame:
 def list_media_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """List a media folder recursively with Spark's binary-file source (path, length, time).
 
-    Only metadata columns are selected, so file contents are never read. Paths are
-    taken from ``path`` and URL-decoded, which keeps spaces and Unicode stems intact.
+    Only metadata columns are selected, so file contents are never read. Names stay
+    as they are on disk, with any spaces, plus and percent signs.
     """
     listed = (
         spark.read.format("binaryFile")
@@ -124,7 +124,7 @@ def list_media_folder(spark: SparkSession, folder: str, glob: str = "*") -> Data
         .select("path", "length", "modificationTime")
     )
     return listed.select(
-        F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"),
+        F.regexp_replace("path", r"^file:", "").alias("path"),
         "length",
         F.col("modificationTime").alias("modification_time"),
     )
@@ -189,6 +189,6 @@ def read_wav_clips(spark: SparkSession, folder: str, glob: str = "*.wav") -> Dat
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"), "content")
+        .select(F.regexp_replace("path", r"^file:", "").alias("path"), "content")
     )
     return files.mapInPandas(_decode_wav_batches, CLIP_SCHEMA)

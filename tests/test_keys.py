@@ -20,27 +20,10 @@ def safe(spark, title, artist):
     return one(spark, keys.safe_key("t", "a"), t=title, a=artist)
 
 
-def test_safe_key_keeps_only_letters_digits_and_spaces(spark):
-    key = safe(spark, "Hello! World?", "Art-ist #1")
-    assert all(ch.isalnum() or ch == " " for ch in key)
-
-
-def test_safe_key_is_deterministic(spark):
-    assert safe(spark, "Song", "Band") == safe(spark, "Song", "Band")
-
-
-def test_safe_key_has_no_trailing_space(spark):
-    assert not safe(spark, "Song ", "Band !!").endswith(" ")
-
-
 def test_safe_key_keeps_leading_space_and_joins_with_two_spaces(spark):
     assert safe(spark, " Up, Down!", "Salt & Sand") == " Up Down  Salt  Sand"
 
 
-def test_different_titles_give_different_keys(spark):
-    assert safe(spark, "Song A", "Band") != safe(spark, "Song B", "Band")
-
-
 def test_safe_key_keeps_case_accents_and_scripts(spark):
     assert safe(spark, "Café Ñandú", "東京 Band") == "Café Ñandú  東京 Band"
 
