@@ -22,13 +22,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, grade: Column, per_grade
     its size on the driver does not depend on the corpus.
     """
     graded = (
-        docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & F.length("text").between(1, longest))
+        docs.where(~held_out(F.col("doc_id")) & F.length("text").between(1, longest)).select("doc_id", F.xxhash64("text").alias("draw"))
         .join(labels.select("doc_id", grade.alias("grade")).where("grade is not null"), "doc_id")
-        .select("grade", F.xxhash64("text").alias("draw"), "doc_id")
+        .select("grade", "draw", "doc_id")
     )
     counts = graded.groupBy("grade").agg(F.count("*").alias("n"))
     share = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
     chosen = saved(
         graded.join(F.broadcast(counts), "grade").where(share < per_grade / F.col("n"))
         .groupBy("draw").agg(F.min("grade").alias("grade"), F.min("doc_id").alias("doc_id")), "sample")
-    return docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("draw", "doc_id").select("text", "grade").toPandas()
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("draw", "doc_id").select("text", "grade").toPandas()
