@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sonara.llm.components import connected_components
 from sonara.llm.shingles import mix, shingle_set
-from sonara.llm.stages import saved
+from sonara.llm.stages import likely_in, saved
 from sonara.session import ship_code
 from sonara.sources.tables import read_table
 
@@ -163,8 +163,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     meeting = routed.groupBy("route").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     near = connected_components(routed.join(meeting, "route").select(F.col("own").alias("a"), F.col("low").alias("b")))
     family = nodes.select("own", "row", "n").join(near.select(F.col("node").alias("own"), F.col("component").alias("family")), "own")
+    family = saved(family, "families")
     members = saved(
-        keyed.select("row", "text").join(saved(family, "families"), "row")
+        likely_in(keyed.select("row", "text"), F.col("row"), family.select("row")).join(family, "row")
         .mapInPandas(_sets(words), "row long, own long, n int, family long, grams binary").drop("row").dropDuplicates(["own"]), "members")
 
     centres = members.where("own = family").select("family", F.col("own").alias("centre"), F.col("grams").alias("centre_grams"))
