@@ -114,7 +114,7 @@ def disclosing_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3)
     holding = met.join(likely.select("entity").distinct(), "entity").select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     spread = (
-        docs.select(F.explode(words).alias("term")).join(likely.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+        docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).join(likely.select("term").distinct(), "term")
     )
     total = docs.count()
     told = F.log(total * F.col("both") / (F.col("n_term") * F.col("n_entity")))
