@@ -488,31 +488,20 @@ def silhouette_scores(sample: DataFrame, label_centres: dict[int, np.ndarray]) -
             if pdf.empty:
                 continue
             pos = np.array([index[int(v)] for v in pdf["id"].to_numpy()])
-            d = np.sqrt(np.maximum(_sq_dists(xs[pos], xs), 0.0))  # rows x sample
-            out_run, out_s = [], []
-            for r, lab in labs.items():
-                clusters = np.unique(lab)
-                for k, p in enumerate(pos):
-                    own = lab[p]
-                    same = lab == own
-                    same[p] = False
-                    if not same.any():
-                        s = 0.0
-                    else:
-                        a = d[k, same].mean()
-                        b = np.inf
-                        for c in clusters:
-                            if c == own:
-                                continue
-                            b = min(b, d[k, lab == c].mean())
-                        if np.isinf(b):
-                            s = 0.0
-                        else:
-                            m = max(a, b)
-                            s = (b - a) / m if m > 0 else 0.0
-                    out_run.append(r)
-                    out_s.append(s)
-            yield pd.DataFrame({"run": out_run, "s": out_s})
+            rows = np.arange(len(pos))
+            distances = np.sqrt(np.maximum(_sq_dists(xs[pos], xs), 0.0))
+            distances[rows, pos] = 0.0
+            for run, labels in labs.items():
+                member = np.eye(labels.max() + 1)[labels]  # sample x cluster, one 1 a row
+                sizes, own = member.sum(0), labels[pos]
+                totals = distances @ member
+                means = np.where(sizes > 0, totals / np.maximum(sizes, 1), np.inf)
+                means[rows, own] = np.inf
+                within, nearest = totals[rows, own] / np.maximum(sizes[own] - 1, 1), means.min(1)
+                widest = np.maximum(within, nearest)
+                defined = (sizes[own] > 1) & np.isfinite(nearest) & (widest > 0)
+                s = np.divide(nearest - within, widest, out=np.zeros(len(pos)), where=defined)
+                yield pd.DataFrame({"run": run, "s": s})
 
     ship_code(sample.sparkSession)
     scores = sample.select("id").mapInPandas(step, "run int, s double")
