@@ -19,8 +19,8 @@ LIST = 16
 BLOCK = 256
 PLANES = 40
 SLICE = 512
-AUDIT = 256
-EDGES = "a long, b long, sim double"
+AUDIT = 128
+EDGES = "a long, b long, sim double, outer boolean"
 
 
 def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,7 +43,10 @@ def _matrix(units) -> np.ndarray:
 
 def _keys(trees: range):
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Place of each vector in random hyperplane trees: its side of one plane after another."""
+        """Place of each vector in random hyperplane trees: its side of one plane after another.
+
+        Of a large group, each tree takes other ``LIST`` members or so, since more would fill whole blocks.
+        """
         for batch in batches:
             if not len(batch):
                 continue
@@ -54,20 +57,25 @@ def _keys(trees: range):
                 for tree in trees:
                     planes = np.random.default_rng([tree, int(width)]).standard_normal((int(width), PLANES))
                     sides = (matrix @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
-                    yield alike.assign(tree=tree, width=int(width), place=sides)
+                    drawn = pd.util.hash_array(alike["id"].to_numpy() ^ (tree << 40)) / 2.0**64 * alike["size"].to_numpy() < LIST
+                    yield alike.assign(tree=tree, width=int(width), place=sides)[drawn]
 
     return keys
 
 
-def _top(ids: np.ndarray, sims: np.ndarray, floor: float, most: int) -> pd.DataFrame:
-    """Each row's ``most`` best partners at or above ``floor``."""
+def _top(rows: pd.DataFrame, floor: float, most: int) -> Iterator[pd.DataFrame]:
+    """Each vector's ``most`` best partners outside its group, and as many inside, at or above ``floor``."""
+    matrix, ids, sides = _matrix(rows["unit"]), rows["id"].to_numpy(), rows["side"].to_numpy()
+    sims, outside, most = matrix @ matrix.T, sides[:, None] != sides, min(most, len(ids) - 1)
     np.fill_diagonal(sims, -2)
-    most = min(most, len(ids) - 1)
-    best = np.argpartition(-sims, most - 1, axis=1)[:, :most] if most > 0 else np.zeros((len(ids), 0), int)
-    a, b = np.repeat(ids, best.shape[1]), ids[best].ravel()
-    sim = np.take_along_axis(sims, best, 1).ravel()
-    good = (sim >= floor) & (a != b)
-    return pd.DataFrame({"a": a[good], "b": b[good], "sim": sim[good]})
+    for outer in (True, False) if len(set(sides)) < len(ids) else (True,):
+        if most > 0:
+            own = np.where(outside == outer, sims, -2)
+            best = np.argpartition(-own, most - 1, axis=1)[:, :most]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(own, best, 1), axis=1), 1)
+            sim = np.take_along_axis(own, best, 1)
+            row, place = np.nonzero((sim > -2) & (sim >= floor))
+            yield pd.DataFrame({"a": ids[row], "b": ids[best[row, place]], "sim": sim[row, place], "outer": outer})
 
 
 def _within_blocks(floor: float):
@@ -83,8 +91,7 @@ def _within_blocks(floor: float):
 
     def block(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for _, alike in rows.groupby("width"):
-            matrix = _matrix(alike["unit"])
-            yield _top(alike["id"].to_numpy(), matrix @ matrix.T, floor, LIST)
+            yield from _top(alike, floor, LIST)
 
     return compare
 
@@ -93,37 +100,43 @@ def _between_neighbours(floor: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for near in batch["near"]:
-                ids = np.array([n["b"] for n in near])
-                matrix = _matrix([n["unit"] for n in near])
-                yield _top(ids, matrix @ matrix.T, floor, 4)
+                rows = pd.DataFrame(list(near))
+                for _, alike in rows.groupby(rows["unit"].map(len)):
+                    yield from _top(alike, floor, 4)
 
     return compare
 
 
-def _best(edges: DataFrame) -> DataFrame:
-    """The neighbour lists: each vector's ``LIST`` best distinct partners."""
-    order = Window.partitionBy("a").orderBy(F.desc("sim"), "b")
-    distinct = edges.groupBy("a", "b").agg(F.max("sim").alias("sim"))
-    return distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIST).drop("place")
+def _best(edges: DataFrame, floor: float) -> DataFrame:
+    """The neighbour lists: each vector's ``LIST`` best distinct partners outside its group, and as many inside."""
+    order = Window.partitionBy("a", "outer").orderBy(F.desc("sim"), "b")
+    distinct = edges.groupBy("a", "b", "outer").agg(F.max("sim").alias("sim")).withColumn("place", F.row_number().over(order))
+    return distinct.where((F.col("place") <= LIST) & (F.col("sim") >= floor)).select("a", "b", "sim", "outer")
 
 
-def neighbour_graph(units: DataFrame, floor: float, trees: range, known: DataFrame | None = None, rounds: int = 4) -> DataFrame:
-    """Neighbour lists (a, b, sim) of ``units`` (id, unit), seeded by trees and refined by NN-descent.
+def neighbour_graph(nodes: DataFrame, floor: float, trees: range, known: DataFrame | None = None, rounds: int = 4) -> DataFrame:
+    """Neighbour lists (a, b, sim, outer) of ``nodes`` (id, unit, side, size), seeded by trees and refined by NN-descent.
 
     Vectors sorted by their place in a tree are compared in blocks. Then each
     round compares the neighbours of every vector with one another, and stops
-    when fewer than one in a hundred entries is new.
+    when fewer than one in a hundred entries is new. ``side`` is the group that a
+    vector is known to be in; partners outside it have a list of their own, which
+    the group cannot fill.
     """
-    placed = units.mapInPandas(_keys(trees), "id long, unit binary, tree int, width int, place long")
+    vectors = nodes.select("id", "unit", "side", "size")
+    placed = vectors.mapInPandas(_keys(trees), "id long, unit binary, side long, size long, tree int, width int, place long")
     seeds = placed.repartitionByRange("tree", "width", "place", "id").sortWithinPartitions("tree", "width", "place", "id")
     seeds = seeds.mapInPandas(_within_blocks(floor), EDGES)
-    graph = saved(_best(seeds if known is None else seeds.union(known)), "graph")
+    if known is not None:
+        a, b = (nodes.select(F.col("id").alias(end), F.col("side").alias(f"side_{end}")) for end in "ab")
+        seeds = seeds.union(known.join(a, "a").join(b, "b").select("a", "b", "sim", (F.col("side_a") != F.col("side_b")).alias("outer")))
+    graph = saved(_best(seeds, floor), "graph")
     size = graph.count()
     for _ in range(rounds):
-        back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim")
-        near = graph.union(_best(back)).select("a", "b").distinct().join(units.withColumnRenamed("id", "b"), "b")
-        gathered = near.groupBy("a").agg(F.collect_list(F.struct("b", "unit")).alias("near"))
-        better = saved(_best(graph.union(gathered.select("near").mapInPandas(_between_neighbours(floor), EDGES))), "graph")
+        back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim", "outer")
+        near = graph.union(_best(back, floor)).select("a", "b").distinct().join(vectors.withColumnRenamed("id", "b"), "b")
+        gathered = near.groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("id"), "unit", "side")).alias("near"))
+        better = saved(_best(graph.union(gathered.select("near").mapInPandas(_between_neighbours(floor), EDGES)), floor), "graph")
         fresh = better.join(graph, ["a", "b"], "left_anti").count()
         graph = better
         if fresh <= 0.01 * size:
@@ -131,31 +144,93 @@ def neighbour_graph(units: DataFrame, floor: float, trees: range, known: DataFra
     return graph
 
 
-def _against(queries: pd.DataFrame, threshold: float):
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Up to ``SLICE`` vectors of one length in a row."""
+    for batch in batches:
+        for _, alike in batch.groupby(batch["unit"].map(len)):
+            for k in range(0, len(alike), SLICE):
+                part = alike[k : k + SLICE]
+                yield pd.DataFrame({"ids": [part["id"].tolist()], "sides": [part["side"].tolist()], "units": [b"".join(part["unit"])]})
+
+
+def _compare_all(threshold: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            width = np.array([len(u) for u in batch["unit"]])
-            for size, own in queries.groupby(queries["unit"].map(len)):
-                alike = batch[width == size]
-                if len(alike):
-                    q, row = np.nonzero(_matrix(own["unit"]) @ _matrix(alike["unit"]).T >= threshold)
-                    yield pd.DataFrame({"a": own["id"].to_numpy()[q], "b": alike["id"].to_numpy()[row]}).query("a != b")
+            for row in batch.itertuples():
+                a, b = (np.frombuffer(u, np.float64).reshape(len(i), -1) for i, u in ((row.ids, row.units), (row.other_ids, row.other_units)))
+                if a.shape[1] == b.shape[1]:
+                    ids, other = np.asarray(row.ids), np.asarray(row.other_ids)
+                    linked = (a @ b.T >= threshold) & (ids[:, None] != other)
+                    outer = linked & (np.asarray(row.sides)[:, None] != np.asarray(row.other_sides))
+                    partner = pd.array(other[outer.argmax(1)], "Int64")
+                    partner[~outer.any(1)] = pd.NA
+                    yield pd.DataFrame({"a": ids, "b": partner, "n": linked.sum(1), "missed": outer.sum(1)})[linked.any(1)]
 
     return compare
 
 
-def audited_recall(units: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``AUDIT`` vectors, found by comparing them with all, that lie within one group."""
-    queries = units.orderBy(F.xxhash64("id"), "id").limit(AUDIT).toPandas()
-    true = saved(units.mapInPandas(_against(queries, threshold), "a long, b long"), "audit")
-    side = groups.select(F.col("node").alias("a"), F.col("component").alias("left"))
-    other = groups.select(F.col("node").alias("b"), F.col("component").alias("right"))
-    found = true.join(side, "a").join(other, "b").where("left = right").count()
-    return found / max(1, true.count())
+def true_links(queries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compare ``queries`` with all ``nodes``: (a, b, n, missed) for each query and slice of nodes that it links with.
+
+    ``n`` counts the links, ``missed`` those that lead out of the query's group; ``b`` is one of the latter.
+    """
+    shape = "ids array<long>, sides array<long>, units binary"
+    asked, held = (df.select("id", "side", "unit").mapInPandas(_packed, shape) for df in (queries, nodes))
+    held = held.select(*[F.col(c).alias(f"other_{c}") for c in held.columns]).repartition(nodes.count() // (4 * SLICE) + 1)
+    return held.crossJoin(F.broadcast(asked) if queries is not nodes else asked).mapInPandas(_compare_all(threshold), "a long, b long, n long, missed long")
+
+
+def audited_recall(nodes: DataFrame, threshold: float) -> float:
+    """Share of the true links of about ``AUDIT`` vectors, found by comparing them with all, that lie within one group."""
+    sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(max(1, nodes.count()))) < AUDIT)
+    links, missed = true_links(sample, nodes, threshold).agg(F.sum("n"), F.sum("missed")).first()
+    return 1 - missed / links if links else 1.0
+
+
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the group of each (``side``, its smallest member) and that group's number of nodes."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    known = groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("side"), "size")
+    joined = nodes.select("id", "unit", "copies").join(known, "id", "left")
+    return saved(joined.withColumn("side", F.coalesce("side", "id")).withColumn("size", F.coalesce("size", F.lit(1)).cast("long")), "nodes")
+
+
+def linked_groups(nodes: DataFrame, threshold: float, recall: float, trees: int) -> DataFrame:
+    """``nodes`` (id, unit, copies) with the group that their links join them to.
+
+    A neighbour list full of links may have left some out. So the search goes on
+    outside the groups found, until no list is full of links and the audit finds
+    ``recall``. After three searches that fail the audit, each with twice the
+    trees, all vectors are compared until no link leads out of a group.
+    """
+    floor = 2 * threshold**2 - 1
+    known = nodes.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+    grouped, graph, first, count = _grouped(nodes, known), None, 0, trees
+
+    def joined(links: DataFrame) -> DataFrame:
+        return saved(connected_components(links.select("a", "b").union(known.select("node", "component"))), "groups")
+
+    while count < trees << 3:
+        graph = neighbour_graph(grouped, floor, range(first, first + count), graph)
+        first += count
+        links = graph.where(F.col("sim") >= threshold)
+        full = links.where("outer").groupBy("a").count().where(F.col("count") >= LIST)
+        known = joined(links)
+        grouped = _grouped(nodes, known)
+        if full.isEmpty():
+            if audited_recall(grouped, threshold) >= recall:
+                return grouped
+            count *= 2
+    while True:
+        missed = saved(true_links(grouped, grouped, threshold).where("b is not null"), "missed")
+        if missed.isEmpty():
+            return grouped
+        known = joined(missed)
+        grouped = _grouped(nodes, known)
 
 
 def _slice(key, rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"component": [key[0]], "ids": [rows["id"].tolist()], "units": [b"".join(rows["unit"])]})
+    return pd.DataFrame({"component": [key[0]], "ids": [rows["id"].tolist()], "copies": [rows["copies"].tolist()], "units": [b"".join(rows["unit"])]})
 
 
 def _count_links(threshold: float):
@@ -163,23 +238,24 @@ def _count_links(threshold: float):
         for batch in batches:
             for row in batch.itertuples():
                 a, b = (np.frombuffer(u, np.float64).reshape(len(i), -1) for i, u in ((row.ids, row.units), (row.other_ids, row.other_units)))
-                linked = (a @ b.T >= threshold) & (np.asarray(row.ids)[:, None] != np.asarray(row.other_ids))
-                yield pd.DataFrame({"id": row.ids, "n": linked.sum(1)})
+                same = np.asarray(row.ids)[:, None] == np.asarray(row.other_ids)
+                linked = (a @ b.T >= threshold) | same
+                yield pd.DataFrame({"id": row.ids, "n": linked @ np.asarray(row.other_copies) - same.sum(1)})
                 inner = np.asarray(row.other_core, bool)
-                yield pd.DataFrame({"id": np.asarray(row.other_ids)[inner], "n": linked.sum(0)[inner]})
+                yield pd.DataFrame({"id": np.asarray(row.other_ids)[inner], "n": (np.asarray(row.copies) @ linked)[inner]})
 
     return count
 
 
-def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Number of links of each vector inside its group: (id, n_links).
+def link_counts(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Number of links of each vector inside its group, copies included: (id, n_links).
 
-    A vector with a full neighbour list has more links than the list holds, so
-    lists are widened to the whole group. Vectors within half the threshold
+    Neighbour lists are widened to the whole group. Vectors within half the threshold
     angle of the group's centre all link with one another, which needs no
     comparison; only the others are compared, in blocks of ``SLICE`` vectors.
     """
-    members = units.join(groups.withColumnRenamed("node", "id"), "id")
+    alone = nodes.where("size = 1").select("id", (F.col("copies") - 1).alias("n"))
+    members = nodes.where("size > 1").select("id", "unit", "copies", F.col("side").alias("component"))
     centres = members.where("id = component").select("component", F.col("unit").alias("centre"))
     half = math.cos(math.acos(threshold) / 2) + 1e-12
 
@@ -187,10 +263,10 @@ def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFr
         for batch in batches:
             if len(batch):
                 close = [float(np.frombuffer(u, np.float64) @ np.frombuffer(c, np.float64)) >= half for u, c in zip(batch["unit"], batch["centre"])]
-                yield batch[["component", "id", "unit"]].assign(core=close)
+                yield batch[["component", "id", "unit", "copies"]].assign(core=close)
 
-    placed = saved(members.join(centres, "component").mapInPandas(with_centre, "component long, id long, unit binary, core boolean"), "members")
-    core = placed.where("core").groupBy("component").agg(F.count("*").alias("n"))
+    placed = saved(members.join(centres, "component").mapInPandas(with_centre, "component long, id long, unit binary, copies long, core boolean"), "members")
+    core = placed.where("core").groupBy("component").agg(F.sum("copies").alias("n"))
     inner = placed.where("core").select("component", "id").join(core, "component").select("id", (F.col("n") - 1).alias("n"))
     loose = placed.where("not core").groupBy("component").agg(F.count("*").alias("outer"))
     sizes = loose.join(placed.groupBy("component").agg(F.count("*").alias("all")), "component")
@@ -198,37 +274,31 @@ def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     slices = saved(
         cut.groupBy("component", "slice", "core").applyInPandas(
             lambda key, rows: _slice(key, rows).assign(core=[[bool(key[2])] * len(rows)]),
-            "component long, ids array<long>, units binary, core array<boolean>"), "slices")
-    other = slices.select("component", *[F.col(c).alias(f"other_{c}") for c in ("ids", "units", "core")])
+            "component long, ids array<long>, copies array<long>, units binary, core array<boolean>"), "slices")
+    other = slices.select("component", *[F.col(c).alias(f"other_{c}") for c in ("ids", "copies", "units", "core")])
     compared = slices.where("not core[0]").drop("core").join(other, "component").drop("component").mapInPandas(_count_links(threshold), "id long, n long")
-    return inner.union(compared).groupBy("id").agg(F.sum("n").alias("n_links"))
+    return alone.union(inner).union(compared).groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.98, trees: int = 6, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """One row per vector: its number of links, its group (smallest linked ``key``), and whether it is kept.
 
-    Two vectors link when their cosine is at least ``threshold``. The graph also
-    holds partners within twice that angle, since two links of one vector are no
-    further apart. If an audit against all vectors finds less than ``recall`` of
-    the links, more trees are added. Null and zero vectors, and those with null or
+    Two vectors link when their cosine is at least ``threshold``. Equal vectors are
+    searched as one. The graph also holds partners within twice that angle, since
+    two links of one vector are no further apart. If an audit against all
+    vectors finds less than ``recall`` of the links, more trees are added. Null and zero vectors, and those with null or
     non-finite parts, link with nothing; so do vectors of different lengths.
     """
     ship_code(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(column).alias("vector"))
     units = saved(rows.where("id is not null").mapInPandas(_unit, "id long, unit binary"), "units")
-    floor = 2 * threshold**2 - 1
-    graph, first = None, 0
-    for attempt in range(4):
-        count = trees << attempt
-        graph = neighbour_graph(units, floor, range(first, first + count), graph)
-        first += count
-        groups = saved(connected_components(graph.where(F.col("sim") >= threshold)), "groups")
-        if audited_recall(units, groups, threshold) >= recall:
-            break
-    counts = link_counts(units, groups, threshold)
+    nodes = saved(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
+    grouped = linked_groups(nodes, threshold, recall, trees)
+    found = grouped.join(link_counts(grouped, threshold), "id").select("unit", "side", "n_links")
+    found = units.join(found, "unit").select("id", "side", "n_links")
     return (
-        rows.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
-        .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        rows.select("id").join(found, "id", "left")
+        .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("side", "id").alias("component_id"))
         .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
     )
 

@@ -87,6 +87,27 @@ def test_linked_vectors_equal_brute_force(spark):
     assert got == {i: (int(near[i].sum()), want[i], want[i] == i) for i in want} | {1000 + k: (0, 1000 + k, True) for k in range(5)}
 
 
+def links_by_brute_force(vectors):
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    np.fill_diagonal(near, False)
+    want = smallest_reachable(range(len(vectors)), np.argwhere(near).tolist())
+    return {i: (int(near[i].sum()), want[i]) for i in want}
+
+
+@pytest.mark.parametrize("noise", [0, 1e-3])
+def test_sets_of_copies_larger_than_a_neighbour_list_are_linked(spark, noise):
+    draw = np.random.default_rng(7)
+    axes = np.eye(16)
+    centres = [axes[0], 0.92 * axes[0] + (1 - 0.92**2) ** 0.5 * axes[1], axes[5]]
+    vectors = [c + noise * draw.standard_normal(16) for c in centres for _ in range(40)] + list(draw.standard_normal((50, 16)))
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = links_by_brute_force(vectors)
+    assert want[79] == (79, 0)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     draw = random.Random(3)
     items = [prose(draw, n) for n in (3, 8, 20, 60)] + [None, ""]
