@@ -16,6 +16,7 @@ from sonara.session import ship_code
 from sonara.sources.tables import read_table
 
 LIST = 16
+PATHS = 4
 BLOCK = 256
 PLANES = 40
 SLICE = 512
@@ -64,7 +65,7 @@ def _keys(trees: range):
 
 
 def _top(rows: pd.DataFrame, floor: float, most: int) -> Iterator[pd.DataFrame]:
-    """Each vector's ``most`` best partners outside its group, and as many inside, at or above ``floor``."""
+    """Each vector's ``most`` best partners outside its group, and as many inside; below ``floor``, only ``PATHS``."""
     matrix, ids, sides = _matrix(rows["unit"]), rows["id"].to_numpy(), rows["side"].to_numpy()
     sims, outside, most = matrix @ matrix.T, sides[:, None] != sides, min(most, len(ids) - 1)
     np.fill_diagonal(sims, -2)
@@ -74,7 +75,7 @@ def _top(rows: pd.DataFrame, floor: float, most: int) -> Iterator[pd.DataFrame]:
             best = np.argpartition(-own, most - 1, axis=1)[:, :most]
             best = np.take_along_axis(best, np.argsort(-np.take_along_axis(own, best, 1), axis=1), 1)
             sim = np.take_along_axis(own, best, 1)
-            row, place = np.nonzero((sim > -2) & (sim >= floor))
+            row, place = np.nonzero((sim > -2) & ((sim >= floor) | (np.arange(most) < PATHS)))
             yield pd.DataFrame({"a": ids[row], "b": ids[best[row, place]], "sim": sim[row, place], "outer": outer})
 
 
@@ -111,7 +112,7 @@ def _best(edges: DataFrame, floor: float) -> DataFrame:
     """The neighbour lists: each vector's ``LIST`` best distinct partners outside its group, and as many inside."""
     order = Window.partitionBy("a", "outer").orderBy(F.desc("sim"), "b")
     distinct = edges.groupBy("a", "b", "outer").agg(F.max("sim").alias("sim")).withColumn("place", F.row_number().over(order))
-    return distinct.where((F.col("place") <= LIST) & (F.col("sim") >= floor)).select("a", "b", "sim", "outer")
+    return distinct.where((F.col("place") <= LIST) & ((F.col("sim") >= floor) | (F.col("place") <= PATHS))).select("a", "b", "sim", "outer")
 
 
 def neighbour_graph(nodes: DataFrame, floor: float, trees: range, known: DataFrame | None = None, rounds: int = 4) -> DataFrame:
@@ -181,10 +182,19 @@ def true_links(queries: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
 
 
 def audited_recall(nodes: DataFrame, threshold: float) -> float:
-    """Share of the true links of about ``AUDIT`` vectors, found by comparing them with all, that lie within one group."""
-    sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(max(1, nodes.count()))) < AUDIT)
-    links, missed = true_links(sample, nodes, threshold).agg(F.sum("n"), F.sum("missed")).first()
-    return 1 - missed / links if links else 1.0
+    """Mean share of a vector's true links that lie within its group, every linked vector counting alike.
+
+    Vectors are drawn and compared with all others until ``AUDIT`` of them have links, or none is left.
+    """
+    total = max(1, nodes.count())
+    drawn = 8 * AUDIT
+    while True:
+        sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(total)) < drawn) if drawn < total else nodes
+        own = true_links(sample, nodes, threshold).groupBy("a").agg((1 - F.sum("missed") / F.sum("n")).alias("recall"))
+        linked, recall = own.agg(F.count("*"), F.avg("recall")).first()
+        if linked >= AUDIT or drawn >= total:
+            return recall if linked else 1.0
+        drawn *= 4
 
 
 def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -285,8 +295,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0
 
     Two vectors link when their cosine is at least ``threshold``. Equal vectors are
     searched as one. The graph also holds partners within twice that angle, since
-    two links of one vector are no further apart. If an audit against all
-    vectors finds less than ``recall`` of the links, more trees are added. Null and zero vectors, and those with null or
+    two links of one vector are no further apart, and the few nearest beyond. If an
+    audit against all vectors finds less than ``recall`` of a vector's links, more
+    trees are added. Null and zero vectors, and those with null or
     non-finite parts, link with nothing; so do vectors of different lengths.
     """
     ship_code(vectors.sparkSession)

@@ -17,7 +17,7 @@ from sonara.llm.disclosure import disclosing_spans, find_entities, hide_spans
 from sonara.llm.html_text import page_text, render
 from sonara.llm.line_spread import without_spread_lines
 from sonara.llm.mixing import mix_sources, systematic_copies
-from sonara.llm.neighbours import linked_vectors
+from sonara.llm.neighbours import audited_recall, linked_vectors
 from sonara.llm.ngram_join import similar_texts
 from sonara.llm.quality import fit_grades, grade_documents
 from sonara.llm.toxicity import fit_tagger, score_toxicity
@@ -108,6 +108,16 @@ def test_sets_of_copies_larger_than_a_neighbour_list_are_linked(spark, noise):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    draw = np.random.default_rng(8)
+    group = np.eye(64)[0] + 1e-3 * draw.standard_normal((300, 64))
+    pairs = np.repeat(draw.standard_normal((40, 64)), 2, axis=0) + 1e-3 * draw.standard_normal((80, 64))
+    units = np.concatenate([group, pairs])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(k, bytearray(u.tobytes()), 0 if k < 300 else k) for k, u in enumerate(units)]
+    assert audited_recall(spark.createDataFrame(rows, "id long, unit binary, side long"), 0.9) == pytest.approx(300 / 380)
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     draw = random.Random(3)
     items = [prose(draw, n) for n in (3, 8, 20, 60)] + [None, ""]
