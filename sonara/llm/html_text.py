@@ -22,6 +22,7 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
 QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe noframes".split())
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 INVISIBLE = frozenset("head script style title noscript template iframe noframes datalist select option".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | frozenset("""address article aside body caption center dd details dialog div dt fieldset figcaption footer form header
@@ -84,12 +85,23 @@ class Page:
     def __init__(self) -> None:
         self.open = [Element("", True, Flow())]
 
+    def _leave_head(self) -> None:
+        """Both </head> and <body> may be left out, so whatever cannot stand in a head ends it."""
+        if self.open[-1].tag == "head":
+            self._finish(self.open.pop())
+
     def text(self, text: str) -> None:
+        if unescape(text).strip(" \t\n\r\f"):
+            self._leave_head()
         top = self.open[-1]
         if top.visible and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
             top.flow.write(unescape(text), any(e.tag == "pre" for e in self.open) if "\n" in text or "  " in text else False)
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag in ("html", "head"):
+            return
+        if tag not in IN_HEAD:
+            self._leave_head()
         names, stops = IMPLIED.get(tag, ("p", SCOPES) if tag in BLOCKS else ("", ()))
         if names:
             self._close(names.split(), stops)

@@ -186,6 +186,15 @@ def test_pages_render_visible_text(spark):
     assert [r.text for r in page_text(pages).orderBy("page_id").collect()][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"),
+    ("<html><head>\n<meta charset=utf-8><style>p {}</style>\nplain <b>words</b>", "plain words"),
+    ("<head><html><head><title>T</title><body>text", "text"),
+])
+def test_head_ends_without_its_end_tag(page, text):
+    assert render(page) == text
+
+
 def test_classifiers_separate_texts_they_have_not_seen(spark):
     import pandas as pd
 
