@@ -36,6 +36,8 @@ IMPLIED = {
     "tfoot": ("thead tbody tfoot tr td th caption", {"table"}), "body": ("head", {"html"}),
 }
 SCOPES = frozenset("table td th button".split())
+TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
+IN_TABLE = TABLE_PARTS | frozenset("caption col colgroup td th".split())
 
 
 @dataclass
@@ -90,11 +92,20 @@ class Page:
         if self.open[-1].tag == "head":
             self._finish(self.open.pop())
 
+    def _host(self) -> Element:
+        """The element that lays out new content: what stands in a table but in no cell goes in front of the table."""
+        if self.open[-1].tag in TABLE_PARTS:
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag == "table":
+                    return self.open[k - 1]
+        return self.open[-1]
+
     def text(self, text: str) -> None:
-        if unescape(text).strip(" \t\n\r\f"):
+        blank = not unescape(text).strip(" \t\n\r\f")
+        if not blank:
             self._leave_head()
-        top = self.open[-1]
-        if top.visible and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
+        top = self._host()
+        if top.visible and not (blank and self.open[-1].tag in TABLE_PARTS):
             top.flow.write(unescape(text), any(e.tag == "pre" for e in self.open) if "\n" in text or "  " in text else False)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -105,7 +116,9 @@ class Page:
         names, stops = IMPLIED.get(tag, ("p", SCOPES) if tag in BLOCKS else ("", ()))
         if names:
             self._close(names.split(), stops)
-        top = self.open[-1]
+        if tag == "table" and self.open[-1].tag in TABLE_PARTS:
+            self._close(["table"], ())
+        top = self.open[-1] if tag in IN_TABLE else self._host()
         style = STYLE.search(attributes)
         hidden = bool(style and HIDING.search(next(filter(None, style.groups()), ""))) or bool(HIDDEN.search(QUOTED.sub("=", attributes)))
         visible = top.visible and tag not in INVISIBLE and not hidden
@@ -132,7 +145,7 @@ class Page:
     def end(self, tag: str) -> None:
         if tag == "p" and all(e.tag != "p" for e in self.open):
             self.start("p", "")
-        self._close([tag], SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else ())
+        self._close([tag], SCOPES - {tag} if tag not in TABLE_PARTS | {"body", "html"} else ())
 
     def _close(self, names: list[str], stops) -> None:
         """End the outermost element named, with all inside it, but none beyond an element of ``stops``."""
@@ -164,7 +177,7 @@ class Page:
             above.flow.write(laid, keep=True)
             above.flow.need(2)
         elif element.tag in BLOCKS:
-            above.flow.need(2 if element.tag in SPACED and not (element.tag in LISTS and above.depth) else 1)
+            element.flow.need(2 if element.tag in SPACED and not (element.tag in LISTS and element.depth > 1) else 1)
 
     def finish(self) -> str:
         while len(self.open) > 1:

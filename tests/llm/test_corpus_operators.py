@@ -195,6 +195,17 @@ def test_head_ends_without_its_end_tag(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<table><tr>Total:<td>5</td></tr></table>", "Total:\n\n5"),
+    ("<p>Sum</p><table>\n<tbody>\n<tr><td>1</td>of <b>all</b> rows<td>2</td></tr></tbody></table>end", "Sum\n\nof all rows\n\n1  2\n\nend"),
+    ("<table><tr><td><table><tr>inner<td>5</table></td><td>6</td></tr></table>", "inner 5  6"),
+    ("<table><tr><td>1<tr><div>note</div><td>2</table>", "note\n\n1\n2"),
+    ("<tr>no table", "no table"),
+])
+def test_text_between_cells_stands_before_the_table(page, text):
+    assert render(page) == text
+
+
 def test_classifiers_separate_texts_they_have_not_seen(spark):
     import pandas as pd
 
