@@ -1,4 +1,4 @@
-"""Find personal data, and the terms that give it away by how often they stand beside it."""
+"""Find personal data, and the terms that give it away by how often they share a text with it."""
 
 from __future__ import annotations
 
@@ -22,7 +22,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{2,}")
-CONTEXT = 60
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -62,40 +61,57 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _words(text: str, entities: list[tuple[int, int]]) -> Iterator[re.Match]:
+    """The words of a text that touch none of its entities."""
+    inside = bytearray(len(text))
+    for start, end in entities:
+        inside[start:end] = b"\1" * (end - start)
+    return (m for m in WORD.finditer(text) if not any(inside[m.start() : m.end()]))
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Entities of each text, and the words within ``CONTEXT`` characters of each."""
+    """Entities of each text; where there are any, also its different words and the text itself."""
     for batch in batches:
-        spans, nearby = [], []
+        spans, entities, terms, held = [], [], [], []
         for text in batch["text"]:
             text = text or ""
-            entities = find_entities(text)
-            spans.append([{"kind": KINDS[k], "start": a, "end": b} for k, a, b in entities])
-            words = []
-            for k, a, b in entities:
-                low, high = max(0, a - CONTEXT), b + CONTEXT
-                context = text[low:a] + " " + text[b:high]
-                for m in WORD.finditer(text, low, high):
-                    if all(m.end() <= x or m.start() >= y for _, x, y in entities):
-                        words.append({"entity": text[a:b].lower(), "term": m[0].lower(), "start": m.start(), "end": m.end(), "context": context})
-            nearby.append(words)
-        yield batch.drop(columns="text").assign(spans=spans, nearby=nearby)
+            found = find_entities(text)
+            spans.append([{"kind": KINDS[k], "start": a, "end": b} for k, a, b in found])
+            entities.append(sorted({text[a:b].lower() for _, a, b in found}))
+            terms.append(sorted({m[0].lower() for m in _words(text, [f[1:] for f in found])}) if found else [])
+            held.append(text if found else None)
+        yield batch.assign(spans=spans, entities=entities, terms=terms, text=held)
+
+
+def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the places of each text's revealing terms to its spans."""
+    for batch in batches:
+        marked = []
+        for text, spans, revealing in zip(batch["text"], batch["spans"], batch["revealing"]):
+            spans = list(spans)
+            if revealing is not None and len(revealing):
+                wanted = set(revealing)
+                words = _words(text, [(s["start"], s["end"]) for s in spans])
+                spans += [{"kind": TERM, "start": m.start(), "end": m.end()} for m in words if m[0].lower() in wanted]
+            marked.append(spans)
+        yield batch[["doc_id"]].assign(spans=marked)
 
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-NEARBY = "array<struct<entity:string,term:string,start:int,end:int,context:string>>"
 
 
-def disclosing_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
+def disclosing_spans(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
     """Spans to hide in every document: (doc_id, spans) with kind, start and end in code points.
 
     First the entities themselves: e-mail and IP addresses, card and phone
-    numbers. Then, of kind ``term``, the words near an entity that would still
-    reveal it. How much a word tells about an entity is their pointwise mutual
-    information over documents, PMI = log(N n(word, entity) / (n(word) n(entity))),
-    as a share of what there is to know, log(N / n(entity)). Words at or above
-    ``disclosure`` are marked where they stand beside the entity, if the two meet
-    in at least ``support`` different contexts, so that copies of one text are no
-    evidence.
+    numbers. Then, of kind ``term``, the words that would still reveal an entity
+    of the same text, wherever they stand in it. How much a word tells about an
+    entity is their pointwise mutual information over whole documents,
+    PMI = log(p(entity | word) / p(entity)), as a share of what there is to know,
+    -log p(entity). Words at or above ``disclosure`` are marked. p(entity | word)
+    is estimated as if one more document held the word, with the entity in it as
+    often as anywhere: rare words count for less, but those of an entity seen only
+    once can still reveal it.
 
     Null and empty texts have no spans; null ids and repeated rows keep their rows.
     """
@@ -103,31 +119,25 @@ def disclosing_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scanned = saved(
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-        .mapInPandas(_scan, f"doc_id {id_type}, row long, spans {SPANS}, nearby {NEARBY}"), "entities")
-    met = scanned.select("row", F.explode("nearby").alias("near")).select("row", "near.*")
-    pairs = (
-        met.groupBy("entity", "term", F.xxhash64("context").alias("context")).agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= support)
-    )
-    likely = saved(pairs, "pairs")
-    together = met.join(likely, ["entity", "term"]).select("entity", "term", "row").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-    holding = met.join(likely.select("entity").distinct(), "entity").select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spread = (
-        docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).join(likely.select("term").distinct(), "term")
-    )
+        .mapInPandas(_scan, f"doc_id {id_type}, row long, text string, spans {SPANS}, entities array<string>, terms array<string>"), "entities")
     total = docs.count()
-    told = F.log(total * F.col("both") / (F.col("n_term") * F.col("n_entity")))
+    texts = scanned.where(F.size("entities") > 0).select("row", "entities", "terms").dropDuplicates(["row"])
+    held = texts.select("row", F.explode("entities").alias("entity"))
+    share = F.col("n_entity") / total
+    # A word in more texts than ``most`` tells too little, even if the entity is in as many of them as it can be.
+    holding = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") < total).select(
+        "entity", share.alias("share"), ((F.col("n_entity") + 1) / F.pow(share, F.lit(1 - disclosure))).alias("most"))
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    beside = texts.select("row", F.explode("terms").alias("term")).join(spread, "term")
+    pairs = saved(held.join(holding, "entity").join(beside, "row").where("n_term <= most").drop("most"), "pairs")
+    told = F.log((F.col("both") + F.col("share")) / (F.col("n_term") + 1) / F.col("share"))
     revealing = (
-        together.join(holding, "entity").join(spread, "term")
-        .where((told >= disclosure * F.log(total / F.col("n_entity"))) & (F.col("n_entity") < total)).select("entity", "term")
-    )
-    added = (
-        met.join(revealing, ["entity", "term"]).select("row", F.struct(F.lit(TERM).alias("kind"), "start", "end").alias("span"))
-        .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("terms"))
+        pairs.groupBy("entity", "term", "share", "n_term").agg(F.count("*").alias("both"))
+        .where(told >= -disclosure * F.log("share")).select("entity", "term")
     )
-    return scanned.drop("nearby").join(added, "row", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans"))
+    added = pairs.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("revealing"))
+    return scanned.select("doc_id", "row", "text", "spans").join(added, "row", "left").mapInPandas(_mark, f"doc_id {id_type}, spans {SPANS}")
 
 
 def hide_spans(text: str, spans: list[dict]) -> str:

@@ -177,6 +177,14 @@ def test_entities_and_the_terms_that_reveal_them(spark):
     assert all(not rows[k] for k in range(6, len(docs)))
 
 
+def test_terms_reveal_an_entity_seen_once_from_anywhere_in_its_text(spark):
+    common = "the river runs past quiet stone houses and green fields "
+    docs = [f"Zanzibar {common * 3} x@y.example {common * 3} zanzibar"] + [common * 2] * 60
+    rows = {r.doc_id: [s.asDict() for s in r.spans] for r in disclosing_spans(table(spark, docs)).collect()}
+    assert [docs[0][s["start"] : s["end"]] for s in rows[0]] == ["x@y.example", "Zanzibar", "zanzibar"]
+    assert not any(rows[k] for k in range(1, 61))
+
+
 def test_pages_render_visible_text(spark):
     page = "<head><title>t</title></head><p>One<p>Two<script>no</script><ul><li>a<li>b</ul><p style='display:none'>hidden</p>"
     text = render(page)
