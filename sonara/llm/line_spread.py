@@ -10,37 +10,49 @@ from sonara.sources.tables import read_table
 
 SKETCH_BITS = 11
 SPACE = " \t\x0b\x0c\r"
+LONG = 50
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(SPACE)))
 
 
+def _sites_needed(line: Column, min_sites: int) -> Column:
+    """``min_sites`` for a short line, evenly fewer the longer it is, two for one of over ``LONG`` words."""
+    if min_sites <= 2:
+        return F.lit(min_sites)
+    words = F.size(F.split(F.btrim(line, F.lit(SPACE)), r"\s+"))
+    return F.greatest(F.lit(2), min_sites - F.floor(words * (min_sites - 2) / (LONG + 1)).cast("int"))
+
+
 def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 5, key: str = "doc_id") -> DataFrame:
-    """Lines found on at least ``min_sites`` different sites: (line, sites, first_doc).
+    """Lines found on many different sites: (line, sites, first_doc).
 
-    A HyperLogLog sketch of the sites per line hash is merged by the
-    aggregation. Where the estimate is within three standard errors of the
-    threshold, the sites are counted exactly. Blank lines never count, nor do
+    A short line needs ``min_sites``. Long passages hardly repeat by chance, so
+    they need fewer, down to two. A HyperLogLog sketch of the sites per line hash
+    is merged by the aggregation. Where the estimate is within three standard
+    errors of the line's threshold, the sites are counted exactly. Blank lines never count, nor do
     documents without a site.
     """
     lines = (
         docs.select(F.col(site).cast("string").alias("site"), F.col(key).alias("doc"), F.explode(F.split("text", "\n")).alias("text"))
-        .where(F.btrim("text", F.lit(SPACE)) != "").select("site", "doc", _line_key(F.col("text")).alias("line"))
+        .where(F.btrim("text", F.lit(SPACE)) != "").select("site", "doc", _line_key(F.col("text")).alias("line"), _sites_needed(F.col("text"), min_sites).alias("needed"))
     )
     error = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
-    low, high = min_sites * (1 - error), min_sites * (1 + error)
+    low, high = F.floor(F.col("needed") * (1 - error)), F.ceil(F.col("needed") * (1 + error))
+    place = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
     sketched = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc").alias("first_doc"))
-    wide = saved(sketched.where(F.col("sites") >= F.floor(F.lit(low))), "lines")
-    near = wide.where((F.col("sites") >= F.floor(F.lit(low))) & (F.col("sites") <= F.ceil(F.lit(high))))
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc").alias("first_doc"),
+        F.max("needed").alias("needed"), (F.min(place) != F.max(place)).alias("several"))
+    wide = saved(sketched.where((F.col("sites") >= low) & (F.col("several") | (F.col("needed") < 2))), "lines")
+    near = wide.where(F.col("sites") <= high)
     exact = (
         lines.join(near.select("line"), "line").where("site is not null").select("line", "site").distinct()
         .groupBy("line").agg(F.count("*").alias("exact"))
     )
     return (
         wide.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites"))
-        .where(F.col("sites") >= min_sites).select("line", "sites", "first_doc")
+        .where("sites >= needed").select("line", "sites", "first_doc")
     )
 
 

@@ -153,6 +153,16 @@ def test_spread_lines_stay_once(spark):
     assert few.where("n_removed > 0").count() == 0
 
 
+def test_long_lines_need_fewer_sites(spark):
+    draw = random.Random(9)
+    for words, needed in ((16, 5), (17, 4), (34, 3), (50, 3), (51, 2), (300, 2)):
+        line = prose(draw, words)
+        for sites in (needed - 1, needed):
+            docs = table(spark, [f"own {k}\n{line}" for k in range(10)], sources=tuple("abcde"[:sites]))
+            removed = without_spread_lines(docs).where("n_removed = 1").count()
+            assert removed == (9 if sites == needed else 0), (words, sites)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>é\r\n\x00</p>" * 40, "<p>é\r\n\x00</p>" * 40, None, "", "short", "short", "x" * 300_000]
     table = spark.createDataFrame([(k, f"http://a/{k}", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
