@@ -10,11 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from sonara.llm.words import numbered, split_words, text_blocks
 from sonara.session import ship_code
 
 REPEATS = 4
 SHORTEST = 6
-BLOCK_WORDS = 1 << 20
 PERIOD = 13
 COVER = np.array([0, 1, 3, 9])
 
@@ -172,19 +172,14 @@ def _collapsed(words: list[bytes], runs: np.ndarray) -> str:
 
 
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        # bytes.split() cuts at ASCII white space only.
-        split = [(t or "").encode("utf-8", "surrogatepass").split() for t in batch["text"]]
-        filled = np.cumsum([len(s) for s in split]) // BLOCK_WORDS
-        for block in np.unique(filled):
-            rows = np.flatnonzero(filled == block)
-            texts = [split[i] for i in rows]
-            numbers = pd.factorize(np.array([w for t in texts for w in t] + [None], object)[:-1])[0]
-            runs = runs_of(np.split(numbers, np.cumsum([len(t) for t in texts])[:-1]))
-            yield batch.iloc[rows].assign(
-                text=[_collapsed(t, r) for t, r in zip(texts, runs)], n_words=[len(t) for t in texts],
-                runs=[[dict(zip(("start", "length", "period"), run)) for run in r.tolist()] for r in runs],
-                strongest=[_strongest(r) for r in runs])
+    for block in text_blocks(batches):
+        split = split_words(list(block["text"]))
+        numbers, _, lengths = numbered(split)
+        runs = runs_of(np.split(numbers, np.cumsum(lengths)[:-1]))
+        yield block.assign(
+            text=[_collapsed(t, r) for t, r in zip(split, runs)], n_words=lengths,
+            runs=[[dict(zip(("start", "length", "period"), run)) for run in r.tolist()] for r in runs],
+            strongest=[_strongest(r) for r in runs])
 
 
 def collapse_runs(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -15,7 +15,7 @@ BLOCK = 1 << 14
 
 
 def _digits(rows: DataFrame, keys: list[str]) -> Iterator[Column]:
-    """The digits of the composite key that can differ between rows, least significant first."""
+    """The digits of the composite key up to each key's highest that differs between rows, least significant first."""
     ends = rows.agg(*[f(k).alias(f"{k}_{f.__name__}") for k in keys for f in (F.min, F.max)]).first()
     for key in reversed(keys):
         low, high = ends[f"{key}_min"], ends[f"{key}_max"]
@@ -24,7 +24,7 @@ def _digits(rows: DataFrame, keys: list[str]) -> Iterator[Column]:
         # A span beyond a signed long is sorted by its bits, with the sign bit turned over.
         narrow = high - low < 1 << 63
         value = F.col(key) - F.lit(low) if narrow else F.col(key).bitwiseXOR(F.lit(-(1 << 63)))
-        for shift in range(0, (high - low).bit_length() if narrow else 64, DIGIT_BITS):
+        for shift in range(0, max(1, (high - low).bit_length()) if narrow else 64, DIGIT_BITS):
             yield F.shiftrightunsigned(value, shift).bitwiseAND((1 << DIGIT_BITS) - 1)
 
 

@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from sonara.llm.radix_order import with_positions
 from sonara.llm.stages import saved
+from sonara.llm.words import numbered, split_words, text_blocks
 from sonara.session import ship_code
 from sonara.sources.tables import read_table
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
-BLOCK_CHARS = 1 << 23
 
 # Digits, a-z and all bytes of other scripts stay, A-Z become a-z, everything else separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -43,10 +43,8 @@ def ngram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     A bucket is the CRC-32 of the run's bytes modulo ``BUCKETS``. The checksum of
     a run is combined from those of its words, so every distinct word is hashed once.
     """
-    split = [(t or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split() for t in texts]
-    lengths = np.array([len(s) for s in split], np.int64)
-    codes, words = pd.factorize(np.array([w for s in split for w in s] + [None], object)[:-1])
-    owner = np.repeat(np.arange(len(split)), lengths)
+    codes, words, lengths = numbered(split_words(texts, _WORD_BYTES))
+    owner = np.repeat(np.arange(len(texts)), lengths)
     alone = np.array([zlib.crc32(w) for w in words], np.uint32)[codes]
     spaced = np.array([zlib.crc32(b" " + w) for w in words], np.uint32)[codes]
     widths, kind = np.unique(np.array([len(w) + 1 for w in words], np.int64), return_inverse=True)
@@ -64,18 +62,10 @@ def ngram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(found) % np.uint32(BUCKETS), np.concatenate(owners), lengths
 
 
-def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Rows of a batch in blocks of about ``BLOCK_CHARS`` characters, so that long texts do not add up in memory."""
-    filled = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
-    for _, block in batch.groupby(filled, sort=False):
-        yield block
-
-
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        for block in _blocks(batch):
-            total += np.bincount(ngram_buckets(list(block["text"]))[0], minlength=BUCKETS)
+    for block in text_blocks(batches):
+        total += np.bincount(ngram_buckets(list(block["text"]))[0], minlength=BUCKETS)
     yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
 
 
@@ -97,13 +87,12 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def _weigh(gains: np.ndarray):
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in _blocks(batch):
-                buckets, owner, lengths = ngram_buckets(list(block["text"]))
-                weight = np.zeros(len(block), np.int64)
-                np.add.at(weight, owner, gains[buckets])
-                yield block.drop(columns="text").assign(
-                    n_words=lengths, n_features=np.bincount(owner, minlength=len(block)), weight=weight)
+        for block in text_blocks(batches):
+            buckets, owner, lengths = ngram_buckets(list(block["text"]))
+            weight = np.zeros(len(block), np.int64)
+            np.add.at(weight, owner, gains[buckets])
+            yield block.drop(columns="text").assign(
+                n_words=lengths, n_features=np.bincount(owner, minlength=len(block)), weight=weight)
 
     return weigh
 
