@@ -10,44 +10,18 @@ Two physical shapes:
 * One seed: the seed's two vectors (72 numbers) are inlined as literals, the
   candidates are scored by flat arithmetic inside whole-stage codegen, and
   ``orderBy(score, id).limit(k)`` becomes a per-partition top-k plus a merge.
-* Many seeds: the candidate table stays where it is. Seeds are broadcast in
-  size-checked blocks; every candidate partition scores a block as matrix
-  products in NumPy (Arrow batches via ``mapInPandas``) and keeps only each
-  seed's best k. No seed-candidate pair is ever materialized as a row, and the
-  only shuffle carries at most partitions x seeds x k partial hits.
+* Many seeds: seeds and candidates meet on the executors in groups of bounded
+  size (``sonara.operators.nearest``). No seed-candidate pair ever becomes a row.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sonara.functions import vectors
-from sonara.functions.names import AUDIO_WIDTH, META_WIDTH, MODES
-from sonara.session import materialize, ship_code
-
-HIT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("meta_dist", T.DoubleType()),
-    T.StructField("emb_dist", T.DoubleType()),
-])
-
-# Partial hits of one candidate partition carry their query's k.
-PARTIAL_SCHEMA = T.StructType(HIT_SCHEMA.fields + [T.StructField("k", T.IntegerType())])
-
-# Seeds broadcast together to every candidate partition (bounded, see top_k_search).
-SEED_BLOCK = 32768
-# Seeds scored together inside a cell (bounds the score matrix held in memory).
-SEED_CHUNK = 256
-
+from sonara.functions.names import MODES
+from sonara.operators.nearest import top_k_search
 
 def check_mode(mode: str) -> str:
     if mode not in MODES:
@@ -132,217 +106,6 @@ def recommend(space: DataFrame, seed_id: int, lam: float = 0.5, k: int = 5, genr
 
 # ---------------------------------------------------------------- many seeds
 
-def _stack(series: pd.Series, width: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, width))
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
-
-
-def _ordered_row_sums(m: np.ndarray) -> np.ndarray:
-    acc = np.zeros(m.shape[0])
-    for j in range(m.shape[1]):
-        acc = acc + m[:, j]
-    return acc
-
-
-def prepare_seeds(queries: pd.DataFrame) -> dict:
-    """Seed arrays of a block, built once per task: vectors, weights, k, exclusions, genre filters."""
-    excl = pd.to_numeric(queries["exclude_id"], errors="coerce")
-    genres = queries["genre"].astype(object)
-    has_genre = genres.notna().to_numpy()
-    categories = pd.unique(genres[has_genre]) if has_genre.any() else np.array([], dtype=object)
-    codes = pd.Categorical(genres.where(has_genre, None), categories=categories).codes.astype(np.int64)
-    qa = _stack(queries["q_audio"], AUDIO_WIDTH)
-    return {
-        "query_id": queries["query_id"].to_numpy(dtype=np.int64),
-        "qm": _stack(queries["q_meta"], META_WIDTH),
-        "qa": qa,
-        "q_norm": np.sqrt(_ordered_row_sums(qa * qa)),
-        "wm": queries["w_meta"].to_numpy(dtype=np.float64),
-        "we": queries["w_emb"].to_numpy(dtype=np.float64),
-        "k": queries["k"].to_numpy(dtype=np.int64),
-        "has_excl": excl.notna().to_numpy(),
-        "excl": excl.fillna(-1).to_numpy(dtype=np.int64),
-        "has_genre": has_genre,
-        "genre_code": codes,
-        "categories": categories,
-    }
-
-
-def _score_cell(seeds, cands: pd.DataFrame, rank_here: bool) -> pd.DataFrame:
-    """Best k candidates of every seed among the given candidates.
-
-    ``seeds`` is a prepared seed block (or a query frame, prepared here).
-    Approximate scores from matrix products pick a shortlist per seed; the
-    shortlist is rescored exactly, summing in position order.
-    """
-    if isinstance(seeds, pd.DataFrame):
-        if seeds.empty:
-            seeds = None
-        else:
-            seeds = prepare_seeds(seeds)
-    empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in [
-        ("query_id", "int64"), ("rank", "int32"), ("id", "int64"),
-        ("score", "float64"), ("meta_dist", "float64"), ("emb_dist", "float64")]})
-    if seeds is None or cands.empty:
-        return empty
-    cands = cands.sort_values("id", kind="stable").reset_index(drop=True)
-    ids = cands["id"].to_numpy(dtype=np.int64)
-    cm = _stack(cands["meta"], META_WIDTH)
-    ca = _stack(cands["audio"], AUDIO_WIDTH)
-    c_meta_sq = _ordered_row_sums(cm * cm)
-    c_norm = np.sqrt(_ordered_row_sums(ca * ca))
-    cand_genre = pd.Categorical(cands["playlist_genre"].astype(object), categories=seeds["categories"]).codes
-    n = len(cands)
-    out = []
-    for start in range(0, len(seeds["query_id"]), SEED_CHUNK):
-        sl = slice(start, start + SEED_CHUNK)
-        qm, qa, q_norm = seeds["qm"][sl], seeds["qa"][sl], seeds["q_norm"][sl]
-        wm, we, ks = seeds["wm"][sl], seeds["we"][sl], seeds["k"][sl]
-        m = len(ks)
-        # Fast approximate scores by matrix products, used only to shortlist.
-        meta_approx = (_ordered_row_sums(qm * qm)[:, None] + c_meta_sq[None, :] - 2.0 * (qm @ cm.T)) / META_WIDTH
-        denom = q_norm[:, None] * c_norm[None, :]
-        cos = np.divide(qa @ ca.T, denom, out=np.zeros((m, n)), where=denom > 0)
-        approx = wm[:, None] * meta_approx + we[:, None] * (1.0 - cos)
-        excluded = seeds["has_excl"][sl][:, None] & (ids[None, :] == seeds["excl"][sl][:, None])
-        excluded |= seeds["has_genre"][sl][:, None] & (cand_genre[None, :] != seeds["genre_code"][sl][:, None])
-        approx[excluded] = np.inf
-        # Shortlist: everything within a small margin of the (k + 4)-th best, ties included.
-        kk = np.minimum(ks + 4, n)
-        # Partition at every requested position, so each row's own threshold is exact.
-        part = np.partition(approx, np.unique(kk - 1), axis=1)
-        thr = part[np.arange(m), kk - 1]
-        tol = 1e-9 * (1.0 + np.abs(np.where(np.isfinite(thr), thr, 0.0)))
-        rows, cols = np.nonzero((approx <= (thr + tol)[:, None]) & ~excluded)
-        if rows.size == 0:
-            continue
-        # Exact scores for the shortlist, summed in position order.
-        meta_d = np.zeros(rows.size)
-        for j in range(META_WIDTH):
-            d = cm[cols, j] - qm[rows, j]
-            meta_d = meta_d + d * d
-        meta_d = meta_d / META_WIDTH
-        dots = np.zeros(rows.size)
-        for j in range(AUDIO_WIDTH):
-            dots = dots + qa[rows, j] * ca[cols, j]
-        dn = q_norm[rows] * c_norm[cols]
-        cos_e = np.divide(dots, dn, out=np.zeros(rows.size), where=dn > 0)
-        emb_d = 1.0 - cos_e
-        w_m, w_e = wm[rows], we[rows]
-        score = np.where(w_e == 0, meta_d, np.where(w_m == 0, emb_d, meta_d + w_e * emb_d))
-        frame = pd.DataFrame({
-            "row": rows, "query_id": seeds["query_id"][sl][rows], "id": ids[cols],
-            "score": score, "meta_dist": meta_d, "emb_dist": emb_d, "k": ks[rows],
-        })
-        frame = frame.sort_values(["row", "score", "id"], kind="stable")
-        frame["rank"] = frame.groupby("row").cumcount() + 1
-        frame = frame[frame["rank"] <= frame["k"]]
-        out.append(frame)
-    if not out:
-        return empty
-    res = pd.concat(out, ignore_index=True)
-    if not rank_here:
-        res["rank"] = 0
-    return res[["query_id", "rank", "id", "score", "meta_dist", "emb_dist"]].astype(
-        {"rank": "int32", "query_id": "int64", "id": "int64"})
-
-
-QUERY_COLUMNS = ["query_id", "exclude_id", "q_meta", "q_audio", "w_meta", "w_emb", "genre", "k"]
-# Largest k a search may ask for; it bounds the rows each partition keeps per seed.
-MAX_K = 1000
-# Most bytes of one broadcast seed block (seed vectors and parameters).
-MAX_BLOCK_BYTES = 64 * 1024 * 1024
-
-
-def _normalized_queries(queries: DataFrame) -> DataFrame:
-    zero_meta = F.array_repeat(F.lit(0.0), META_WIDTH)
-    return queries.select(
-        F.col("query_id").cast("long"), F.col("exclude_id").cast("long"),
-        F.coalesce(F.col("q_meta").cast("array<double>"), zero_meta).alias("q_meta"),
-        F.col("q_audio").cast("array<double>").alias("q_audio"),
-        F.col("w_meta").cast("double"), F.col("w_emb").cast("double"),
-        F.col("genre").cast("string"), F.col("k").cast("int"),
-    )
-
-
-def _partition_top_k(block):
-    """Per candidate partition: each seed's best k candidates of that partition."""
-
-    def run(batches):
-        seeds = block.value
-        prepared = prepare_seeds(seeds)
-        kept = []
-        for cands in batches:
-            if cands.empty:
-                continue
-            cell = _score_cell(prepared, cands, True)
-            if not cell.empty:
-                kept.append(cell)
-        if not kept:
-            return
-        merged = pd.concat(kept, ignore_index=True).sort_values(["query_id", "score", "id"], kind="stable")
-        merged["rank"] = (merged.groupby("query_id").cumcount() + 1).astype("int32")
-        limits = seeds.set_index("query_id")["k"]
-        merged["k"] = limits.reindex(merged["query_id"]).to_numpy().astype("int32")
-        merged = merged[merged["rank"] <= merged["k"]]
-        yield merged[list(PARTIAL_SCHEMA.fieldNames())]
-
-    return run
-
-
-def top_k_search(queries: DataFrame, candidates: DataFrame, seed_block: int = SEED_BLOCK) -> DataFrame:
-    """Best k candidates for many seeds at once.
-
-    ``queries``: query_id (unique), exclude_id (nullable), q_meta (nullable),
-    q_audio, w_meta, w_emb, genre (nullable: no filter), k.
-    ``candidates``: id, meta, audio, playlist_genre.
-    Returns query_id, rank, id, score, meta_dist, emb_dist.
-
-    The candidate table is never shuffled. Seeds are cut into hash blocks of
-    about ``seed_block`` rows; each block (its size checked) is broadcast and
-    every candidate partition scores it in Arrow batches, keeping only each
-    seed's best k. The partial lists (partitions x seeds x k rows at most) are
-    merged by a ranking window whose literal limit lets Spark cut them before
-    the shuffle. Exact scores decide; ties go to the lower id.
-    """
-    spark = queries.sparkSession
-    q = _normalized_queries(queries)
-    sizes = q.agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("k")).first()
-    n_q, max_k = int(sizes["n"]), int(sizes["k"] or 0)
-    if n_q == 0:
-        return spark.createDataFrame([], HIT_SCHEMA)
-    if max_k > MAX_K:
-        raise ValueError(f"k = {max_k} is above the supported {MAX_K}")
-    n_blocks = max(1, math.ceil(n_q / seed_block))
-    if n_blocks > 1:
-        q = materialize(q)  # read once per block, so compute it once
-    cands = candidates.select(
-        F.col("id").cast("long"), F.col("meta").cast("array<double>"), F.col("audio").cast("array<double>"),
-        F.col("playlist_genre").cast("string"),
-    )
-    ship_code(spark)
-    parts = []
-    for b in range(n_blocks):
-        rows = q if n_blocks == 1 else q.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == F.lit(b))
-        block = rows.toPandas()
-        if block.empty:
-            continue
-        size = int(block.memory_usage(deep=True).sum())
-        if size > MAX_BLOCK_BYTES:
-            raise ValueError(f"seed block of {size} bytes is above the broadcast bound; lower seed_block")
-        shared = spark.sparkContext.broadcast(block)
-        parts.append(cands.mapInPandas(_partition_top_k(shared), PARTIAL_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], HIT_SCHEMA)
-    hits = parts[0]
-    for more in parts[1:]:
-        hits = hits.unionByName(more)
-    w = Window.partitionBy("query_id").orderBy("score", "id")
-    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(max_k))
-    return ranked.where(F.col("rank") <= F.col("k")).select(*HIT_SCHEMA.fieldNames())
-
-
 def catalog_queries(space: DataFrame, mode: str, lam: float, k: int, seeds: DataFrame | None = None,
                     genre=None) -> DataFrame:
     """Query rows for catalog seeds (each seed excludes itself)."""
@@ -409,12 +172,14 @@ def enrich_results(hits: DataFrame, master: DataFrame) -> DataFrame:
     return hits.join(names, "id", "left")
 
 
-def radio_queue(hits: DataFrame, include_seed: bool = True) -> DataFrame:
-    """Play queue per seed: the seed first (optional), then hits by rank, with prev/next ids."""
+def radio_queue(hits: DataFrame, seeds: DataFrame, include_seed: bool = True) -> DataFrame:
+    """Play queue of each of ``seeds`` (column id): the seed first (optional), then hits by rank, with prev/next ids.
+
+    A seed without hits has a queue of its own track alone.
+    """
     queue = hits.select("query_id", F.col("rank").alias("position"), "id")
     if include_seed:
-        seeds = hits.select("query_id").distinct().select("query_id", F.lit(0).alias("position"), F.col("query_id").alias("id"))
-        queue = seeds.unionByName(queue)
+        queue = seeds.select(F.col("id").alias("query_id"), F.lit(0).alias("position"), "id").unionByName(queue)
     w = Window.partitionBy("query_id").orderBy("position")
     return queue.select(
         "query_id", F.col("position").cast("int"), "id",

@@ -142,8 +142,8 @@ def enrich_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def radio_queue_job(spark: SparkSession, root: str, include_seed: bool = True) -> DataFrame:
-    hits = search.recommend_batch(common.search_space(spark, root), "hybrid", 0.1, 10)
-    return search.radio_queue(hits, include_seed)
+    space_rows = common.search_space(spark, root)
+    return search.radio_queue(search.recommend_batch(space_rows, "hybrid", 0.1, 10), space_rows, include_seed)
 
 
 def lookup_by_title_job(spark: SparkSession, root: str) -> DataFrame:

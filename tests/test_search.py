@@ -1,12 +1,15 @@
-"""Search shapes: block and partition invariance, plan checks, parameters and edge cases."""
+"""Search: many seeds against brute force, plan checks, parameters and edge cases."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
 from sonara.operators import search
+from sonara.operators.nearest import Cells, _others, top_k_search
 from sonara.plans import common, search_jobs
 
 
@@ -14,12 +17,39 @@ def hits(df):
     return sorted((r["query_id"], r["rank"], r["id"], round(r["score"], 9)) for r in df.collect())
 
 
-def test_many_seed_search_does_not_depend_on_blocks_or_partitions(spark):
-    space = common.search_space(spark, data_folder("sf0.01"))
-    queries = search.catalog_queries(space, "hybrid", 0.3, 7)
-    base = hits(search.top_k_search(queries, space))
-    assert hits(search.top_k_search(queries, space.repartition(5), seed_block=37)) == base
-    assert hits(search.top_k_search(queries.repartition(3), space.coalesce(1), seed_block=1000)) == base
+def brute_force(seeds, candidates):
+    """Scores every pair. Seeds: (query_id, exclude_id, meta, audio, w_meta, w_emb, genre, k)."""
+    out = []
+    for query_id, exclude, meta, audio, w_meta, w_emb, genre, k in seeds:
+        scored = []
+        for i, their_meta, their_audio, their_genre in candidates:
+            if i != exclude and genre in (None, their_genre):
+                norm = np.linalg.norm(audio) * np.linalg.norm(their_audio)
+                sound = 1 - (np.dot(audio, their_audio) / norm if norm else 0)
+                scored.append((w_meta * np.mean((np.array(meta or [0] * 8) - their_meta) ** 2) + w_emb * sound, i))
+        # Rounded, so that equal vectors tie as they do in exact arithmetic.
+        ranked = sorted((round(score, 9), i) for score, i in scored)[:k]
+        out += [(query_id, rank + 1, i, score) for rank, (score, i) in enumerate(ranked)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("cell_rows, seed_rows", [(8192, 2048), (20, 7), (300, 1000)])
+def test_many_seed_search_equals_brute_force(spark, cell_rows, seed_rows):
+    """Clustered vectors, exact copies (ties), zero vectors, genre filters and k from 1 to more than there are rows."""
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((9, 64))
+    vectors = [np.round(centres[i % 9] + 0.2 * draw.standard_normal(64), 3) for i in range(240)]
+    vectors += vectors[:40] + [np.zeros(64)] * 5
+    rows = [(i, v[:8].tolist(), v[8:].tolist(), ("pop", "rock", None)[i % 3]) for i, v in enumerate(vectors)]
+    weights = [(1.0, 0.5), (1.0, 0.0), (0.0, 1.0), (1.0, 0.01)]
+    seeds = [(1000 + i, i if i % 4 else None, m if i % 5 else None, a, *weights[i % 4], ("pop", None, "none")[min(i % 7, 2) if i % 11 == 0 else 1], (1, 5, 40, 2000)[i // 4 % 4])
+             for i, m, a, _ in rows[::3] + rows[-2:]]
+    queries = spark.createDataFrame(
+        seeds, "query_id long, exclude_id long, q_meta array<double>, q_audio array<double>, w_meta double, w_emb double, genre string, k int")
+    candidates = spark.createDataFrame(rows, "id long, meta array<double>, audio array<double>, playlist_genre string")
+    assert hits(top_k_search(queries, candidates, cell_rows, seed_rows)) == brute_force(seeds, rows)
+    assert top_k_search(queries.limit(0), candidates).count() == 0
+    assert top_k_search(queries, candidates.limit(0)).count() == 0
 
 
 def test_blocked_search_equals_single_seed_search(spark):
@@ -27,7 +57,7 @@ def test_blocked_search_equals_single_seed_search(spark):
     seed = int(space.agg(F.min("id")).first()[0])
     single = search.recommend(space, seed, 0.7, 6, "pop")
     queries = search.catalog_queries(space, "hybrid", 0.7, 6, space.where(F.col("id") == seed), genre="pop")
-    assert hits(search.top_k_search(queries, space)) == hits(single)
+    assert hits(top_k_search(queries, space)) == hits(single)
 
 
 def test_recommend_plan_is_a_bounded_top_k(spark):
@@ -36,12 +66,18 @@ def test_recommend_plan_is_a_bounded_top_k(spark):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_many_seed_plan_keeps_candidates_in_place(spark):
-    df = search_jobs.recommend_batch_job(spark, data_folder("sf0.01"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "MapInPandas" in plan and "WindowGroupLimit" in plan
-    below_scoring = plan.split("MapInPandas", 1)[1]
-    assert "Exchange" not in below_scoring.split("InMemoryRelation", 1)[0]
+def test_cells_out_of_reach_are_skipped():
+    """Seeds at the centre of one cell rule out the far one, and a silent seed rules out nothing by sound."""
+    axis = np.eye(56)
+    cells = Cells(np.zeros((2, 8)), axis[:2], np.zeros(2), np.full(2, 0.1), np.ones(2), np.zeros(2, bool))
+    seeds = pd.DataFrame({"meta": [np.zeros(8)] * 2, "audio": [axis[0], np.zeros(56)], "w_meta": 1.0, "w_emb": 1.0, "limit": [0.5, 1.0], "home": 0})
+    assert [c.tolist() for c in next(_others(cells)(iter([seeds])))["cells"]] == [[], [1]]
+
+
+def test_a_seed_without_hits_is_its_own_queue(spark):
+    none = spark.createDataFrame([], "query_id long, rank int, id long")
+    queue = search.radio_queue(none, spark.createDataFrame([(4,)], "id long"))
+    assert [tuple(r) for r in queue.collect()] == [(4, 0, 4, None, None)]
 
 
 def test_unknown_mode_is_an_error(spark):
