@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sonara.functions import keys
-from sonara.functions.names import AUDIO_WIDTH
-from sonara.session import ship_code
+from sonara.functions.names import AUDIO_WIDTH, META_WIDTH
+from sonara.operators.nearest import top_k_search
+from sonara.session import materialize, ship_code
 
 SAMPLE_RATE = 22050
 MAX_SECONDS = 60
@@ -174,20 +175,10 @@ def dct_matrix(n: int = N_MELS, k: int = N_MFCC) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def contrast_bands(rate: int = SAMPLE_RATE, n_fft: int = FRAME_LENGTH) -> list[np.ndarray]:
-    """Bin masks of the contrast bands: below fmin, then octaves, the last up to Nyquist."""
-    freqs = fft_frequencies(rate, n_fft)
-    edges = [0.0] + [CONTRAST_FMIN * 2.0 ** i for i in range(CONTRAST_BANDS + 1)]
-    bands = []
-    for b in range(CONTRAST_BANDS + 1):
-        mask = (freqs >= edges[b]) & (freqs <= edges[b + 1])
-        idx = np.flatnonzero(mask)
-        if b > 0 and len(idx) and idx[0] > 0:
-            mask[idx[0] - 1] = True
-        if b == CONTRAST_BANDS and len(idx):
-            mask[idx[-1] + 1:] = True
-        bands.append(mask)
-    return bands
+def contrast_bounds(rate: int = SAMPLE_RATE, n_fft: int = FRAME_LENGTH) -> np.ndarray:
+    """First bin of each contrast band and the end of the last: all below ``CONTRAST_FMIN``, then octaves up to Nyquist."""
+    octaves = CONTRAST_FMIN * 2.0 ** np.arange(CONTRAST_BANDS)
+    return np.concatenate([[0], np.searchsorted(fft_frequencies(rate, n_fft), octaves), [n_fft // 2 + 1]])
 
 
 def hann(n: int = FRAME_LENGTH) -> np.ndarray:
@@ -233,8 +224,9 @@ def frame_descriptors(signal: np.ndarray) -> dict[str, np.ndarray]:
     rolloff = np.where(total > 0, freqs[np.argmax(reached, axis=1)], 0.0)
 
     contrast = np.zeros((len(frames), CONTRAST_BANDS + 1))
-    for b, mask in enumerate(contrast_bands()):
-        band = np.sort(mag[:, mask], axis=1)
+    bounds = contrast_bounds()
+    for b, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+        band = np.sort(mag[:, low:high], axis=1)
         take = max(1, int(round(CONTRAST_QUANTILE * band.shape[1])))
         valley = band[:, :take].mean(axis=1)
         top = band[:, -take:].mean(axis=1)
@@ -282,7 +274,7 @@ def clip_problem(samples: str = "samples", channels: str = "channels", rate: str
     return (
         F.when(s.isNull(), F.lit("undecodable: null samples"))
         .when(F.size(s) == 0, F.lit("empty samples"))
-        .when(F.exists(s, lambda x: F.isnan(x) | x.isNull()), F.lit("samples contain NaN"))
+        .when(F.exists(s, lambda x: F.isnan(x) | x.isNull() | (F.abs(x) == float("inf"))), F.lit("samples are not all finite"))
         .when(F.col(channels) < 1, F.lit("no audio channel"))
         .when(F.col(rate) <= 0, F.lit("invalid sample rate"))
         .when(F.size(s) < F.col(channels), F.lit("shorter than one frame"))
@@ -449,33 +441,72 @@ def clip_descriptors(frames: DataFrame) -> DataFrame:
     return joined.select("clip_path", "n_frames", F.array(*[p.cast("double") for p in parts]).alias("descriptors"))
 
 
-def extract_features(clips: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new feature rows, errors) for clips whose stem has no feature row yet.
+def describe_clips(clips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clip_path and its 56 finite descriptors, clip_path and reason of every other clip).
 
-    New rows: track_id = the clip's stem, embedding = 56 finite descriptors as
-    floats. A clip that cannot be decoded or analysed goes to the errors with a
-    reason and adds no row; the job itself never fails on one bad file. When two
-    clips share a stem, the smallest path is analysed.
+    Each clip is analysed once: its frames are stored, and descriptors, tempo and
+    errors are all read from there.
     """
-    from sonara.operators import ingest
-
-    todo = ingest.unextracted_files(clips.select("clip_path"), features)
-    first = todo.groupBy("stem").agg(F.min("clip_path").alias("clip_path")).select("clip_path")
-    # Only paths move in the steps above. The chosen paths then select their clips: broadcast
-    # when their number is small enough (counted first), so sample arrays stay in place.
-    if first.count() <= MAX_BROADCAST_PATHS:
-        chosen = clips.join(F.broadcast(first), "clip_path", "left_semi")
-    else:
-        chosen = clips.join(first, "clip_path", "left_semi")
-    prepared, bad = prepare_clips(chosen)
-    frames = frame_table(prepared)
+    prepared, bad = prepare_clips(clips)
+    frames = materialize(frame_table(prepared))
     failed = frames.where(F.col("error").isNotNull()).select("clip_path", F.col("error").alias("reason"))
     described = clip_descriptors(frames)
     vec = F.col("descriptors")
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     checked = described.withColumn("_ok", (F.size(vec) == AUDIO_WIDTH) & finite)
-    rows = checked.where("_ok").select(
-        keys.file_stem("clip_path").alias("track_id"), vec.cast("array<float>").alias("embedding"), "clip_path")
     nonfinite = checked.where(~F.col("_ok")).select("clip_path", F.lit("non-finite descriptor").alias("reason"))
-    errors = bad.unionByName(failed).unionByName(nonfinite)
+    return checked.where("_ok").select("clip_path", vec.alias("embedding")), bad.unionByName(failed).unionByName(nonfinite)
+
+
+def extract_features(clips: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new feature rows, errors) for clips whose stem has no feature row yet.
+
+    New rows: track_id = the clip's stem, embedding = 56 finite descriptors as
+    floats. All clips of a stem are analysed, and the smallest path that gives a
+    vector is taken, so a broken file never hides a good one. Every clip that
+    cannot be decoded or analysed goes to the errors with a reason.
+    """
+    from sonara.operators import ingest
+
+    unseen = ingest.unextracted_files(clips.select("clip_path"), features).select("clip_path")
+    # Only paths move in the step above. They then select their clips: broadcast when their
+    # number is small enough (counted first), so sample arrays stay in place.
+    if unseen.count() <= MAX_BROADCAST_PATHS:
+        unseen = F.broadcast(unseen)
+    described, errors = describe_clips(clips.join(unseen, "clip_path", "left_semi"))
+    rows = described.groupBy(keys.file_stem("clip_path").alias("track_id")).agg(
+        F.min_by(F.col("embedding").cast("array<float>"), "clip_path").alias("embedding"), F.min("clip_path").alias("clip_path"))
     return rows, errors
+
+
+def match_clips(requests: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` catalog clips that sound most like each requested one: clip_path, rank, catalog_path, distance.
+
+    Both tables hold clip_path and descriptors (``embedding``). Positions are standardized with
+    the catalog's own statistics. The distance is 1 - cosine; ties go to the smaller path.
+    """
+    # Sorted ranges give ids that rise with the path.
+    numbered = materialize(catalog.orderBy("clip_path").withColumn("id", F.monotonically_increasing_id()))
+    asked = materialize(requests.withColumn("query_id", F.monotonically_increasing_id()))
+    values = numbered.select(F.posexplode("embedding").alias("pos", "v")).groupBy("pos").agg(F.avg("v"), F.stddev_pop("v"), F.min("v"), F.max("v"))
+    mean, std = np.zeros(AUDIO_WIDTH), np.ones(AUDIO_WIDTH)
+    for pos, centre, spread, low, high in values.collect():
+        mean[pos], std[pos] = centre, spread if low < high else 1.0
+        if low == high:
+            mean[pos] = low
+
+    def standardized(rows: DataFrame) -> DataFrame:
+        stats = [F.array(*map(F.lit, numbers.tolist())) for numbers in (mean, std)]
+        return rows.withColumn("audio", F.transform("embedding", lambda v, i: (v - F.get(stats[0], i)) / F.get(stats[1], i)))
+
+    unused = F.array_repeat(F.lit(0.0), META_WIDTH)
+    hits = top_k_search(
+        standardized(asked).select(
+            "query_id", F.lit(None).cast("long").alias("exclude_id"), unused.alias("q_meta"), F.col("audio").alias("q_audio"),
+            F.lit(0.0).alias("w_meta"), F.lit(1.0).alias("w_emb"), F.lit(None).cast("string").alias("genre"), F.lit(k).alias("k")),
+        standardized(numbered).select("id", unused.alias("meta"), "audio", F.lit(None).cast("string").alias("playlist_genre")))
+    return (
+        hits.join(asked.select("query_id", "clip_path"), "query_id")
+        .join(numbered.select("id", F.col("clip_path").alias("catalog_path")), "id")
+        .select("clip_path", "rank", "catalog_path", F.col("score").alias("distance"))
+    )

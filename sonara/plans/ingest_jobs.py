@@ -7,13 +7,12 @@ folder, so a later run finds what an earlier run wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonara.operators import ingest
 from sonara.session import materialize, output_path, state_path
-from sonara.sources import sinks, tables
+from sonara.sources import parts, tables
 
 MANIFEST_COLUMNS = [
     "line_no", "track_id", "track_name", "track_artist", "playlist_genre", "danceability", "energy",
@@ -26,27 +25,18 @@ def _read(spark, root, name):
     return tables.read_table(spark, root, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def manifest(spark: SparkSession, root: str, manifest_dir: str | None = None) -> DataFrame:
-    """The download manifest: built and written (partitioned by batch) only if it does not exist.
+    """The download manifest: built and written (partitioned by batch) only if no complete one exists.
 
     An existing manifest is reused unchanged, even when the catalog has changed
-    since, so batch numbers stay stable across nightly runs.
+    since, so batch numbers stay stable across nightly runs. One that an earlier
+    run left half-written is passed over and built again.
     """
     path = manifest_dir or state_path(spark, "manifest", root)
-    if not _exists(spark, path):
+    if not parts.complete_parts(spark, path):
         built = ingest.build_manifest(_read(spark, root, tables.TRACKS), _read(spark, root, tables.PROCESSED_TRACKS))
-        sinks.write_parquet_once(built.select(*MANIFEST_COLUMNS), path, partition_by=["batch"])
-    stored = spark.read.parquet(path)
+        parts.write_part(built.select(*MANIFEST_COLUMNS), path, 0, partition_by=("batch",))
+    stored = spark.read.parquet(parts.complete_parts(spark, path)[0])
     return stored.select(*[F.col(c).cast("int") if c == "batch" else F.col(c) for c in MANIFEST_COLUMNS])
 
 
@@ -66,7 +56,7 @@ def scan_failure_log_job(spark: SparkSession, root: str) -> DataFrame:
 def done_keys(spark: SparkSession, root: str) -> DataFrame:
     return ingest.done_keys(
         _read(spark, root, tables.TRACKS), _read(spark, root, tables.PROCESSED_TRACKS),
-        _read(spark, root, tables.MEDIA_FILES), tables.scan_failure_log(spark, root),
+        _read(spark, root, tables.MEDIA_FILES), tables.scan_failure_log(spark, root, strings_only=True),
     )
 
 
@@ -86,21 +76,20 @@ def classify_failure_job(spark: SparkSession, root: str) -> DataFrame:
 def record_fetch_failures(spark: SparkSession, root: str, log_dir: str) -> DataFrame:
     """Append this run's permanent failures to the JSON Lines log at ``log_dir``; return them.
 
-    A log that does not exist yet starts with the lines of the ``failure_log``
-    table, in line order. Entries carry their attempt id, so an attempt that is
-    already in the log is never written again and a rerun adds nothing.
+    The log is a folder of numbered parts, read in that order: part 0 holds the
+    lines of the ``failure_log`` table, each later part the entries of one run.
+    Entries carry their attempt id, so an attempt that is already in the log is
+    never written again. A part that a run left half-written does not count, and
+    its entries are written anew.
     """
-    try:
-        existing = spark.read.text(log_dir)
-        existing.schema
-    except AnalysisException:
-        old = _read(spark, root, tables.FAILURE_LOG).orderBy("line_no").select(F.col("line").alias("value"))
-        old.write.mode("ignore").text(log_dir)
-        existing = spark.read.text(log_dir)
+    old = _read(spark, root, tables.FAILURE_LOG).orderBy("line_no").select(F.col("line").alias("value"))
+    parts.write_part(old, log_dir, 0, kind="text")
+    existing = parts.read_parts(spark, log_dir, "value string", kind="text")
     fresh = ingest.permanent_failures(_read(spark, root, tables.FETCH_ATTEMPTS))
     fresh = fresh.join(ingest.logged_attempt_ids(existing), "attempt_id", "left_anti")
     fresh = materialize(fresh.select("attempt_id", *ingest.FAILURE_FIELDS))
-    ingest.log_lines(fresh).write.mode("append").text(log_dir)
+    if not fresh.isEmpty():
+        parts.write_part(ingest.log_lines(fresh), log_dir, max(parts.complete_parts(spark, log_dir)) + 1, kind="text")
     return fresh
 
 

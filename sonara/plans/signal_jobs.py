@@ -80,3 +80,19 @@ def extract_features_job(spark: SparkSession, root: str, out_dir: str | None = N
     sinks.replace_parquet(errors, os.path.join(target, "errors"))
     sinks.replace_parquet(merge_features(features, rows.drop("clip_path")), os.path.join(target, "features"))
     return spark.read.parquet(os.path.join(target, "features"))
+
+
+def match_new_clips_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ten catalog clips nearest to each newly fetched clip.
+
+    The descriptors of both sides and the clips that could not be analysed are written
+    beside the matches.
+    """
+    target = out_dir or output_path(spark, "new_clip_matches")
+    sides = {}
+    for name in (tables.CLIPS, tables.NEW_CLIPS):
+        described, errors = signal.describe_clips(tables.read_table(spark, root, name))
+        sinks.replace_parquet(described, os.path.join(target, f"{name}_descriptors"))
+        sinks.replace_parquet(errors, os.path.join(target, f"{name}_errors"))
+        sides[name] = spark.read.parquet(os.path.join(target, f"{name}_descriptors"))
+    return signal.match_clips(sides[tables.NEW_CLIPS], sides[tables.CLIPS])

@@ -9,17 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sonara.functions import keys
+from sonara.sources.parts import read_parts
 
 TRACKS = "tracks"
 PROCESSED_TRACKS = "processed_tracks"
 AUDIO_FEATURES = "audio_features"
 MEDIA_FILES = "media_files"
 CLIPS = "clips"
+NEW_CLIPS = "new_clips"
 FETCH_ATTEMPTS = "fetch_attempts"
 FAILURE_LOG = "failure_log"
 SEARCH_LOG = "search_log"
@@ -59,39 +61,39 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def parse_failure_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_failure_lines(lines: DataFrame, line_col: str = "line", strings_only: bool = False) -> DataFrame:
     """Parse raw JSON Lines of the failure log.
 
-    A line counts when it is one JSON object (surrounding white space allowed)
-    with ``track_name`` and ``artist_name`` present and non-null. Cut-off, empty
-    and otherwise invalid lines are skipped; extra fields are ignored.
+    A line counts when it is one strict JSON object (surrounding white space allowed)
+    with ``track_name`` and ``artist_name`` present and non-null, and with
+    ``strings_only`` both of them strings. Cut-off, empty and otherwise invalid
+    lines are skipped, as are objects that repeat a key; extra fields are ignored.
     """
-    schema = T.StructType(FAILURE_ENTRY_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
-    text = F.regexp_replace(F.col(line_col), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    parsed = F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    is_object = text.startswith("{") & text.endswith("}")
-    out = (
-        lines.withColumn("_entry", F.when(is_object, parsed))
-        .where(F.col("_entry").isNotNull() & F.col("_entry._corrupt").isNull())
-        .where(F.col("_entry.track_name").isNotNull() & F.col("_entry.artist_name").isNotNull())
-    )
-    return out.select(
-        *[c for c in lines.columns if c != line_col],
-        *[F.col(f"_entry.{f.name}").alias(f.name) for f in FAILURE_ENTRY_SCHEMA.fields],
-    )
+    # The parser stops after the first whole value. Inside both an object and an array,
+    # anything that follows the line's own value is an error.
+    line = F.col(line_col)
+    entry = F.try_parse_json(F.concat(F.lit('{"entry":'), line, F.lit("}")))
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+
+    def field(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get("_entry", f"$.entry.{name}", kind)
+
+    out = lines.withColumn("_entry", F.when(whole, entry))
+    for name in ("track_name", "artist_name"):
+        out = out.where(field(name).isNotNull())
+        if strings_only:
+            out = out.where(F.schema_of_variant(field(name, "variant")) == "STRING")
+    return out.select(*[c for c in lines.columns if c != line_col], *[field(f.name).alias(f.name) for f in FAILURE_ENTRY_SCHEMA.fields])
 
 
-def scan_failure_log(spark: SparkSession, root: str) -> DataFrame:
+def scan_failure_log(spark: SparkSession, root: str, strings_only: bool = False) -> DataFrame:
     """Failure-log entries: line_no, track_name, artist_name, query, error."""
-    return parse_failure_lines(read_table(spark, root, FAILURE_LOG))
+    return parse_failure_lines(read_table(spark, root, FAILURE_LOG), strings_only=strings_only)
 
 
 def read_failure_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Entries of a JSON Lines failure log written as text files (one object per line)."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return parse_failure_lines(lines)
+    """Entries of a JSON Lines failure log that is kept in numbered parts."""
+    return parse_failure_lines(read_parts(spark, path, "value string", kind="text"), "value")
 
 
 AUDIO_EXTENSIONS = ("m4a", "mp3")

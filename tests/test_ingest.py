@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_folder
 from sonara.plans import ingest_jobs
+from sonara.sources import parts
 
 
 def fresh_dir():
@@ -89,6 +90,54 @@ def test_scan_failure_log_matches_a_json_reader(spark):
         assert got == want
 
 
+def test_only_strict_json_objects_with_string_names_count(spark):
+    """Made-up log lines: invalid ones that lenient parsers accept, and valid ones of odd form."""
+    good = '{"track_name":"a","artist_name":"b","error":5}'
+    lines = [good, f" \t{good}\r", good.replace('"', "'"), good + " junk }", good + "," + good, good + "}", good + "]", f"[{good}]", "", None,
+             good[:-1], '{"track_name":1,"artist_name":{"x":2}}', '{"track_name":null,"artist_name":"b"}', '{"track_name":"\\u00e9","artist_name":"b"}']
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    entries = sorted(tuple(r) for r in ingest_jobs.tables.parse_failure_lines(table).collect())
+    strings = [(0, "a", "b", None, "5"), (1, "a", "b", None, "5"), (13, "é", "b", None, None)]
+    assert entries == sorted([*strings, (11, "1", '{"x":2}', None, None)])
+    assert sorted(tuple(r) for r in ingest_jobs.tables.parse_failure_lines(table, strings_only=True).collect()) == strings
+
+
+def part_lines(folder):
+    """Lines of every part, in the order of part and file names."""
+    found = []
+    for part in sorted(os.listdir(folder)):
+        for name in sorted(n for n in os.listdir(os.path.join(folder, part)) if n.startswith("part-")):
+            with open(os.path.join(folder, part, name), encoding="utf-8", newline="\n") as lines:
+                found += lines.read().split("\n")[:-1]
+    return found
+
+
+def test_old_failures_come_first_and_half_written_runs_are_redone(spark):
+    root = data_folder("odd")
+    log_dir = os.path.join(fresh_dir(), "failure_log")
+    entries = ingest_jobs.record_fetch_failures(spark, root, log_dir).count()
+    old = [r["line"] for r in ingest_jobs.tables.read_table(spark, root, "failure_log").orderBy("line_no").collect()]
+    written = part_lines(log_dir)
+    assert written[: len(old)] == old and len(written) == len(old) + entries
+    # A run that stopped half-way has no mark of completion.
+    last = max(p for p in os.listdir(log_dir) if p.startswith("part-"))
+    os.remove(os.path.join(log_dir, last, "_SUCCESS"))
+    assert ingest_jobs.record_fetch_failures(spark, root, log_dir).count() == entries
+    assert parts.read_parts(spark, log_dir, "value string", kind="text").count() == len(written)
+    assert ingest_jobs.record_fetch_failures(spark, root, log_dir).count() == 0
+
+
+def test_a_half_written_manifest_is_built_again(spark):
+    root = data_folder("odd")
+    path = os.path.join(fresh_dir(), "manifest")
+    want = ingest_jobs.build_manifest_job(spark, root, manifest_dir=path).count()
+    (part,) = os.listdir(path)
+    os.remove(os.path.join(path, part, "_SUCCESS"))
+    os.remove(next(os.path.join(d, n) for d, _, names in os.walk(os.path.join(path, part)) for n in names if n.endswith(".parquet")))
+    assert ingest_jobs.build_manifest_job(spark, root, manifest_dir=path).count() == want
+    assert len(os.listdir(path)) == 2
+
+
 def test_record_fetch_failures_appends_once(spark):
     root = data_folder("odd")
     log_dir = os.path.join(fresh_dir(), "failure_log")
@@ -98,7 +147,7 @@ def test_record_fetch_failures_appends_once(spark):
         r["attempt_id"] for r in classified.where(~F.col("transient")).collect()}
     again = ingest_jobs.record_fetch_failures(spark, root, log_dir).collect()
     assert again == []
-    lines = [r["value"] for r in spark.read.text(log_dir).collect()]
+    lines = [r["value"] for r in parts.read_parts(spark, log_dir, "value string", kind="text").collect()]
     old = ingest_jobs.tables.read_table(spark, root, "failure_log").count()
     assert len(lines) == old + len(first)
     # New entries read back through the failure-log reader, so later runs skip them.
