@@ -1,10 +1,10 @@
 """k-means++ seeding, Lloyd iterations, restarts, silhouette and cluster profiles.
 
 Every pass over the points runs on the executors: each partition assigns its
-points and returns per-cluster sums and counts (K x 64 numbers per run), which
-Spark adds up by (run, cluster). Only centroids reach the driver, so the work
-per iteration is one narrow scan plus a tiny aggregate, whatever the catalog
-size. All restarts, and all K of a sweep, advance together in the same pass.
+points and returns per-cluster sums and counts, which one aggregate adds up. Only
+centroids reach the driver, so an iteration is one read of the points plus a small
+aggregate, whatever the catalog size. All restarts, and all K of a sweep, advance
+together in the same pass.
 
 Semantics follow the classic loop: labels come from the centres an iteration
 starts with; the iteration updates the centres (an empty cluster keeps its
@@ -31,9 +31,6 @@ TOL = 1e-4
 N_INIT = 10
 RANDOM_STATE = 42
 SILHOUETTE_SAMPLE = 500
-# Most per-partition partial-sum rows one pass may bring to the driver (each holds
-# one cluster's coordinate sums); beyond it the partials are summed by Spark.
-MAX_COLLECTED_PARTIALS = 20_000
 _MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -53,14 +50,40 @@ def _matrix(series: pd.Series) -> np.ndarray:
 
 def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """n x K squared distances, each summed in position order."""
-    out = np.empty((x.shape[0], centres.shape[0]))
-    for c in range(centres.shape[0]):
-        diff = x - centres[c]
-        acc = np.zeros(x.shape[0])
-        for j in range(x.shape[1]):
-            acc = acc + diff[:, j] * diff[:, j]
-        out[:, c] = acc
-    return out
+    total = np.zeros((len(x), len(centres)))
+    for mine, theirs in zip(x.T, centres.T):
+        total += (mine[:, None] - theirs) ** 2
+    return total
+
+
+def _to_centre(x: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Squared distance of each row to the centre it belongs to, summed in position order."""
+    total = np.zeros(len(x))
+    for mine, theirs in zip(x.T, centres.T):
+        total += (mine - theirs[labels]) ** 2
+    return total
+
+
+def nearest_centres(x: np.ndarray, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """Index of each row's nearest centre, for every set of centres; the lower index wins ties.
+
+    One matrix product gives all distances up to rounding. Rows whose best
+    centres are too close to call are measured again exactly.
+    """
+    every = np.concatenate(runs)
+    size = (x * x).sum(1)
+    rough = size[:, None] + (every * every).sum(1) - 2 * x @ every.T
+    labels, start = [], 0
+    for centres in runs:
+        part = rough[:, start : start + len(centres)]
+        start += len(centres)
+        label = part.argmin(axis=1)
+        margin = 1e-10 * (1 + size + np.abs(centres).max(initial=0) ** 2 * centres.shape[1])
+        close = np.flatnonzero((part <= (part.min(axis=1) + margin)[:, None]).sum(1) > 1)
+        if len(close):
+            label[close] = _sq_dists(x[close], centres).argmin(axis=1)
+        labels.append(label)
+    return labels
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -138,59 +161,37 @@ def _iter_points(batches: Iterator[pd.DataFrame]):
 
 # ------------------------------------------------------------------ passes
 
-def _lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray], width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """One assignment pass for many runs: per run, per-cluster counts and coordinate sums.
+def lloyd_pass(points: DataFrame, runs: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """One assignment pass for many runs: per run, the size and the coordinate sums of each cluster.
 
-    Each partition returns one row per run holding its K counts and K x width
-    sums (row-major), so the rows a pass produces are partitions x runs.
+    The points are read once, whatever their number. Each partition returns the
+    sums of all runs as one array, and one aggregate adds them up by position.
     """
-    payload = {r: np.asarray(c, dtype=np.float64) for r, c in runs.items()}
+    centres = [np.asarray(c, dtype=np.float64) for c in runs.values()]
+    first = np.cumsum([0, *map(len, centres)])
+    width = centres[0].shape[1]
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = {r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
+        total = np.zeros((first[-1], width + 1))
         for _ids, x in _iter_points(batches):
-            for r, centres in payload.items():
-                labels = np.argmin(_sq_dists(x, centres), axis=1)
-                counts, sums = acc[r]
-                counts += np.bincount(labels, minlength=len(centres))
-                np.add.at(sums, labels, x)
-        yield pd.DataFrame({
-            "run": np.asarray(list(acc), dtype=np.int32),
-            "n": [a[0] for a in acc.values()],
-            "s": [a[1].ravel() for a in acc.values()],
-        })
-
-    schema = "run int, n array<long>, s array<double>"
+            member = np.zeros((len(x), first[-1]))
+            for start, labels in zip(first, nearest_centres(x, centres)):
+                member[np.arange(len(x)), start + labels] = 1
+            total += member.T @ np.column_stack([x, np.ones(len(x))])
+        yield pd.DataFrame({"sums": [total.ravel()]})
+
     ship_code(points.sparkSession)
-    partial = _point_columns(points).mapInPandas(step, schema)
-    out: dict[int, tuple[np.ndarray, np.ndarray]] = {
-        r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), width))) for r, c in payload.items()}
-    bound = partial_rows_bound(points, sum(len(c) for c in payload.values()))
-    if bound <= MAX_COLLECTED_PARTIALS:
-        # Per-partition sums (partitions x runs rows of K x width numbers; the bound is
-        # checked above) are added up on the driver, as a tree aggregate would.
-        table = partial.toArrow()
-        for run, n, flat in zip(table.column("run").to_pylist(), table.column("n").to_numpy(zero_copy_only=False),
-                                table.column("s").to_numpy(zero_copy_only=False)):
-            counts, sums = out[run]
-            counts += np.asarray(n, dtype=np.int64)
-            sums += np.asarray(flat, dtype=np.float64).reshape(sums.shape)
-        return out
-    long = partial.select("run", F.posexplode("s").alias("i", "v"))
-    totals = long.groupBy("run", "i").agg(F.sum("v").alias("v"))
-    counted = partial.select("run", F.posexplode("n").alias("cluster", "c")).groupBy("run", "cluster").agg(
-        F.sum("c").alias("c"))
-    for row in counted.collect():
-        out[row["run"]][0][row["cluster"]] = row["c"]
-    for row in totals.collect():
-        sums = out[row["run"]][1]
-        sums[row["i"] // width, row["i"] % width] = row["v"]
-    return out
+    partial = _point_columns(points).mapInPandas(step, "sums array<double>")
+    added = partial.select(F.posexplode("sums").alias("at", "v")).groupBy("at").agg(F.sum("v").alias("v")).toArrow()
+    total = np.zeros(first[-1] * (width + 1))
+    total[added.column("at").to_numpy()] = added.column("v").to_numpy()
+    parts = np.split(total.reshape(-1, width + 1), first[1:-1])
+    return {run: (part[:, width].astype(np.int64), part[:, :width]) for run, part in zip(runs, parts)}
 
 
-def partial_rows_bound(points: DataFrame, clusters_total: int) -> int:
-    """Upper bound on the partial-sum rows of one pass: partitions x (runs x clusters)."""
-    return points.rdd.getNumPartitions() * max(1, clusters_total)
+def moved_centres(old: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; an empty one keeps its centre."""
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], old)
 
 
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int = MAX_ITER, tol: float = TOL,
@@ -200,27 +201,23 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int = MAX_
     if owned:
         points = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _lloyd_runs(points, starts, max_iter, tol, width)
+        return _lloyd_runs(points, starts, max_iter, tol)
     finally:
         if owned:
             points.unpersist()
 
 
-def _lloyd_runs(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int, tol: float,
-                width: int) -> dict[int, LloydResult]:
+def _lloyd_runs(points: DataFrame, starts: dict[int, np.ndarray], max_iter: int, tol: float) -> dict[int, LloydResult]:
     current = {r: np.asarray(c, dtype=np.float64) for r, c in starts.items()}
     results: dict[int, LloydResult] = {}
     active = set(current)
     it = 0
     while active and it < max_iter:
         it += 1
-        stats = _lloyd_pass(points, {r: current[r] for r in active}, width)
+        stats = lloyd_pass(points, {r: current[r] for r in sorted(active)})
         for r in sorted(active):
-            counts, sums = stats[r]
             old = current[r]
-            new = old.copy()
-            filled = counts > 0
-            new[filled] = sums[filled] / counts[filled][:, None]
+            new = moved_centres(old, *stats[r])
             shift = float(np.linalg.norm(new - old))
             current[r] = new
             results[r] = LloydResult(old, new, it, shift < tol)
@@ -239,10 +236,9 @@ def inertias(points: DataFrame, results: dict[int, LloydResult]) -> dict[int, fl
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = dict.fromkeys(payload, 0.0)
         for _ids, x in _iter_points(batches):
-            for r, (lab_c, fin_c) in payload.items():
-                labels = np.argmin(_sq_dists(x, lab_c), axis=1)
-                d2 = _sq_dists(x, fin_c)[np.arange(len(x)), labels]
-                acc[r] += float(d2.sum())
+            labels = nearest_centres(x, [before for before, _ in payload.values()])
+            for (r, (_, after)), label in zip(payload.items(), labels):
+                acc[r] += float(_to_centre(x, after, label).sum())
         yield pd.DataFrame({"run": list(acc), "inertia": list(acc.values())})
 
     ship_code(points.sparkSession)
@@ -260,8 +256,8 @@ def labels_of(points: DataFrame, result: LloydResult) -> DataFrame:
             if pdf.empty:
                 continue
             x = _matrix(pdf["fused"])
-            labels = np.argmin(_sq_dists(x, lab_c), axis=1)
-            d2 = _sq_dists(x, fin_c)[np.arange(len(x)), labels]
+            (labels,) = nearest_centres(x, [lab_c])
+            d2 = _to_centre(x, fin_c, labels)
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "cluster": labels.astype(np.int32), "d2": d2})
 
     ship_code(points.sparkSession)
@@ -310,22 +306,9 @@ def kmeans_pp(points: DataFrame, n_clusters: int, seeds: Sequence[int],
         ship_code(points.sparkSession)
         cands = _point_columns(points).mapInPandas(
             step, "run long, kind string, key double, id long, v array<double>")
-        got: dict[tuple[int, str], dict] = {}
-        if partial_rows_bound(points, 3 * len(seeds)) <= MAX_COLLECTED_PARTIALS:
-            # One candidate per partition, run and kind (bounded above): reduce on the driver.
-            for r in cands.collect():
-                k = (r["run"], r["kind"])
-                prev = got.get(k)
-                if prev is None:
-                    got[k] = {"p": {"id": r["id"], "v": r["v"]}, "order": (r["key"], r["id"]), "total": r["key"]}
-                else:
-                    prev["total"] += r["key"]
-                    if (r["key"], r["id"]) < prev["order"]:
-                        prev["p"], prev["order"] = {"id": r["id"], "v": r["v"]}, (r["key"], r["id"])
-        else:
-            picked = cands.groupBy("run", "kind").agg(
-                F.min_by(F.struct("id", "v"), F.struct("key", "id")).alias("p"), F.sum("key").alias("total"))
-            got = {(r["run"], r["kind"]): {"p": r["p"], "total": r["total"]} for r in picked.collect()}
+        picked = cands.groupBy("run", "kind").agg(
+            F.min_by(F.struct("id", "v"), F.struct("key", "id")).alias("p"), F.sum("key").alias("total"))
+        got = {(r["run"], r["kind"]): {"p": r["p"], "total": r["total"]} for r in picked.collect()}
         for s in seeds:
             total = got[(s, "t")]["total"] if (s, "t") in got else 0.0
             kind = "w" if draw > 0 and total > 0 else "u"
@@ -432,23 +415,11 @@ def predict(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return labels_of(points, LloydResult(fixed, fixed, 0))
 
 
-def update(points: DataFrame, labels: DataFrame, centres: np.ndarray, width: int = 64) -> DataFrame:
-    """New centres: mean of each cluster's points; an empty cluster keeps its old centre."""
-    spark = points.sparkSession
-    labelled = points.join(labels.select("id", "cluster"), "id")
-    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    values = labelled.select("cluster", F.posexplode("fused").alias("pos", "v"))
-    # One mean per (cluster, position), then each cluster's width values in position order.
-    sums = values.groupBy("cluster", "pos").agg(F.avg("v").alias("m")).groupBy("cluster").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "m"))), lambda e: e["m"]).alias("mean"))
-    old = spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(centres)], "cluster int, old array<double>")
-    joined = old.join(sums, "cluster", "left").join(sizes, "cluster", "left")
-    return joined.select(
-        "cluster",
-        F.when(F.col("size").isNull(), F.col("old")).otherwise(F.col("mean")).alias("centre"),
-        F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
-    )
+def update(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(cluster, centre, size): the mean of the points nearest to each centre; an empty cluster keeps its old centre."""
+    sizes, sums = lloyd_pass(points, {0: centres})[0]
+    rows = [(i, c, int(n)) for i, (c, n) in enumerate(zip(moved_centres(centres, sizes, sums).tolist(), sizes))]
+    return points.sparkSession.createDataFrame(rows, "cluster int, centre array<double>, size long")
 
 
 def centres_frame(spark, centres: np.ndarray) -> DataFrame:

@@ -32,9 +32,7 @@ def kmeans_predict_job(spark: SparkSession, root: str, k: int = DEFAULT_K) -> Da
 
 
 def kmeans_update_job(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
-    points = common.fused_points(spark, root)
-    centres = built_centres(spark, root, k)
-    return clustering.update(points, clustering.predict(points, centres), centres)
+    return clustering.update(common.fused_points(spark, root), built_centres(spark, root, k))
 
 
 def kmeans_inertia_job(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -26,31 +28,16 @@ def test_lloyd_worked_example(spark):
     assert clustering.inertias(pts, {0: res})[0] == pytest.approx(1.0)
 
 
-def test_two_distant_blobs_get_pure_labels(spark):
-    rng = np.random.default_rng(1)
-    x = blobs(rng, [np.zeros(3), np.full(3, 50.0)], 40, 0.5)
-    pts = points_frame(spark, x)
-    fitted = clustering.fit(pts, 2, n_init=3)
-    labels = {r["id"]: r["cluster"] for r in clustering.labels_of(pts, fitted.result).collect()}
-    first = {labels[i] for i in range(40)}
-    second = {labels[i] for i in range(40, 80)}
-    assert len(first) == 1 and len(second) == 1 and first != second
-
-
-def test_inertia_does_not_rise_with_k(spark):
-    rng = np.random.default_rng(2)
-    pts = points_frame(spark, rng.standard_normal((120, 4)))
-    inertias = [clustering.fit(pts, k, n_init=3).inertia for k in (2, 5, 10)]
-    assert inertias[0] >= inertias[1] >= inertias[2]
-
-
-def test_labels_and_centres_have_the_right_shape(spark):
-    rng = np.random.default_rng(3)
-    pts = points_frame(spark, rng.standard_normal((60, 5)))
-    fitted = clustering.fit(pts, 4, n_init=2)
-    assert fitted.result.centres.shape == (4, 5)
-    labels = clustering.labels_of(pts, fitted.result).collect()
-    assert len(labels) == 60 and all(0 <= r["cluster"] < 4 for r in labels)
+def test_fit_finds_the_best_split_of_a_small_set(spark):
+    """Against the inertia of every possible assignment of seven points to three clusters."""
+    x = np.array([[0.0, 0.0], [0.0, 1.0], [9.0, 0.0], [9.0, 1.0], [10.0, 0.5], [4.0, 30.0], [5.0, 30.0]])
+    best = min(
+        sum(((x[np.array(split) == k] - x[np.array(split) == k].mean(0)) ** 2).sum() for k in set(split))
+        for split in itertools.product(range(3), repeat=len(x)))
+    fitted = clustering.fit(points_frame(spark, x), 3, n_init=5)
+    assert fitted.inertia == pytest.approx(best) and fitted.result.centres.shape == (3, 2)
+    labels = [r["cluster"] for r in clustering.labels_of(points_frame(spark, x), fitted.result).orderBy("id").collect()]
+    assert [len({*labels[a:b]}) for a, b in ((0, 2), (2, 5), (5, 7), (0, 7))] == [1, 1, 1, 3]
 
 
 def test_kmeans_pp_draws_distinct_points(spark):
@@ -59,45 +46,21 @@ def test_kmeans_pp_draws_distinct_points(spark):
     assert sorted(ids[7]) == list(range(10))
 
 
-def brute_silhouette(x, labels):
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
-    out = []
-    for i in range(len(x)):
-        own = labels == labels[i]
-        own[i] = False
-        others = [c for c in np.unique(labels) if c != labels[i]]
-        if not own.any() or not others:
-            out.append(0.0)
-            continue
-        a = d[i, own].mean()
-        b = min(d[i, labels == c].mean() for c in others)
-        m = max(a, b)
-        out.append((b - a) / m if m > 0 else 0.0)
-    return float(np.mean(out))
-
-
 def test_silhouette_worked_example(spark):
     pts = points_frame(spark, [[0.0], [1.0], [4.0], [5.0]])
     got = clustering.silhouette_scores(pts, {0: np.array([[0.5], [4.5]])}).first()["silhouette"]
     assert got == pytest.approx(47 / 63)
 
 
-def test_silhouette_matches_brute_force_and_range(spark):
-    rng = np.random.default_rng(4)
-    x = blobs(rng, [np.zeros(2), np.full(2, 6.0), np.array([6.0, -6.0])], 30, 1.0)
-    pts = points_frame(spark, x)
-    centres = np.array([[0.0, 0.0], [6.0, 6.0], [6.0, -6.0]])
-    labels = np.argmin(((x[:, None, :] - centres[None]) ** 2).sum(-1), axis=1)
-    got = clustering.silhouette_scores(pts, {0: centres}).first()["silhouette"]
-    assert -1.0 <= got <= 1.0
-    assert got == pytest.approx(brute_silhouette(x, labels))
-    assert got > 0.5
+def test_silhouette_of_uneven_clusters(spark):
+    """Points 0 and 2 together, 6 alone, 9 and 10 together.
 
-
-def test_singleton_cluster_scores_zero(spark):
-    pts = points_frame(spark, [[0.0], [10.0], [11.0]])
-    got = clustering.silhouette_scores(pts, {0: np.array([[0.0], [10.5]])}).first()["silhouette"]
-    assert got == pytest.approx(brute_silhouette(np.array([[0.0], [10.0], [11.0]]), np.array([0, 1, 1])))
+    Point 0: own 2, nearest other 6, so 4/6. Point 2: own 2, other 4, so 2/4. Point 6 is alone: 0.
+    Point 9: own 1, other 3, so 2/3. Point 10: own 1, other 4, so 3/4.
+    """
+    pts = points_frame(spark, [[0.0], [2.0], [6.0], [9.0], [10.0]])
+    got = clustering.silhouette_scores(pts, {0: np.array([[1.0], [6.0], [9.5]])}).first()["silhouette"]
+    assert got == pytest.approx((4 / 6 + 2 / 4 + 0 + 2 / 3 + 3 / 4) / 5)
 
 
 def test_pca_project_worked_example(spark):
@@ -146,18 +109,32 @@ def test_cluster_description_format(spark):
             assert genre == genre.upper() and pct.endswith("%") and pct[:-1].isdigit()
 
 
-def test_large_partial_path_gives_the_same_fit(spark, monkeypatch):
+def test_a_pass_reads_the_points_once(spark):
+    """Also for many runs over many partitions, and with the sums of a plain assignment."""
     rng = np.random.default_rng(6)
-    pts = points_frame(spark, rng.standard_normal((150, 3))).repartition(4)
-    starts = {0: rng.standard_normal((5, 3)), 1: rng.standard_normal((4, 3))}
-    small = clustering.lloyd(pts, starts, 50, 1e-6, width=3)
-    seeded_small = clustering.kmeans_pp(pts, 4, [3], width=3)[1]
-    monkeypatch.setattr(clustering, "MAX_COLLECTED_PARTIALS", 0)
-    large = clustering.lloyd(pts, starts, 50, 1e-6, width=3)
-    for r in starts:
-        assert large[r].iterations == small[r].iterations
-        assert np.allclose(large[r].centres, small[r].centres)
-    assert clustering.kmeans_pp(pts, 4, [3], width=3)[1] == seeded_small
+    x = rng.standard_normal((150, 3))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    points = points_frame(spark, x).repartition(13).mapInPandas(counted, "id long, fused array<double>")
+    runs = {r: rng.standard_normal((3 + r, 3)) for r in range(6)}
+    passed = clustering.lloyd_pass(points, runs)
+    assert reads.value == 150
+    for r, centres in runs.items():
+        labels = ((x[:, None] - centres) ** 2).sum(-1).argmin(1)
+        assert passed[r][0].tolist() == np.bincount(labels, minlength=len(centres)).tolist()
+        assert np.allclose(passed[r][1], [x[labels == k].sum(0) for k in range(len(centres))])
+
+
+def test_near_ties_go_to_the_lower_centre():
+    """Far from the origin a matrix product alone cannot tell these centres apart."""
+    x = np.array([[1e6, 0.0], [1e6 + 0.4, 0.0], [1e6 + 0.6, 0.0]])
+    centres = np.array([[1e6 + 1, 0.0], [1e6, 0.0], [1e6, 0.0], [1e6 - 1, 0.0]])
+    assert clustering.nearest_centres(x, [centres, centres[::-1]])[0].tolist() == [1, 1, 0]
 
 
 def test_fit_reusing_sweep_runs_equals_a_fresh_fit(spark):
@@ -206,3 +183,27 @@ def test_playlist_tables_agree(spark):
         members = np.array([r["coords"] for r in rows if r["cluster"] == c["cluster"]])
         if len(members):
             assert np.allclose(members.mean(axis=0), c["coords"], atol=1e-6)
+
+
+def test_top_categories_previews_and_loadings(spark):
+    """Ranks and ties on a made-up table of three clusters."""
+    genres = ["pop"] * 3 + ["rap", "edm", "rock", "latin"] + [None] * 2 + ["rap"]
+    rows = [(i, f"t{i}", "a", g, 0 if i < 9 else 2) for i, g in enumerate(genres)] + [(20 + i, "x", "b", "edm", 1) for i in range(12)]
+    table = spark.createDataFrame(rows, "id long, track_name string, track_artist string, playlist_genre string, cluster int")
+    labels, master = table.select("id", "cluster"), table.drop("cluster")
+    top = clustering.cluster_top_categories(clustering.cluster_category_mix(labels, master))
+    assert sorted((r["cluster"], r["rank"], r["playlist_genre"], round(r["share"], 6)) for r in top.collect()) == [
+        (0, 1, "pop", round(3 / 7, 6)), (0, 2, "edm", round(1 / 7, 6)), (0, 3, "latin", round(1 / 7, 6)), (0, 4, "rap", round(1 / 7, 6)),
+        (1, 1, "edm", 1.0), (2, 1, "rap", 1.0)]
+    preview = sorted((r["cluster"], r["position"], r["id"]) for r in clustering.cluster_preview(labels, master).collect())
+    assert preview == [(0, i + 1, i) for i in range(9)] + [(1, i + 1, 20 + i) for i in range(10)] + [(2, 1, 9)]
+
+
+def test_top_loadings_keep_their_sign_and_break_ties_by_position(spark):
+    loadings = [0.0] * 64
+    for place, value in ((3, -0.5), (7, 0.5), (0, 0.9), (63, -0.7), (10, 0.1), (11, 0.1), (40, -0.2), (30, 0.3), (31, 0.01)):
+        loadings[place] = value
+    model = spark.createDataFrame([(2, loadings)], "pc int, loadings array<double>")
+    assert [tuple(r) for r in pca.top_loadings(model).orderBy("rank").collect()] == [
+        (2, 1, "danceability", 0.9), (2, 2, "spec_contrast_7", -0.7), (2, 3, "acousticness", -0.5), (2, 4, "tempo", 0.5),
+        (2, 5, "mfcc10_std", 0.3), (2, 6, "chroma_F#", -0.2), (2, 7, "mfcc3_mean", 0.1), (2, 8, "mfcc4_mean", 0.1)]

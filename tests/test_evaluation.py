@@ -111,3 +111,19 @@ def test_sweep_ablation_precision_and_summary(spark):
     prec = evaluation_jobs.precision_at_k_job(spark, root).collect()
     assert sorted(r["mode"] for r in prec) == ["cos_only", "hybrid", "mse_only"]
     assert all(0.0 <= r["precision"] <= 1.0 for r in prec)
+
+
+def test_pair_scores_by_hand(spark):
+    """Metadata 0.2 apart in every value; audio at a right angle, equal, and one of them silent."""
+    axis = [[float(i == k) for i in range(56)] for k in range(2)]
+    space = spark.createDataFrame(
+        [(1, [0.1] * 8, axis[0]), (2, [0.3] * 8, axis[1]), (3, [0.1] * 8, axis[0]), (4, [0.1] * 8, [0.0] * 56)],
+        "id long, meta array<double>, audio array<double>")
+    pairs = spark.createDataFrame([("same", 0, 1, 2), ("same", 1, 1, 3), ("random", 0, 4, 3)], "kind string, pair_id long, left_id long, right_id long")
+    got = {(r["kind"], r["pair_id"], r["mode"]): r["score"] for r in evaluation.score_pairs(pairs, space, lam=0.5).collect()}
+    want = {("same", 0): (0.04, 1), ("same", 1): (0, 0), ("random", 0): (0, 1)}
+    assert len(got) == 9
+    for (kind, pair), (meta, sound) in want.items():
+        assert got[kind, pair, "mse_only"] == pytest.approx(meta)
+        assert got[kind, pair, "cos_only"] == pytest.approx(sound)
+        assert got[kind, pair, "hybrid"] == pytest.approx(meta + 0.5 * sound)
