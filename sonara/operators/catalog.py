@@ -33,6 +33,16 @@ def keep_first(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
     return picked.select(*[F.col(c) for c in key_cols], *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def first_rows(df: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key as in ``keep_first``, for wide rows whose ``order`` values are unique and not null.
+
+    Only key and order are aggregated. The winning rows are then fetched by their
+    order value with a hash join, so wide columns are neither sorted nor carried along.
+    """
+    first = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
+    return df.join(first.hint("shuffle_hash"), order, "left_semi").select(*df.columns)
+
+
 def with_safe_name(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("safe_name", keys.safe_key("track_name", "track_artist"))
 
@@ -89,13 +99,18 @@ def register_extracted(tracks: DataFrame, processed: DataFrame, features: DataFr
 
 
 def master_candidates(processed: DataFrame, features: DataFrame) -> DataFrame:
-    """Processed lines joined to features by safe key, one row per key, before validation."""
-    keyed = with_safe_name(processed.select("line_no", *CATALOG_COLUMNS)).where(F.col("safe_name").isNotNull())
-    first_line = keep_first(keyed, "safe_name", "line_no")
-    first_features = keep_first(
-        features.select("row_no", F.col("track_id").alias("safe_name"), "embedding"), "safe_name", "row_no"
-    )
-    joined = first_line.join(first_features.drop("row_no"), "safe_name", "inner")
+    """Processed lines joined to features by safe key, one row per key, before validation.
+
+    The row numbers that win (``line_no`` and ``row_no``, each unique) are found on narrow
+    columns. Only then are the rows fetched by these numbers with hash joins, so
+    vectors are never sorted and lose no time in an aggregate.
+    """
+    lines = with_safe_name(processed.select("line_no", "track_name", "track_artist")).where(F.col("safe_name").isNotNull())
+    first_line = lines.groupBy("safe_name").agg(F.min("line_no").alias("line_no"))
+    first_row = features.groupBy(F.col("track_id").alias("safe_name")).agg(F.min("row_no").alias("row_no"))
+    chosen = first_line.join(first_row, "safe_name")
+    known = processed.select("line_no", *CATALOG_COLUMNS).join(chosen.hint("shuffle_hash"), "line_no")
+    joined = features.select("row_no", "embedding").join(known.hint("shuffle_hash"), "row_no")
     return joined.select(F.col("line_no").alias("id"), *CATALOG_COLUMNS, "safe_name", "embedding")
 
 

@@ -199,6 +199,20 @@ def match_external(external_audio: DataFrame, space: DataFrame, k: int = 10, key
     return hits.select(F.col("query_id").alias(key), "rank", "id", F.col("score").alias("distance"))
 
 
+def match_tracks(tracks: DataFrame, published: DataFrame, lam: float = 0.1, k: int = 10) -> DataFrame:
+    """The k published tracks most similar to each outside track: line_no, rank, id, score, meta_dist, emb_dist.
+
+    ``tracks``: line_no (unique), safe_name, and meta and audio in the published space.
+    ``published``: id, safe_name (unique), meta, audio. A published track of the same safe name is no match.
+    """
+    same = published.select(F.col("id").alias("exclude_id"), "safe_name")
+    queries = tracks.join(same, "safe_name", "left").select(
+        F.col("line_no").alias("query_id"), "exclude_id", F.col("meta").alias("q_meta"), F.col("audio").alias("q_audio"),
+        F.lit(1.0).alias("w_meta"), F.lit(float(lam)).alias("w_emb"), F.lit(None).cast("string").alias("genre"), F.lit(int(k)).alias("k"))
+    hits = top_k_search(queries, published.withColumn("playlist_genre", F.lit(None).cast("string")))
+    return hits.withColumnRenamed("query_id", "line_no")
+
+
 def triplet_check(checks: DataFrame, master: DataFrame, space: DataFrame) -> DataFrame:
     """Whether song A is strictly closer to B than to C, with both scores and their parts.
 

@@ -70,7 +70,7 @@ def unprocessed_items_job(spark: SparkSession, root: str) -> DataFrame:
 def dedup_keep_first_job(spark: SparkSession, root: str) -> DataFrame:
     """First feature row (lowest row_no) per key, whatever its vector holds."""
     f = _read(spark, root, tables.AUDIO_FEATURES)
-    return catalog.keep_first(f, "track_id", "row_no").select("row_no", "track_id", "embedding")
+    return catalog.first_rows(f, "track_id", "row_no").select("row_no", "track_id", "embedding")
 
 
 def append_if_absent_job(spark: SparkSession, root: str) -> DataFrame:

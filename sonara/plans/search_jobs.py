@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonara.functions import vectors
-from sonara.operators import requests, search, space
+from sonara.functions.names import METADATA_COLUMNS
+from sonara.operators import catalog, requests, search, space
 from sonara.plans import common
-from sonara.session import output_path
-from sonara.sources import sinks, tables
+from sonara.session import materialize, output_path
+from sonara.sources import parts, sinks, tables
 
 PAIR_LEFT_ROWS = 20
 
@@ -184,8 +185,71 @@ def search_log_recommendations_job(spark: SparkSession, root: str, out_dir: str
     return answers
 
 
+def publish_catalog(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, space.FeatureStats]:
+    """The searchable catalog and its statistics, written to ``folder`` unless they are there already, and read back."""
+    tracks, stats = os.path.join(folder, "tracks"), os.path.join(folder, "statistics")
+    if 0 not in parts.complete_parts(spark, stats):
+        built = common.load_catalog(spark, root)
+        parts.write_part(built.space.join(built.master.select("id", "safe_name"), "id"), tracks, 0)
+        parts.write_part(spark.createDataFrame(built.stats.to_rows(), space.STATS_SCHEMA), stats, 0)
+    rows = sorted(spark.read.parquet(parts.complete_parts(spark, stats)[0]).collect())
+    published = spark.read.parquet(parts.complete_parts(spark, tracks)[0])
+    return published, space.FeatureStats(tuple(r["mean"] for r in rows), tuple(r["std"] for r in rows))
+
+
+def new_track_matches_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ten published tracks most similar to each newly extracted track.
+
+    New tracks are the catalog lines whose audio has features but which are not registered yet.
+    The search reads only the published tables, so new tracks change neither the
+    statistics nor each other's matches. Those without valid values are written to ``rejects``.
+    """
+    target = out_dir or output_path(spark, "new_track_matches")
+    published, stats = publish_catalog(spark, root, os.path.join(target, "published"))
+    features = tables.read_table(spark, root, tables.AUDIO_FEATURES)
+    grown = catalog.register_extracted(
+        tables.read_table(spark, root, tables.TRACKS), tables.read_table(spark, root, tables.PROCESSED_TRACKS), features)
+    first = features.groupBy(F.col("track_id").alias("safe_name")).agg(F.min("row_no").alias("row_no"))
+    new = catalog.with_safe_name(grown.where("new")).join(first, "safe_name", "left").join(
+        features.select("row_no", "embedding"), "row_no", "left")
+    checked = materialize(new.select("line_no", "safe_name", "embedding", *METADATA_COLUMNS, catalog.rejection_reason().alias("reason")))
+    sinks.replace_parquet(checked.where("reason is not null").select("line_no", "safe_name", "reason"), os.path.join(target, "rejects"))
+    good = space.metadata_vector(checked.where("reason is null"))
+    return search.match_tracks(space.l2_normalize(space.standardize(good, stats)), published)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+NEW_TRACK_MATCHES_SQL = common.catalog_sql(f"""
+SELECT line_no, rank, id, score, meta_dist, emb_dist FROM (
+  SELECT *, meta_dist + 0.1 * emb_dist AS score,
+         (row_number() OVER (PARTITION BY line_no ORDER BY meta_dist + 0.1 * emb_dist, id))::INTEGER AS rank
+  FROM (
+    SELECT n.line_no, s.id, {common.mse_sql('n.meta', 's.meta')} AS meta_dist, {common.cos_dist_sql('n.z', 's.audio')} AS emb_dist
+    FROM new_vectors n JOIN space s ON true JOIN master m ON m.id = s.id AND m.safe_name <> n.safe_name))
+WHERE rank <= 10
+""", f"""
+todo AS (
+  SELECT *, {common.SAFE_KEY_SQL_EXPR.format(t="track_name", a="track_artist")} AS safe_name FROM tracks
+  WHERE track_id NOT IN (SELECT track_id FROM processed_tracks)
+),
+added AS (
+  SELECT * FROM todo WHERE track_id IN (SELECT track_id FROM todo WHERE safe_name IN (SELECT track_id FROM audio_features))
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_no) = 1
+),
+new_values AS (
+  SELECT l.line_no, unnest(f.embedding)::DOUBLE AS v, generate_subscripts(f.embedding, 1) - 1 AS pos
+  FROM added l JOIN first_features f USING (safe_name)
+  WHERE len(f.embedding) = 56 AND list_bool_and(list_transform(f.embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+new_vectors AS (
+  SELECT a.line_no, a.safe_name, z.z,
+         [a.danceability, a.energy, a.speechiness, a.acousticness, a.instrumentalness, a.liveness, a.valence, a.tempo / 200.0] AS meta
+  FROM added a JOIN (
+    SELECT line_no, list((v - mean) / std ORDER BY pos) AS z FROM new_values JOIN stats USING (pos) GROUP BY line_no) z USING (line_no)
+  WHERE list_bool_and(list_transform(meta, lambda x: x IS NOT NULL AND isfinite(x)))
+)""")
+
 _PAIRS = """
 pairs AS (
   SELECT l.id AS left_id, r.id AS right_id, l.meta AS lm, r.meta AS rm, l.audio AS la, r.audio AS ra

@@ -65,7 +65,7 @@ def merge_features(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Existing keys keep their first (lowest row_no) row; new keys are appended; keys end unique."""
     from sonara.operators import catalog
 
-    old = catalog.keep_first(existing.select("row_no", "track_id", "embedding"), "track_id", "row_no")
+    old = catalog.first_rows(existing.select("row_no", "track_id", "embedding"), "track_id", "row_no")
     fresh = new_rows.join(old.select("track_id"), "track_id", "left_anti")
     return old.select("track_id", F.lit(True).alias("from_existing"), "embedding").unionByName(
         fresh.select("track_id", F.lit(False).alias("from_existing"), "embedding"))

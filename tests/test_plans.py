@@ -6,7 +6,9 @@ import os
 import tempfile
 
 from conftest import data_folder
+from sonara.operators import catalog
 from sonara.plans import catalog_jobs, ingest_jobs
+from sonara.sources import tables
 
 
 def plan_of(df) -> str:
@@ -32,3 +34,12 @@ def test_media_scan_pushes_its_filters(spark):
     plan = plan_of(ingest_jobs.scan_media_files_job(spark, data_folder("sf0.01")))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "length" in pushed
+
+
+def test_vectors_are_never_sorted(spark):
+    root = data_folder("sf0.01")
+    features = tables.read_table(spark, root, "audio_features")
+    for rows in (catalog.master_candidates(tables.read_table(spark, root, "processed_tracks"), features),
+                 catalog.first_rows(features, "track_id", "row_no")):
+        plan = plan_of(rows)
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortOrder", "")
