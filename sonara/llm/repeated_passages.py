@@ -118,7 +118,8 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         likely_in(windows, F.col("context"), several.select("context"))
         .join(several.withColumnRenamed("first", "doc"), ["seed", "context", "doc"]).dropDuplicates(["seed", "context"])
         .select("seed", "context", F.col("doc").alias("first"), F.posexplode("windows").alias("step", "window")), "extended")
-    earliest = extended.groupBy("seed", "window").agg(F.min("first").alias("earliest"))
+    # Stored, so that the join below is planned by itself and a window of very many contexts can be split.
+    earliest = saved(extended.groupBy("seed", "window").agg(F.min("first").alias("earliest")), "earliest")
     steps = extended.join(earliest, ["seed", "window"]).groupBy("seed", "context").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("step", "earliest"))), lambda s: s["earliest"]).alias("steps"))
 

@@ -18,6 +18,7 @@ from sonara.sources.tables import read_table
 
 REVISIT_FROM = 100
 FILE_RECORDS = 2000
+PIECE = 1 << 16
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -86,63 +87,96 @@ def member(data: bytes) -> bytes:
 def _repack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            offset, rows, held = 0, [], 0
+            number, rows, held = 0, [], 0
             with gzip.open(io.BytesIO(content)) as stream:
                 while record := read_record(stream):
                     packed = member(record[2])
-                    rows.append((path, offset, len(packed), record[0]["WARC-Record-ID"], packed))
-                    offset, held = offset + len(packed), held + len(packed)
+                    rows.append((path, number, packed))
+                    number, held = number + 1, held + len(packed)
                     if held > 4 << 20:
-                        yield pd.DataFrame(rows, columns=["source", "offset", "length", "record_id", "member"])
+                        yield pd.DataFrame(rows, columns=["source", "number", "member"])
                         rows, held = [], 0
-            yield pd.DataFrame(rows, columns=["source", "offset", "length", "record_id", "member"])
+            yield pd.DataFrame(rows, columns=["source", "number", "member"])
+
+
+def members_of(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and inflated bytes of each record's member; an empty member counts with the one before it."""
+    start, end, held = 0, 0, b""
+    while end < len(content):
+        inflater, at, parts = zlib.decompressobj(31), end, []
+        while not inflater.eof:
+            if at >= len(content):
+                raise ValueError("archive cut off inside a member")
+            parts.append(inflater.decompress(content[at : at + PIECE]))
+            at = min(at + PIECE, len(content))
+        data = b"".join(parts)
+        if data and held:
+            yield start, end - start, held
+        if data:
+            start, held = end, data
+        end = at - len(inflater.unused_data)
+    if held:
+        yield start, end - start, held
+
+
+def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for archive, content in zip(batch["archive"], batch["content"]):
+            rows = [(archive, start, length, read_record(io.BytesIO(data))[0]["WARC-Record-ID"]) for start, length, data in members_of(content)]
+            yield pd.DataFrame(rows, columns=["archive", "offset", "length", "record_id"])
+
+
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/archives")
+    return files.select(F.regexp_extract("path", r"archive=(-?\d+)", 1).cast("long").alias("archive"), "content")
 
 
 def normalise_archives(spark: SparkSession, monolithic: str, path: str) -> DataFrame:
     """Rewrite each archive under ``monolithic`` with one gzip member per record; returns the index.
 
-    Each whole-file stream is inflated once, record by record. Archives go to
-    ``path``/archives, the index (archive, offset, length, record_id) to
-    ``path``/index: reading ``length`` bytes at ``offset`` gives one record. Files
-    without records give no rows. An archive must fit in one task's memory while
-    packed, so cut larger crawls into files of usual size (about 1 GB) first.
+    Each whole-file stream is inflated once, record by record, and written by the
+    task that reads it, so no archive is shuffled. Archives go to ``path``/archives, the
+    index (archive, offset, length, record_id) to ``path``/index: reading ``length`` bytes
+    at ``offset`` gives one record. Files without records give no rows, and records with
+    equal ids one row each. An archive must fit in one task's memory while packed, so cut
+    larger crawls into files of usual size (about 1 GB) first.
     """
     ship_code(spark)
     files = spark.read.format("binaryFile").load(monolithic).select("path", "content")
-    packed = saved(files.mapInPandas(_repack, "source string, offset long, length long, record_id string, member binary"), "members")
-    name = F.xxhash64("source")
+    packed = files.mapInPandas(_repack, "source string, number long, member binary")
     # Every member ends in a zero byte; written as the line end, it joins the members without a gap.
-    lines = packed.withColumn("archive", name).select("archive", "offset", F.expr("substring(member, 1, length(member) - 1)").cast("string").alias("value"))
-    lines.repartition("archive").sortWithinPartitions("archive", "offset").select("archive", "value").write.partitionBy(
+    lines = packed.select(F.xxhash64("source").alias("archive"), "number", F.expr("substring(member, 1, length(member) - 1)").cast("string").alias("value"))
+    lines.sortWithinPartitions("archive", "number").select("archive", "value").write.partitionBy(
         "archive").option("lineSep", "\0").text(f"{path}/archives")
-    packed.select(name.alias("archive"), "offset", "length", "record_id").write.parquet(f"{path}/index")
+    _archives(spark, path).mapInPandas(_index, "archive long, offset long, length long, record_id string").write.parquet(f"{path}/index")
     return spark.read.parquet(f"{path}/index")
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["page", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "offset", "length", "page", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     for batch in batches:
-        for content, entries in zip(batch["content"], batch["entries"]):
+        for archive, content in zip(batch["archive"], batch["content"]):
             rows = []
-            for entry in entries:
-                data = zlib.decompress(content[entry["offset"] : entry["offset"] + entry["length"]], 31)
+            for start, length, data in members_of(content):
                 headers, body, _ = read_record(io.BytesIO(data))
                 digest, size = headers["WARC-Payload-Digest"].removeprefix("sha256:"), int(headers["X-Payload-Length"])
                 if headers["WARC-Type"] == "response" and (hashlib.sha256(body).hexdigest(), len(body)) != (digest, size):
                     raise ValueError(f"payload of {headers['WARC-Record-ID']} does not match its digest")
                 page, origin = (headers.get(h, "").removeprefix("<urn:page:").removesuffix(">") or None for h in ("WARC-Record-ID", "WARC-Refers-To"))
-                rows.append((page, size, digest, headers["WARC-Type"], origin))
+                rows.append((archive, start, length, page, size, digest, headers["WARC-Type"], origin))
             yield pd.DataFrame(rows, columns=columns)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of normalised archives, each cut out by its index entry and checked against its digest."""
+    """Records of normalised archives that their index lists, each checked against its digest.
+
+    Members are read where their archive is. Only what describes them is joined to the index.
+    """
     ship_code(spark)
-    entries = spark.read.parquet(f"{path}/index").groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("entries"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/archives").select(
-        F.regexp_extract("path", r"archive=(-?\d+)", 1).cast("long").alias("archive"), "content")
-    return files.join(entries, "archive").select("content", "entries").mapInPandas(
-        _members, "page string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    found = _archives(spark, path).mapInPandas(
+        _records, "archive long, offset long, length long, page string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    listed = spark.read.parquet(f"{path}/index").select("archive", "offset", "length")
+    return found.join(listed, ["archive", "offset", "length"]).drop("archive", "offset", "length")
 
 
 def archive_pages_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
@@ -21,7 +22,7 @@ from sonara.llm.neighbours import audited_recall, linked_vectors
 from sonara.llm.ngram_join import similar_texts
 from sonara.llm.quality import fit_grades, grade_documents
 from sonara.llm.toxicity import fit_tagger, score_toxicity
-from sonara.llm.warc import normalise_archives, page_records, read_archives, write_monolithic
+from sonara.llm.warc import member, members_of, normalise_archives, page_records, read_archives, write_monolithic
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -168,7 +169,12 @@ def test_archives_round_trip(spark, tmp_path):
     table = spark.createDataFrame([(k, f"http://a/{k}", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
     write_monolithic(page_records(table), f"{tmp_path}/whole")
     index = normalise_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/members")
-    assert index.count() == len(pages)
+    entries = index.collect()
+    assert len(entries) == len(pages)
+    for entry in entries:
+        (archive,) = (tmp_path / "members" / "archives" / f"archive={entry.archive}").glob("part-*")
+        record = gzip.decompress(archive.read_bytes()[entry.offset : entry.offset + entry.length])
+        assert f"WARC-Record-ID: {entry.record_id}\r\n".encode() in record
     got = {int(r.page): r for r in read_archives(spark, f"{tmp_path}/members").collect()}
     for k, page in enumerate(pages):
         data = (page or "").encode()
@@ -176,6 +182,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert {k: r.refers_to for k, r in got.items() if r.record_type == "revisit"} == {1: "0"}
 
 
+def test_members_of_any_ending_are_found():
+    """A member of 16 MB and more gets an empty member behind it, which belongs to the same record."""
+    records = [b"a" * 70_000, b"b" * (1 << 24), b"c"]
+    packed = [member(r) for r in records]
+    found = list(members_of(b"".join(packed)))
+    assert [data for *_, data in found] == records and [n for _, n, _ in found] == [len(p) for p in packed]
+    assert all(p[-1] == 0 for p in packed)
+    with pytest.raises(ValueError):
+        list(members_of(packed[0][:-9]))
+
+
 def test_entities_and_the_terms_that_reveal_them(spark):
     text = "mail a.b@c.example or +44 20 7946 0958, host 10.0.0.1 not 10.0.0.999, card 4111 1111 1111 1111"
     assert [text[a:b] for _, a, b in find_entities(text)] == ["a.b@c.example", "10.0.0.1", "4111 1111 1111 1111", "+44 20 7946 0958"]
