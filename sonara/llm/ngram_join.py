@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sonara.llm.components import connected_components
 from sonara.llm.shingles import mix, shingle_set
 from sonara.llm.stages import likely_in, saved
+from sonara.llm.words import text_blocks
 from sonara.session import ship_code
 from sonara.sources.tables import read_table
 
@@ -22,6 +23,7 @@ MISS = 1e-4
 FEW_GROUPS, REGROUPED = 16, 4
 COORDINATES = 64
 LEAF = 64
+LEAF_SHINGLES = 1 << 16
 
 
 def size_classes(n: int, similarity: float) -> set[int]:
@@ -65,7 +67,7 @@ def routes(grams: np.ndarray, similarity: float) -> np.ndarray:
 
 def _sketches(words: int, similarity: float):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_blocks(batches):
             sets = [shingle_set(t, words) for t in batch["text"]]
             own = np.array([np.bitwise_xor.reduce(mix(grams)) ^ np.uint64(len(grams)) for grams in sets], np.uint64)
             yield pd.DataFrame({
@@ -78,7 +80,7 @@ def _sketches(words: int, similarity: float):
 
 def _sets(words: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_blocks(batches):
             yield batch.drop(columns="text").assign(grams=[shingle_set(t, words).tobytes() for t in batch["text"]])
 
     return sets
@@ -109,7 +111,7 @@ def _leaf(key, members: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(g, np.uint64) for g in members["grams"]]
     points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
     return pd.DataFrame({
-        "family": [key[0]], "leaf": [f"{key[1]}:{key[2]}"], "least": [min(map(len, sets))], "box": [points.max(0).tolist()],
+        "family": [members["family"].iloc[0]], "leaf": [key[0]], "least": [min(map(len, sets))], "box": [points.max(0).tolist()],
         "owns": [members["own"].tolist()], "open": [members["open"].tolist()], "points": [points.astype(np.int32).tobytes()], "sets": [list(members["grams"])],
     })
 
@@ -146,8 +148,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
        routing group meet in a family; families are connected components, so no
        pair is written for a large group of copies.
     3. In a family, members linked to its centre are done. The others are searched
-       in a tree over count vectors: leaves of at most about ``LEAF`` points, cut
-       by set size, with a box each. The sum of coordinate minima bounds the
+       in a tree over count vectors: leaves of about ``LEAF`` points (fewer for very
+       long texts), cut by set size, with a box each. The sum of coordinate minima bounds the
        overlap, first for leaves, then for points. What is left is compared exactly.
     """
     spark = docs.sparkSession
@@ -176,18 +178,23 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     searched = members.join(unresolved.select("family").distinct(), "family").join(
         unresolved.select("own", F.lit(True).alias("open")), "own", "left").withColumn("open", F.coalesce("open", F.lit(False)))
     band = F.floor(F.log(F.col("n")) / -math.log(similarity)).cast("int")
-    counts = searched.select("family", band.alias("band")).groupBy("family", "band").agg(F.ceil(F.count("*") / LEAF).alias("slices"))
+    slices = F.ceil(F.greatest(F.count("*") / LEAF, F.sum("n") / LEAF_SHINGLES))
+    counts = searched.groupBy("family", band.alias("band")).agg(slices.alias("slices"))
+    # One key per leaf, so that the leaves of a large family are built by many tasks.
+    leaf = F.xxhash64("family", "band", F.pmod(F.xxhash64("own"), F.col("slices")))
     leaves = saved(
-        searched.withColumn("band", band).join(counts, ["family", "band"])
-        .withColumn("slice", F.pmod(F.xxhash64("own"), F.col("slices")))
-        .groupBy("family", "band", "slice").applyInPandas(
-            _leaf, "family long, leaf string, least int, box array<int>, owns array<long>, open array<boolean>, points binary, sets array<binary>"),
+        searched.withColumn("band", band).join(counts, ["family", "band"]).withColumn("leaf", leaf)
+        .select("leaf", "family", "own", "open", "grams").groupBy("leaf").applyInPandas(
+            _leaf, "family long, leaf long, least int, box array<int>, owns array<long>, open array<boolean>, points binary, sets array<binary>"),
         "leaves")
-    other = leaves.select("family", *[F.col(c).alias(f"other_{c}") for c in ("leaf", "least", "box", "owns", "points", "sets")])
+    boxes = leaves.select("family", "leaf", "least", "box", F.exists("open", lambda x: x).alias("open"))
+    other = boxes.select("family", *[F.col(c).alias(f"other_{c}") for c in ("leaf", "least", "box")])
     bound = F.aggregate(F.zip_with("box", "other_box", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
-    met = leaves.where(F.exists("open", lambda x: x)).join(other, "family").where(
-        bound * (100 + percent) >= percent * (F.col("least") + F.col("other_least")))
-    found = met.select("owns", "open", "points", "sets", "other_owns", "other_points", "other_sets").mapInPandas(_between_leaves(percent), "a long, b long")
+    met = saved(boxes.where("open").join(other, "family").where(
+        bound * (100 + percent) >= percent * (F.col("least") + F.col("other_least"))).select("leaf", "other_leaf"), "met")
+    content = leaves.select("leaf", "owns", "open", "points", "sets")
+    partner = leaves.select(*[F.col(c).alias(f"other_{c}") for c in ("leaf", "owns", "points", "sets")])
+    found = met.join(content, "leaf").join(partner, "other_leaf").drop("leaf", "other_leaf").mapInPandas(_between_leaves(percent), "a long, b long")
     links = compared.where("linked").select(F.col("own").alias("a"), F.col("centre").alias("b")).union(found)
     groups = connected_components(links)
 
