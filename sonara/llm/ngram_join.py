@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -106,7 +107,7 @@ def _with_centre(percent: int):
     return compare
 
 
-def _leaf(key, members: pd.DataFrame) -> pd.DataFrame:
+def _leaf(key: tuple[Any, ...], members: pd.DataFrame) -> pd.DataFrame:
     """One leaf of the tree: its points, and the box that bounds them."""
     sets = [np.frombuffer(g, np.uint64) for g in members["grams"]]
     points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
