@@ -8,6 +8,8 @@ tables: a catalog line is pending when its file-safe key is in none of the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,3 +170,25 @@ def batch_progress(manifest: DataFrame, pending: DataFrame, attempts: DataFrame)
         F.coalesce(F.col("succeeded"), zero).alias("succeeded"),
         F.coalesce(F.col("failed"), zero).alias("failed"),
     )
+
+
+def ingest_audit(tracks: DataFrame, processed: DataFrame, media_files: DataFrame, failures: DataFrame,
+                 features: DataFrame, master: DataFrame) -> DataFrame:
+    """How far every key has come from the catalog to the search: one row per key, one flag per stage.
+
+    Keys that stand in only one of the tables have their row too, so files without a
+    catalog line and features without a processed line show up.
+    """
+    files = tables.media_listing(media_files).select(F.col("stem").alias("safe_name"))
+    stages = {
+        "catalogued": catalog.with_safe_name(tracks),
+        "on_disk": files,
+        "has_audio": tables.scan_media_files(media_files).select(F.col("stem").alias("safe_name")),
+        "failed": failure_keys(failures),
+        "extracted": features.select(F.col("track_id").alias("safe_name")),
+        "registered": catalog.with_safe_name(processed),
+        "searchable": master,
+    }
+    seen = [keyed.select("safe_name", F.lit(stage).alias("stage")) for stage, keyed in stages.items()]
+    return reduce(DataFrame.unionByName, seen).where(F.col("safe_name").isNotNull()).groupBy("safe_name").agg(
+        *[F.max(F.col("stage") == stage).alias(stage) for stage in stages])

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonara.session import materialize
+
 HASH_BITS = 52
 HASH_SCALE = float(2**HASH_BITS)
 DEFAULT_BUCKETS = 1024
@@ -64,6 +66,21 @@ def positions_in_buckets(df: DataFrame, bucket: Column, order: Sequence[Column],
     return tagged.withColumn(name, offset + F.row_number().over(w) - 1).drop("_bucket")
 
 
+def sorted_positions(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
+    """Dense 0-based positions over the whole table in the given order, which must have no ties.
+
+    Spark sorts by ranges, so no task holds more than its range. Numbers inside a range
+    are then shifted by the sizes of the ranges before it (one row per range).
+    """
+    ranged = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    part = F.shiftright("_row", 33)  # the upper bits of the id count partitions, the lower 33 rows
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()
+    starts = df.sparkSession.createDataFrame(list(_offsets([tuple(r) for r in sizes]).items()), "_part long, _start long")
+    local = F.col("_row") - F.shiftleft("_part", 33)
+    return ranged.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
+        name, F.col("_start") + local).drop("_part", "_start", "_row")
+
+
 def random_positions(df: DataFrame, key: str, seed: int, purpose: str = "shuffle",
                      buckets: int = DEFAULT_BUCKETS, name: str = "position") -> DataFrame:
     """A seeded uniform random permutation: dense positions 0..n-1 over unique ``key``.

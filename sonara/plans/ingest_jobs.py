@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonara.operators import ingest
+from sonara.plans import common
 from sonara.session import materialize, output_path, state_path
 from sonara.sources import parts, tables
 
@@ -116,6 +117,13 @@ def unextracted_files_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.unextracted_files(_read(spark, root, tables.CLIPS), _read(spark, root, tables.AUDIO_FEATURES))
 
 
+def ingest_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each track has come from the catalog to the search."""
+    return ingest.ingest_audit(
+        _read(spark, root, tables.TRACKS), _read(spark, root, tables.PROCESSED_TRACKS), _read(spark, root, tables.MEDIA_FILES),
+        tables.scan_failure_log(spark, root), _read(spark, root, tables.AUDIO_FEATURES), common.master_table(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLASSIFY_FAILURE_SQL = """
@@ -130,6 +138,8 @@ _NAME = "regexp_extract(path, '[^/]*$')"
 _STEM = f"CASE WHEN contains({_NAME}, '.') THEN regexp_replace({_NAME}, '\\.[^.]*$', '') ELSE {_NAME} END"
 _EXT = f"CASE WHEN contains({_NAME}, '.') THEN regexp_extract({_NAME}, '\\.([^.]*)$', 1) ELSE '' END"
 
+MEDIA_STEMS_SQL = f"SELECT {_STEM} AS stem FROM media_files"
+
 SCAN_MEDIA_FILES_SQL = f"""
 SELECT path, {_STEM} AS stem, {_EXT} AS ext, length FROM media_files
 WHERE (ends_with(path, '.m4a') OR ends_with(path, '.mp3')) AND length > 0
@@ -152,3 +162,23 @@ SELECT clip_path, stem FROM (
   FROM clips) c
 WHERE NOT EXISTS (SELECT 1 FROM audio_features f WHERE f.track_id = c.stem)
 """
+
+# Keys of the failure log's valid lines, as far as DuckDB's JSON functions can tell them.
+_KEY = common.SAFE_KEY_SQL_EXPR
+LOGGED_NAMES_SQL = """
+SELECT line ->> '$.track_name' AS track_name, line ->> '$.artist_name' AS artist_name
+FROM (SELECT trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS line FROM failure_log WHERE json_valid(line))
+WHERE json_type(line) = 'OBJECT'
+"""
+_FLAGS = ("catalogued", "on_disk", "has_audio", "failed", "extracted", "registered", "searchable")
+INGEST_AUDIT_SQL = common.catalog_sql(f"""
+SELECT safe_name, {", ".join(f"bool_or(stage = '{f}') AS {f}" for f in _FLAGS)} FROM (
+  SELECT {_KEY.format(t="track_name", a="track_artist")} AS safe_name, 'catalogued' AS stage FROM tracks
+  UNION ALL SELECT {_STEM}, 'on_disk' FROM media_files
+  UNION ALL SELECT stem, 'has_audio' FROM ({SCAN_MEDIA_FILES_SQL})
+  UNION ALL SELECT {_KEY.format(t="track_name", a="artist_name")}, 'failed' FROM ({LOGGED_NAMES_SQL})
+  UNION ALL SELECT track_id, 'extracted' FROM audio_features
+  UNION ALL SELECT {_KEY.format(t="track_name", a="track_artist")}, 'registered' FROM processed_tracks
+  UNION ALL SELECT safe_name, 'searchable' FROM master)
+WHERE safe_name IS NOT NULL GROUP BY safe_name
+""")
