@@ -16,7 +16,7 @@ from sonara.functions import keys
 from sonara.operators import catalog
 from sonara.plans import common
 from sonara.session import materialize, output_path
-from sonara.sources import sinks, tables
+from sonara.sources import csv_records, sinks, tables
 
 
 def _read(spark, root, name):
@@ -127,7 +127,7 @@ def catalog_csv_job(spark: SparkSession, root: str, out_dir: str | None = None)
     t = _read(spark, root, tables.TRACKS)
     target = out_dir or output_path(spark, "catalog_csv")
     sinks.write_csv(t, target)
-    return sinks.read_csv(spark, target, t.schema)
+    return csv_records.read_csv(spark, target, t.schema)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

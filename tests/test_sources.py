@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 import tempfile
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from conftest import data_folder
 from sonara.plans import catalog_jobs
-from sonara.sources import tables
+from sonara.sources import csv_records, tables
 
 
 def same(a, b):
@@ -75,3 +76,23 @@ def test_wav_clips_round_trip(spark):
     assert rows["Tone  Stéréo.wav"]["channels"] == 2
     assert np.allclose(rows["Tone  Stéréo.wav"]["samples"], stereo / 32768.0)
     assert rows["broken.wav"]["samples"] is None
+
+
+def test_csv_values_with_line_breaks_are_read_by_many_tasks(spark, tmp_path):
+    """Blocks of 64 bytes, so that they begin inside quoted values, between quotes and at empty lines."""
+    values = ["plain", "two\nlines", 'a "quoted" word', "\n\n", 'ends with a quote"', ",", "é\r\nü", "x" * 150, '"\n"', "last"]
+    want = [(i, values[i * 7 % len(values)], values[i % len(values)]) for i in range(200)]
+    for name, rows in (("a.csv", want[:150]), ("b.csv", want[150:]), ("c.csv", [])):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as out:
+            writer = csv.writer(out, lineterminator="\r\n" if name == "b.csv" else "\n")
+            writer.writerow(["n", "one", "two\nnames"])
+            writer.writerows(rows)
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+        got = csv_records.read_csv(spark, str(tmp_path), T.StructType().add("n", "long").add("one", "string").add("two", "string"))
+        assert sorted(map(tuple, got.collect())) == want
+    finally:
+        spark.conf.set(key, old)
