@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 from sonara.session import ship_code
 from sonara.sources.tables import read_table
 
-# Possessive repeats: a tag that never closes is given up at once instead of being tried again and again.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# Markup that is still open at the end of the page takes the rest with it, as in browsers, so no text is scanned twice.
+# Quotes count only after an equals sign.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S)
 STYLE = re.compile(r"""\bstyle\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
@@ -36,6 +41,8 @@ IMPLIED = {
     "tfoot": ("thead tbody tfoot tr td th caption", {"table"}), "body": ("head", {"html"}),
 }
 SCOPES = frozenset("table td th button".split())
+# Table cells longer than this do not widen their column, so padding stays in proportion to the page.
+COLUMN = 40
 TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
 IN_TABLE = TABLE_PARTS | frozenset("caption col colgroup td th".split())
 
@@ -74,11 +81,28 @@ class Element:
     rows: list[list[str]] = field(default_factory=list)
 
 
+def in_line(cell: str) -> str:
+    """A cell of at most two short lines as one line; one that holds more keeps its layout."""
+    flat = " ".join(cell.split())
+    return cell if "\n" in cell and (len(flat) > COLUMN or len(list(filter(None, cell.split("\n")))) > 2) else flat
+
+
 def aligned(rows: list[list[str]]) -> str:
-    """Table rows with their columns padded to one width; line breaks inside a cell become spaces."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip() for row in rows)
+    """Table rows with their columns padded to one width.
+
+    Where a cell holds several lines (paragraphs, a list, another table), the cells of its row stand below one another.
+    """
+    rows = [[in_line(cell) for cell in row] for row in rows]
+    stacked = [any("\n" in cell for cell in row) for row in rows]
+    widths = [0] * max(map(len, rows), default=0)
+    for row in (row for row, high in zip(rows, stacked) if not high):
+        for k, cell in enumerate(row):
+            if widths[k] < len(cell) <= COLUMN:
+                widths[k] = len(cell)
+    lines = [
+        "\n\n".join(filter(None, row)) + "\n" if high else "  ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip()
+        for row, high in zip(rows, stacked)]
+    return "\n".join(lines).rstrip("\n")
 
 
 class Page:
@@ -86,18 +110,31 @@ class Page:
 
     def __init__(self) -> None:
         self.open = [Element("", True, Flow())]
+        # Where each tag is open, so that deep pages need no search through all open elements.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _pop(self) -> None:
+        element = self.open.pop()
+        self.places[element.tag].pop()
+        self._finish(element)
+
+    def _table(self) -> int:
+        """Place of the innermost open table, or 0."""
+        return self.places["table"][-1] if self.places["table"] else 0
 
     def _leave_head(self) -> None:
         """Both </head> and <body> may be left out, so whatever cannot stand in a head ends it."""
         if self.open[-1].tag == "head":
-            self._finish(self.open.pop())
+            self._pop()
 
     def _host(self) -> Element:
         """The element that lays out new content: what stands in a table but in no cell goes in front of the table."""
-        if self.open[-1].tag in TABLE_PARTS:
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k].tag == "table":
-                    return self.open[k - 1]
+        if self.open[-1].tag in TABLE_PARTS and self._table():
+            return self.open[self._table() - 1]
         return self.open[-1]
 
     def text(self, text: str) -> None:
@@ -106,7 +143,7 @@ class Page:
             self._leave_head()
         top = self._host()
         if top.visible and not (blank and self.open[-1].tag in TABLE_PARTS):
-            top.flow.write(unescape(text), any(e.tag == "pre" for e in self.open) if "\n" in text or "  " in text else False)
+            top.flow.write(unescape(text), bool(self.places["pre"]) and ("\n" in text or "  " in text))
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag in ("html", "head"):
@@ -139,34 +176,32 @@ class Page:
                 element.flow.write("  " * (top.depth - 1) + (f"{top.items}." if top.tag == "ol" else "-"), keep=True)
                 element.flow.space = True
             elif tag == "tr":
-                next((e for e in reversed(self.open) if e.tag == "table"), top).rows.append([])
-        self.open.append(element)
+                (self.open[self._table()] if self._table() else top).rows.append([])
+        self._push(element)
 
     def end(self, tag: str) -> None:
-        if tag == "p" and all(e.tag != "p" for e in self.open):
+        if tag == "p" and not self.places["p"]:
             self.start("p", "")
         self._close([tag], SCOPES - {tag} if tag not in TABLE_PARTS | {"body", "html"} else ())
 
     def _close(self, names: list[str], stops) -> None:
         """End the outermost element named, with all inside it, but none beyond an element of ``stops``."""
-        found = 0
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in names:
-                found = k
-                if len(names) == 1:
-                    break
-            elif self.open[k].tag in stops:
-                break
-        while found and len(self.open) > found:
-            self._finish(self.open.pop())
+        last_stop = max((self.places[tag][-1] for tag in stops if self.places[tag] and tag not in names), default=0)
+        if len(names) == 1:
+            found = self.places[names[0]][-1:]
+        else:
+            found = [at[k] for at in (self.places[tag] for tag in names) if (k := bisect_right(at, last_stop)) < len(at)]
+        if found and min(found) > last_stop:
+            while len(self.open) > min(found):
+                self._pop()
 
     def _finish(self, element: Element) -> None:
         above = self.open[-1]
         if not element.visible:
             return
         if element.tag in ("td", "th"):
-            table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-            if table is None:
+            table = self.open[self._table()]
+            if not self._table():
                 above.flow.write(element.flow.text() + " ")
             else:
                 table.rows = table.rows or [[]]
@@ -181,7 +216,7 @@ class Page:
 
     def finish(self) -> str:
         while len(self.open) > 1:
-            self._finish(self.open.pop())
+            self._pop()
         return self.open[0].flow.text().replace("\xa0", " ")
 
 
@@ -199,7 +234,7 @@ def render(html: str | None) -> str:
             else:
                 page.start(tag, match[3])
                 if tag in RAW:
-                    close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, done)
+                    close = re.compile(rf"</{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.I).search(html, done)
                     inner = html[done : close.start() if close else len(html)]
                     page.text(inner)
                     page.end(tag)
@@ -219,8 +254,9 @@ def page_text(pages: DataFrame) -> DataFrame:
 
     Hidden elements, scripts, styles and the head are left out. Paragraphs,
     headings, lists and tables stand apart by a blank line, other blocks by a line
-    break; list items carry a dash or number, table cells are aligned. A null or
-    empty page gives an empty text.
+    break; list items carry a dash or number, table cells are aligned. A cell with
+    several blocks keeps their layout. A null or empty page gives an empty text. Repeated
+    rows stay, and very long pages take time and room in proportion to their length.
     """
     ship_code(pages.sparkSession)
     rows = pages.select("page_id", "url", "html")

@@ -20,7 +20,8 @@ PATHS = 4
 BLOCK = 256
 PLANES = 40
 SLICE = 512
-AUDIT = 128
+AUDIT = 2048
+NEAR = 0.05
 EDGES = "a long, b long, sim double, outer boolean"
 
 
@@ -181,20 +182,24 @@ def true_links(queries: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
     return held.crossJoin(F.broadcast(asked) if queries is not nodes else asked).mapInPandas(_compare_all(threshold), "a long, b long, n long, missed long")
 
 
-def audited_recall(nodes: DataFrame, threshold: float) -> float:
+def _drawn(ids: DataFrame) -> DataFrame:
+    """About ``AUDIT`` of the ids, or all if there are no more."""
+    return ids.where(F.pmod(F.xxhash64("id"), F.lit(max(1, ids.count()))) < AUDIT)
+
+
+def audited_recall(nodes: DataFrame, threshold: float, graph: DataFrame | None = None) -> float:
     """Mean share of a vector's true links that lie within its group, every linked vector counting alike.
 
-    Vectors are drawn and compared with all others until ``AUDIT`` of them have links, or none is left.
+    A sample of fixed size is compared with all vectors. With a ``graph``, so is one of the vectors
+    that have a neighbour near the threshold, where links are most easily missed.
     """
-    total = max(1, nodes.count())
-    drawn = 8 * AUDIT
-    while True:
-        sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(total)) < drawn) if drawn < total else nodes
-        own = true_links(sample, nodes, threshold).groupBy("a").agg((1 - F.sum("missed") / F.sum("n")).alias("recall"))
-        linked, recall = own.agg(F.count("*"), F.avg("recall")).first()
-        if linked >= AUDIT or drawn >= total:
-            return recall if linked else 1.0
-        drawn *= 4
+    drawn = _drawn(nodes.select("id"))
+    if graph is not None:
+        near = F.abs(F.col("sim") - threshold) <= NEAR
+        drawn = drawn.union(_drawn(graph.where(near).select(F.col("a").alias("id")).distinct()))
+    sample = nodes.join(F.broadcast(drawn), "id", "left_semi")
+    own = true_links(sample, nodes, threshold).groupBy("a").agg((1 - F.sum("missed") / F.sum("n")).alias("recall"))
+    return own.agg(F.coalesce(F.avg("recall"), F.lit(1.0))).first()[0]
 
 
 def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -228,7 +233,7 @@ def linked_groups(nodes: DataFrame, threshold: float, recall: float, trees: int)
         known = joined(links)
         grouped = _grouped(nodes, known)
         if full.isEmpty():
-            if audited_recall(grouped, threshold) >= recall:
+            if audited_recall(grouped, threshold, graph) >= recall:
                 return grouped
             count *= 2
     while True:
