@@ -24,7 +24,9 @@ MISS = 1e-4
 FEW_GROUPS, REGROUPED = 16, 4
 COORDINATES = 64
 LEAF = 64
-LEAF_SHINGLES = 1 << 16
+# Sets and shingles of a branch, the part of a family that one task searches together with one other.
+BRANCH = 1024
+BRANCH_SHINGLES = 1 << 19
 
 
 def size_classes(n: int, similarity: float) -> set[int]:
@@ -102,39 +104,41 @@ def _with_centre(percent: int):
             for grams, centre in zip(batch["grams"], batch["centre_grams"]):
                 a, b = np.frombuffer(grams, np.uint64), np.frombuffer(centre, np.uint64)
                 linked.append(_alike(_overlap(a, b), len(a), len(b), percent))
-            yield batch[["family", "own", "centre"]].assign(linked=linked)
+            yield batch[["family", "own", "n", "centre"]].assign(linked=linked)
 
     return compare
 
 
-def _leaf(key: tuple[Any, ...], members: pd.DataFrame) -> pd.DataFrame:
-    """One leaf of the tree: its points, and the box that bounds them."""
-    sets = [np.frombuffer(g, np.uint64) for g in members["grams"]]
-    points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
-    return pd.DataFrame({
-        "family": [members["family"].iloc[0]], "leaf": [key[0]], "least": [min(map(len, sets))], "box": [points.max(0).tolist()],
-        "owns": [members["own"].tolist()], "open": [members["open"].tolist()], "points": [points.astype(np.int32).tobytes()], "sets": [list(members["grams"])],
-    })
-
-
-def _between_leaves(percent: int):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            links = []
-            for row in batch.itertuples():
-                left = np.frombuffer(row.points, np.int32).reshape(-1, COORDINATES)
-                right = np.frombuffer(row.other_points, np.int32).reshape(-1, COORDINATES)
-                sizes = right.sum(1)
-                for i in np.flatnonzero(np.asarray(row.open)):
-                    bound = np.minimum(left[i], right).sum(1)
-                    a = np.frombuffer(row.sets[i], np.uint64)
-                    for j in np.flatnonzero(100 * bound >= percent * (len(a) + sizes - bound)):
-                        b = np.frombuffer(row.other_sets[j], np.uint64)
-                        if row.owns[i] != row.other_owns[j] and _alike(_overlap(a, b), len(a), len(b), percent):
-                            links.append((row.owns[i], row.other_owns[j]))
-            yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
-
-    return compare
+def _within_branches(percent: int):
+    def search(key: tuple[Any, ...], members: pd.DataFrame) -> pd.DataFrame:
+        """Links that connect the sets of a branch, or of two, beyond those that are known.
+
+        Members that are not open are linked already. A pair that other links connect
+        is not compared, so a group of any shape gives fewer links than it has sets.
+        """
+        members = members.assign(size=members["grams"].str.len() // 8).sort_values(["size", "own"])
+        sets = [np.frombuffer(g, np.uint64) for g in members["grams"]]
+        size, own, branch = (members[c].to_numpy(np.int64) for c in ("size", "own", "branch"))
+        points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets], np.int32)
+        starts = np.arange(0, len(sets), LEAF)
+        boxes, least = np.maximum.reduceat(points, starts), size[starts]
+        component = np.where(members["open"], np.arange(len(sets)), len(sets))
+        links = []
+        for leaf, start in enumerate(starts):
+            bound = np.minimum(boxes[leaf], boxes[leaf:]).sum(1)
+            met = start + np.flatnonzero(np.repeat(bound * (100 + percent) >= percent * (least[leaf] + least[leaf:]), LEAF)[: len(sets) - start])
+            for i in range(start, min(start + LEAF, len(sets))):
+                others = met[(met > i) & (component[met] != component[i])]
+                if key[1] != key[2]:
+                    others = others[branch[others] != branch[i]]
+                bound = np.minimum(points[i], points[others]).sum(1)
+                for j in others[100 * bound >= percent * (size[i] + size[others] - bound)]:
+                    if component[i] != component[j] and _alike(_overlap(sets[i], sets[j]), size[i], size[j], percent):
+                        links.append((own[i], own[j]))
+                        component[component == component[j]] = component[i]
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    return search
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
@@ -149,9 +153,10 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
        routing group meet in a family; families are connected components, so no
        pair is written for a large group of copies.
     3. In a family, members linked to its centre are done. The others are searched
-       in a tree over count vectors: leaves of about ``LEAF`` points (fewer for very
-       long texts), cut by set size, with a box each. The sum of coordinate minima bounds the
-       overlap, first for leaves, then for points. What is left is compared exactly.
+       in a tree over count vectors: branches of bounded size meet in pairs, so a set
+       moves once per branch of its family. A branch has leaves of ``LEAF`` points, cut
+       by set size, with a box each. The sum of coordinate minima bounds the overlap,
+       first for leaves, then for points. What is left is compared exactly.
     """
     spark = docs.sparkSession
     ship_code(spark)
@@ -163,8 +168,11 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     nodes = sketched.where("own is not null").groupBy("own").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("routes").alias("routes"))
     routed = nodes.select("own", F.explode("routes").alias("route"))
-    meeting = routed.groupBy("route").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    near = connected_components(routed.join(meeting, "route").select(F.col("own").alias("a"), F.col("low").alias("b")))
+    # Most routes belong to one set. They are dropped before sets are told apart by them.
+    shared = saved(routed.groupBy("route").agg(F.count("*").alias("sets")).where("sets > 1").select("route"), "routes")
+    meeting = saved(likely_in(routed, F.col("route"), shared), "meeting")
+    lowest = meeting.groupBy("route").agg(F.min("own").alias("low"))
+    near = connected_components(meeting.join(lowest, "route").select(F.col("own").alias("a"), F.col("low").alias("b")))
     family = nodes.select("own", "row", "n").join(near.select(F.col("node").alias("own"), F.col("component").alias("family")), "own")
     family = saved(family, "families")
     members = saved(
@@ -173,29 +181,18 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
 
     centres = members.where("own = family").select("family", F.col("own").alias("centre"), F.col("grams").alias("centre_grams"))
     compared = saved(
-        members.where("own <> family").join(centres, "family").select("family", "own", "centre", "grams", "centre_grams")
-        .mapInPandas(_with_centre(percent), "family long, own long, centre long, linked boolean"), "compared")
-    unresolved = compared.where("not linked").select("family", "own")
-    searched = members.join(unresolved.select("family").distinct(), "family").join(
-        unresolved.select("own", F.lit(True).alias("open")), "own", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    band = F.floor(F.log(F.col("n")) / -math.log(similarity)).cast("int")
-    slices = F.ceil(F.greatest(F.count("*") / LEAF, F.sum("n") / LEAF_SHINGLES))
-    counts = searched.groupBy("family", band.alias("band")).agg(slices.alias("slices"))
-    # One key per leaf, so that the leaves of a large family are built by many tasks.
-    leaf = F.xxhash64("family", "band", F.pmod(F.xxhash64("own"), F.col("slices")))
-    leaves = saved(
-        searched.withColumn("band", band).join(counts, ["family", "band"]).withColumn("leaf", leaf)
-        .select("leaf", "family", "own", "open", "grams").groupBy("leaf").applyInPandas(
-            _leaf, "family long, leaf long, least int, box array<int>, owns array<long>, open array<boolean>, points binary, sets array<binary>"),
-        "leaves")
-    boxes = leaves.select("family", "leaf", "least", "box", F.exists("open", lambda x: x).alias("open"))
-    other = boxes.select("family", *[F.col(c).alias(f"other_{c}") for c in ("leaf", "least", "box")])
-    bound = F.aggregate(F.zip_with("box", "other_box", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
-    met = saved(boxes.where("open").join(other, "family").where(
-        bound * (100 + percent) >= percent * (F.col("least") + F.col("other_least"))).select("leaf", "other_leaf"), "met")
-    content = leaves.select("leaf", "owns", "open", "points", "sets")
-    partner = leaves.select(*[F.col(c).alias(f"other_{c}") for c in ("leaf", "owns", "points", "sets")])
-    found = met.join(content, "leaf").join(partner, "other_leaf").drop("leaf", "other_leaf").mapInPandas(_between_leaves(percent), "a long, b long")
+        members.join(centres, "family").select("family", "own", "n", "centre", "grams", "centre_grams")
+        .mapInPandas(_with_centre(percent), "family long, own long, n int, centre long, linked boolean"), "compared")
+    branches = F.ceil(F.greatest(F.count("*") / BRANCH, F.sum("n") / BRANCH_SHINGLES)).cast("int")
+    unresolved = compared.groupBy("family").agg(branches.alias("branches"), F.bool_and("linked").alias("done")).where("not done")
+    searched = saved(compared.join(unresolved, "family").select("own", "family", "branches", (~F.col("linked")).alias("open")), "searched")
+    branch, other = F.col("branch"), F.col("other")
+    found = (
+        likely_in(members.select("own", "grams"), F.col("own"), searched.select("own")).join(searched, "own")
+        .withColumn("branch", F.pmod(F.xxhash64("own"), F.col("branches")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("branches") - 1)))
+        .select("family", F.least(branch, other).alias("low"), F.greatest(branch, other).alias("high"), "own", "open", "branch", "grams")
+        .groupBy("family", "low", "high").applyInPandas(_within_branches(percent), "a long, b long"))
     links = compared.where("linked").select(F.col("own").alias("a"), F.col("centre").alias("b")).union(found)
     groups = connected_components(links)
 

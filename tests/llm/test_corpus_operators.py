@@ -11,8 +11,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from sonara.llm import ngram_join
 from sonara.llm.decontamination import contained_items
 from sonara.llm.disclosure import disclosing_spans, find_entities, hide_spans
 from sonara.llm.html_text import page_text, render
@@ -73,6 +75,20 @@ def test_similar_texts_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def test_similar_texts_are_found_across_the_branches_of_a_family(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BRANCH", 5)
+    test_similar_texts_equal_brute_force(spark)
+
+
+def test_a_large_group_of_similar_texts_gives_fewer_links_than_texts():
+    common = np.arange(1000, dtype=np.uint64)
+    sets = [np.append(common, np.uint64(5000 + i)) for i in range(200)]
+    group = pd.DataFrame({"family": 0, "own": range(200), "open": True, "branch": 0, "grams": [s.tobytes() for s in sets]})
+    links = ngram_join._within_branches(90)((0, 0, 0), group)
+    assert len(links) == 199
+    assert len(set(smallest_reachable(range(200), links.itertuples(index=False, name=None)).values())) == 1
+
+
 def test_linked_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((60, 16))
