@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_folder
 from sonara.operators import search
-from sonara.operators.nearest import Cells, _others, top_k_search
+from sonara.operators.nearest import SCORED_SCHEMA, Cells, _others, _search, top_k_search
 from sonara.plans import common, search_jobs
 
 
@@ -52,6 +52,15 @@ def test_many_seed_search_equals_brute_force(spark, cell_rows, seed_rows):
     assert top_k_search(queries, candidates.limit(0)).count() == 0
 
 
+def test_seeds_and_candidates_are_not_shuffled_when_they_meet(spark):
+    cells = Cells(np.zeros((1, 8)), np.zeros((1, 56)), np.zeros(1), np.zeros(1), np.ones(1), np.ones(1, bool))
+    seeds = spark.createDataFrame([], "query_id long, home int, part long, limit double")
+    found = _search(seeds, spark.createDataFrame([], "cell int, block binary"), cells, further=False)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.columns == SCORED_SCHEMA.names
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_blocked_search_equals_single_seed_search(spark):
     space = common.search_space(spark, data_folder("sf0.01"))
     seed = int(space.agg(F.min("id")).first()[0])
