@@ -40,6 +40,13 @@ def test_fit_finds_the_best_split_of_a_small_set(spark):
     assert [len({*labels[a:b]}) for a, b in ((0, 2), (2, 5), (5, 7), (0, 7))] == [1, 1, 1, 3]
 
 
+def test_small_partitions_are_passed_over_by_few_tasks(spark):
+    points = spark.range(0, 20000, 1, 50).selectExpr("id", "array(double(id)) AS fused")
+    packed = clustering.pack_points(points)
+    assert packed.rdd.getNumPartitions() == 2
+    assert sorted(i for row in packed.select("ids").collect() for i in row.ids) == list(range(20000))
+
+
 def test_kmeans_pp_draws_distinct_points(spark):
     pts = points_frame(spark, [[float(i), 0.0] for i in range(10)])
     centres, ids = clustering.kmeans_pp(pts, 10, [7], width=2)
