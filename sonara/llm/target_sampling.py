@@ -48,7 +48,7 @@ def ngram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     alone = np.array([zlib.crc32(w) for w in words], np.uint32)[codes]
     spaced = np.array([zlib.crc32(b" " + w) for w in words], np.uint32)[codes]
     widths, kind = np.unique(np.array([len(w) + 1 for w in words], np.int64), return_inverse=True)
-    parts, kind = np.array([_past(int(w)) for w in widths]).reshape(-1, 4, 256), kind[codes]
+    parts, kind = np.array([_past(int(w)) for w in widths], np.uint32).reshape(-1, 4, 256), kind[codes]
     checksum, found, owners = alone, [alone], [owner]
     for more in range(1, LONGEST_RUN):
         checksum, follow = checksum[: max(0, len(codes) - more)], kind[more:]

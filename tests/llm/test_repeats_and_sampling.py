@@ -18,7 +18,7 @@ import pytest
 from sonara.llm.periodic_runs import CommonExtension, collapse_runs, runs_of
 from sonara.llm.radix_order import with_positions
 from sonara.llm.repeated_passages import without_repeated_passages
-from sonara.llm.target_sampling import resample
+from sonara.llm.target_sampling import ngram_buckets, resample
 
 ROWS = "doc_id long, text string, runs string, rank int, doc long, row string"
 
@@ -137,6 +137,11 @@ def test_positions_by_radix_sort(spark):
         assert sorted(r.position for r in placed) == list(range(len(rows)))
 
 
+def test_texts_without_words_have_no_buckets():
+    buckets, owners, lengths = ngram_buckets([None, "", " ."])
+    assert (len(buckets), len(owners), lengths.tolist()) == (0, 0, [0, 0, 0])
+
+
 def test_resample_equals_brute_force(spark):
     draw = random.Random(6)
     vocabulary = ["Été", "die", "Song", "x1", "naïve", "和音", "tune", "a" * 300]
