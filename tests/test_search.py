@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_folder
 from sonara.operators import search
-from sonara.operators.nearest import SCORED_SCHEMA, Cells, _others, _search, top_k_search
+from sonara.operators.nearest import QUERY_SCHEMA, SCORED_SCHEMA, Cells, _block, _others, _search, top_k_search
 from sonara.plans import common, search_jobs
 
 
@@ -61,6 +61,19 @@ def test_seeds_and_candidates_are_not_shuffled_when_they_meet(spark):
     assert "CartesianProduct" in plan and "Exchange" not in plan
 
 
+def test_hits_that_leave_a_search_do_not_grow_with_the_blocks(spark):
+    """One hit is asked for, and 60 blocks hold one candidate each, from the worst to the best."""
+    cells = Cells(np.zeros((60, 8)), np.zeros((60, 56)), np.full(60, 99.0), np.full(60, 9.0), np.ones(60), np.ones(60, bool))
+    rows = [(i, i, [60.0 - i] * 8, [0.0] * 56, None) for i in range(60)]
+    candidates = spark.createDataFrame(rows, "cell int, id long, meta array<double>, audio array<double>, genre string")
+    blocks = candidates.repartition(60, "id").groupBy("cell").applyInPandas(_block, "cell int, block binary").repartition(60)
+    seeds = spark.createDataFrame([(7, None, [0.0] * 8, [0.0] * 56, 1.0, 0.0, None, 1)], QUERY_SCHEMA).selectExpr(
+        "*", "0 AS home", "0L AS part", "CAST(NULL AS DOUBLE) AS limit")
+    found = _search(seeds, blocks, cells, further=True).collect()
+    assert len(found) <= 2 * spark.sparkContext.defaultParallelism
+    assert min((r["score"], r["id"]) for r in found) == (1.0, 59)
+
+
 def test_blocked_search_equals_single_seed_search(spark):
     space = common.search_space(spark, data_folder("sf0.01"))
     seed = int(space.agg(F.min("id")).first()[0])
