@@ -140,6 +140,18 @@ def test_salted_attach_equals_broadcast_attach(spark, monkeypatch):
     assert salted == small and len(small) == 400 * 3
 
 
+def test_only_hot_keys_are_copied_to_join_them(spark):
+    from sonara.operators import requests
+
+    # Made-up requests: question 7 holds 300 of 400, and some ask nothing.
+    left = spark.createDataFrame([(i, 7 if i % 4 else (i % 5 or None)) for i in range(400)], "request_id long, question_id long")
+    right = spark.createDataFrame([(q, r) for q in range(8) for r in range(3)], "question_id long, rank int")
+    assert [tuple(r) for r in requests.hot_keys(left, "question_id", 100).collect()] == [(7, 3)]
+    for how in ("inner", "left"):
+        small = sorted(map(str, requests.attach(left, right, "question_id", how).collect()))
+        assert sorted(map(str, requests.attach(left, right, "question_id", how, broadcast_rows=0, hot_rows=100).collect())) == small
+
+
 def test_every_request_is_answered_or_listed_unresolved(spark):
     from sonara.operators import requests
     from sonara.sources import tables
