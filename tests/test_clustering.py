@@ -214,3 +214,16 @@ def test_top_loadings_keep_their_sign_and_break_ties_by_position(spark):
     assert [tuple(r) for r in pca.top_loadings(model).orderBy("rank").collect()] == [
         (2, 1, "danceability", 0.9), (2, 2, "spec_contrast_7", -0.7), (2, 3, "acousticness", -0.5), (2, 4, "tempo", 0.5),
         (2, 5, "mfcc10_std", 0.3), (2, 6, "chroma_F#", -0.2), (2, 7, "mfcc3_mean", 0.1), (2, 8, "mfcc4_mean", 0.1)]
+
+
+def test_passes_need_few_tasks_and_sum_alike_either_way(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "TASK_ROWS", 1)
+    rows = [(i, [float(i % 7), float(i % 3)]) for i in range(200)]
+    packed = clustering.pack_points(spark.createDataFrame(rows, "id long, fused array<double>").repartition(40))
+    assert packed.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    centres = {5: np.array([[0.0, 0.0], [6.0, 2.0]]), 9: np.array([[3.0, 1.0]])}
+    direct = clustering.lloyd_pass(packed, centres)
+    monkeypatch.setattr(clustering, "DIRECT_SUMS", 0)
+    for run, (sizes, sums) in clustering.lloyd_pass(packed, centres).items():
+        assert sizes.tolist() == direct[run][0].tolist() and np.allclose(sums, direct[run][1])
+    assert direct[9][0].tolist() == [200]
