@@ -227,3 +227,13 @@ def test_passes_need_few_tasks_and_sum_alike_either_way(spark, monkeypatch):
     for run, (sizes, sums) in clustering.lloyd_pass(packed, centres).items():
         assert sizes.tolist() == direct[run][0].tolist() and np.allclose(sums, direct[run][1])
     assert direct[9][0].tolist() == [200]
+
+
+def test_many_passes_plan_one_query(spark, monkeypatch):
+    """Planning a query takes longer than a short pass, so only packing the points may plan one."""
+    rng = np.random.default_rng(9)
+    points = points_frame(spark, rng.standard_normal((300, 2)))
+    planned, plan = [], type(points).mapInPandas
+    monkeypatch.setattr(type(points), "mapInPandas", lambda *args, **kwargs: planned.append(1) or plan(*args, **kwargs))
+    result = clustering.lloyd(points, {0: rng.standard_normal((5, 2))})[0]
+    assert result.iterations > 3 and len(planned) == 1
