@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from sonara.functions import keys
 from sonara.functions.names import AUDIO_WIDTH, META_WIDTH
 from sonara.operators.nearest import top_k_search
-from sonara.session import materialize, ship_code
+from sonara.session import few_rows_at_once, materialize, ship_code
 
 SAMPLE_RATE = 22050
 MAX_SECONDS = 60
@@ -332,6 +332,12 @@ def frame_table(prepared: DataFrame) -> DataFrame:
     return prepared.select("clip_path", "samples").mapInPandas(_frame_batches, FRAME_SCHEMA)
 
 
+def stored_frames(prepared: DataFrame) -> DataFrame:
+    """The frame table, computed once. Clips are read a few at a time, so memory does not grow with their number."""
+    with few_rows_at_once(prepared.sparkSession):
+        return materialize(frame_table(prepared))
+
+
 def _spectrum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, samples in zip(pdf["clip_path"], pdf["samples"]):
@@ -448,7 +454,9 @@ def describe_clips(clips: DataFrame) -> tuple[DataFrame, DataFrame]:
     errors are all read from there.
     """
     prepared, bad = prepare_clips(clips)
-    frames = materialize(frame_table(prepared))
+    frames = stored_frames(prepared)
+    with few_rows_at_once(clips.sparkSession):
+        bad = materialize(bad)
     failed = frames.where(F.col("error").isNotNull()).select("clip_path", F.col("error").alias("reason"))
     described = clip_descriptors(frames)
     vec = F.col("descriptors")

@@ -30,7 +30,7 @@ def prepare_clips_job(spark: SparkSession, root: str, out_dir: str | None = None
 
 def frames(spark: SparkSession, root: str) -> DataFrame:
     """Per-frame descriptors of every analysable clip, computed once per call and checkpointed."""
-    return materialize(signal.frame_table(prepared_clips(spark, root)[0]))
+    return signal.stored_frames(prepared_clips(spark, root)[0])
 
 
 def frame_spectra_job(spark: SparkSession, root: str) -> DataFrame:

@@ -166,3 +166,22 @@ def test_new_clips_are_matched_by_their_descriptors(spark):
     samples = {p: {tuple(r["samples"]): r["clip_path"] for r in spark.read.parquet(f"{root}/{p}.parquet").collect() if r["samples"]} for p in ("clips", "new_clips")}
     same = {samples["new_clips"][s] for s in samples["new_clips"].keys() & samples["clips"].keys()} & set(asked)
     assert all(g[3] < 1e-6 for g in got if g[0] in same and g[1] == 1)
+
+
+def test_clips_reach_python_a_few_at_a_time(spark, monkeypatch):
+    """However many clips a file holds. The session keeps its own settings."""
+    largest, prepare = spark.sparkContext.accumulator(0), signal._prepare_batches
+
+    def counted(batches):
+        return prepare(largest.add(1 if len(batch) > 4 else 0) or batch for batch in batches)
+
+    monkeypatch.setattr(signal, "_prepare_batches", counted)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    # Made-up clips: short tones.
+    clips = spark.range(0, 30, 1, 1).selectExpr(
+        "concat('/a/', id, '.wav') AS clip_path", "22050 AS sample_rate", "1 AS channels",
+        "transform(sequence(1, 3000), i -> float(sin(i * (id + 1) / 50))) AS samples")
+    described, errors = signal.describe_clips(clips)
+    assert described.count() == 30 and errors.count() == 0
+    assert largest.value == 0 and spark.conf.get(setting) == before
