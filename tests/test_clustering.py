@@ -237,3 +237,24 @@ def test_many_passes_plan_one_query(spark, monkeypatch):
     monkeypatch.setattr(type(points), "mapInPandas", lambda *args, **kwargs: planned.append(1) or plan(*args, **kwargs))
     result = clustering.lloyd(points, {0: rng.standard_normal((5, 2))})[0]
     assert result.iterations > 3 and len(planned) == 1
+
+
+def test_runs_go_on_between_passes(spark, monkeypatch):
+    """Same iterations and centres as a plain loop, with far fewer passes, also if two centres are equal or one has no points."""
+    rng = np.random.default_rng(10)
+    x = rng.standard_normal((3000, 4))
+    starts = {0: x[:4], 1: x[10:16], 2: np.vstack([x[20:23], x[20:21], np.full((1, 4), 99.0)])}
+    monkeypatch.setattr(clustering, "BORDER_ROWS", 1000)
+    passes, advance = [], clustering._advance
+    monkeypatch.setattr(clustering, "_advance", lambda points, runs, *args: passes.extend(runs) or advance(points, runs, *args))
+    found = clustering.lloyd(points_frame(spark, x).repartition(3), starts)
+    for run, centres in starts.items():
+        for iterations in itertools.count(1):
+            labels = ((x[:, None] - centres) ** 2).sum(-1).argmin(1)
+            moved = np.array([x[labels == k].mean(0) if (labels == k).any() else c for k, c in enumerate(centres)])
+            shift, centres = np.linalg.norm(moved - centres), moved
+            if shift < clustering.TOL:
+                break
+        assert found[run].converged and found[run].iterations == iterations
+        assert np.allclose(found[run].centres, centres, atol=1e-12)
+    assert passes.count(0) < found[0].iterations / 3 and passes.count(1) < found[1].iterations / 3
