@@ -258,3 +258,12 @@ def test_runs_go_on_between_passes(spark, monkeypatch):
         assert found[run].converged and found[run].iterations == iterations
         assert np.allclose(found[run].centres, centres, atol=1e-12)
     assert passes.count(0) < found[0].iterations / 3 and passes.count(1) < found[1].iterations / 3
+
+
+def test_passes_of_many_runs_use_several_tasks(spark):
+    """Each block of points has a task of its own, as every point meets the centres of all runs."""
+    points = spark.range(0, 20000, 1, 50).selectExpr("id", "array(double(id)) AS fused")
+    blocks = clustering._kept_blocks(points)
+    assert blocks.getNumPartitions() == 5
+    assert sum(blocks.map(lambda block: len(block[0])).collect()) == 20000
+    blocks.unpersist()
